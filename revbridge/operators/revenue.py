@@ -123,33 +123,32 @@ def classify_movement(prior: Column, current: Column, had_mrr: Column) -> Column
     )
 
 
-def account_mrr_changes(account_monthly: DataFrame) -> DataFrame:
-    """Compare each account-month with the previous one and classify the change.
+def with_movements(account_monthly: DataFrame) -> DataFrame:
+    """Add prior/current MRR, the delta, the earlier-MRR flag and the movement type.
 
     History starts with the window: the first month's prior MRR is 0, and
     ``had_mrr_in_earlier_month`` only looks at earlier rows of the window.
-    Both windows share one partitioning and one sort.
+    Both windows share one partitioning and one sort; other columns are kept.
     """
     by_month = Window.partitionBy("account_id").orderBy("month_date")
     earlier = by_month.rowsBetween(Window.unboundedPreceding, -1)
     prior = zero_if_null(F.lag("mrr").over(by_month), MONEY_SUM)
     had = F.coalesce(F.bool_or(F.col("mrr") > 0).over(earlier), F.lit(False))
-    staged = account_monthly.select(
-        "account_id",
-        "month_date",
-        prior.alias("prior_mrr"),
-        F.col("mrr").cast(MONEY_SUM).alias("current_mrr"),
-        had.alias("had_mrr_in_earlier_month"),
+    return (
+        account_monthly.withColumn("prior_mrr", prior)
+        .withColumn("current_mrr", F.col("mrr").cast(MONEY_SUM))
+        .withColumn("had_mrr_in_earlier_month", had)
+        .withColumn("mrr_delta", (F.col("current_mrr") - F.col("prior_mrr")).cast(MONEY_SUM))
+        .withColumn("movement_type", classify_movement(
+            F.col("prior_mrr"), F.col("current_mrr"), F.col("had_mrr_in_earlier_month")))
     )
-    return staged.select(
-        "account_id",
-        "month_date",
-        "prior_mrr",
-        "current_mrr",
-        (F.col("current_mrr") - F.col("prior_mrr")).cast(MONEY_SUM).alias("mrr_delta"),
-        "had_mrr_in_earlier_month",
-        classify_movement(F.col("prior_mrr"), F.col("current_mrr"), F.col("had_mrr_in_earlier_month"))
-        .alias("movement_type"),
+
+
+def account_mrr_changes(account_monthly: DataFrame) -> DataFrame:
+    """Compare each account-month with the previous one and classify the change."""
+    return with_movements(account_monthly).select(
+        "account_id", "month_date", "prior_mrr", "current_mrr", "mrr_delta",
+        "had_mrr_in_earlier_month", "movement_type",
     )
 
 

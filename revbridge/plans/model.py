@@ -75,6 +75,22 @@ class RevenueModel:
     def account_mrr_changes(self) -> DataFrame:
         return rev.account_mrr_changes(self.account_monthly_mrr)
 
+    @cached_property
+    def account_ids(self) -> DataFrame:
+        """Each distinct account id once."""
+        return self.stg_accounts.select("account_id").distinct()
+
+    @cached_property
+    def account_months(self) -> DataFrame:
+        """One row per distinct account and window month, with MRR, counts and movement.
+
+        An account listed several times counts once here; its movement is the
+        one computed against the previous month.
+        """
+        monthly = rev.account_monthly_mrr(self.account_ids, self.subscription_months,
+                                          self.start_month, self.end_month)
+        return rev.with_movements(monthly)
+
     # marts
     @cached_property
     def dim_accounts(self) -> DataFrame:
