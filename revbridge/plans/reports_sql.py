@@ -316,12 +316,12 @@ WHERE closed_at < submitted_at OR resolution_time_hours IS NULL
 
 SUBSCRIPTION_RENEWAL_CHAINS = """
 WITH RECURSIVE rows_ AS (
-  SELECT subscription_id, account_id, start_date,
+  SELECT row_number() OVER () AS rid, subscription_id, account_id, start_date,
          CASE WHEN end_date IS NULL THEN NULL WHEN end_date < start_date THEN start_date ELSE end_date END AS cover_end
   FROM subscriptions WHERE account_id IS NOT NULL AND start_date IS NOT NULL
 ),
 links AS (
-  SELECT a.subscription_id AS src, b.subscription_id AS dst
+  SELECT a.rid AS src, b.rid AS dst
   FROM rows_ a JOIN rows_ b ON a.account_id = b.account_id
    AND (a.cover_end IS NULL OR b.start_date <= a.cover_end + 1)
    AND (b.cover_end IS NULL OR a.start_date <= b.cover_end + 1)
@@ -331,15 +331,15 @@ reach(src, dst) AS (
   UNION
   SELECT r.src, l.dst FROM reach r JOIN links l ON l.src = r.dst
 ),
-chain AS (SELECT src AS subscription_id, MIN(dst) AS chain_id FROM reach GROUP BY src),
+component AS (SELECT src AS rid, MIN(dst) AS comp FROM reach GROUP BY src),
 info AS (
-  SELECT c.chain_id, MIN(r.start_date) AS chain_start,
+  SELECT c.comp, MIN(r.subscription_id) AS chain_id, MIN(r.start_date) AS chain_start,
          CASE WHEN BOOL_OR(r.cover_end IS NULL) THEN NULL ELSE MAX(r.cover_end) END AS chain_end,
          COUNT(*) AS chain_size
-  FROM rows_ r JOIN chain c ON c.subscription_id = r.subscription_id GROUP BY c.chain_id
+  FROM rows_ r JOIN component c ON c.rid = r.rid GROUP BY c.comp
 )
-SELECT r.subscription_id, r.account_id, c.chain_id, i.chain_start, i.chain_end, CAST(i.chain_size AS BIGINT) AS chain_size
-FROM rows_ r JOIN chain c ON c.subscription_id = r.subscription_id JOIN info i ON i.chain_id = c.chain_id
+SELECT r.subscription_id, r.account_id, i.chain_id, i.chain_start, i.chain_end, CAST(i.chain_size AS BIGINT) AS chain_size
+FROM rows_ r JOIN component c ON c.rid = r.rid JOIN info i ON i.comp = c.comp
 """
 
 TRIAL_CONVERSION = """

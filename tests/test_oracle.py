@@ -5,7 +5,7 @@ import os
 import pytest
 
 from revbridge.operators import accounts_sql, revenue_sql, staging_sql
-from revbridge.plans import checks, checks_sql, datasets
+from revbridge.plans import checks, checks_sql, datasets, reports, reports_sql
 from tests.compare import assert_same
 
 CASES = {
@@ -33,6 +33,17 @@ CASES = {
     "dq_month_chain": (checks.dq_month_chain, checks_sql.MONTH_CHAIN_BREAKS),
 }
 
+REPORTS = (
+    "waterfall_by_segment", "monthly_retention_rates", "first_revenue_cohorts", "top_accounts_by_mrr",
+    "concurrent_subscriptions_monthly", "account_window_revenue", "movement_transition_matrix",
+    "reactivation_gaps", "upgrade_flag_vs_expansion", "refund_reconciliation", "churn_reason_monthly",
+    "churn_event_movement_match", "plan_tier_mix_monthly", "feature_adoption_monthly", "late_usage_arrivals",
+    "usage_id_collisions", "usage_outside_subscription", "ticket_monthly_service", "ticket_resolution_mismatch",
+    "subscription_renewal_chains", "trial_conversion", "subscription_interval_anomalies", "arr_mrr_mismatch",
+    "account_month_activity", "window_bounds_from_data", "source_freshness_check",
+)
+CASES.update({name: (getattr(reports, name), getattr(reports_sql, name.upper())) for name in REPORTS})
+
 
 def _folders(root):
     names = ["sf0.001"]
