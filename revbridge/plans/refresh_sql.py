@@ -46,3 +46,11 @@ UNION ALL SELECT 'churn_events', churn_event_id, 'account_id:not_null' FROM chur
 UNION ALL SELECT 'churn_events', churn_event_id, 'account_id:relationship' FROM churn_events c
   WHERE account_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM accounts a WHERE a.account_id = c.account_id)
 """
+
+RAW_ROW_COUNTS = """
+SELECT 'accounts' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM accounts
+UNION ALL SELECT 'subscriptions', COUNT(*) FROM subscriptions
+UNION ALL SELECT 'feature_usage', COUNT(*) FROM feature_usage
+UNION ALL SELECT 'support_tickets', COUNT(*) FROM support_tickets
+UNION ALL SELECT 'churn_events', COUNT(*) FROM churn_events
+"""

@@ -30,6 +30,19 @@ CSV_OPTIONS = {
 
 WRITE_OPTIONS = dict(CSV_OPTIONS, quoteAll="false", escapeQuotes="true", emptyValue='""')
 
+# A quoted empty field ("") is an empty string, not NULL.  The CSV reader maps
+# it to this private-use character first, because it would otherwise compare
+# equal to the NULL marker; string columns then turn it back into "".
+EMPTY_MARKER = "\ue000"
+
+
+def _restore_empty_strings(df: DataFrame) -> DataFrame:
+    return df.select([
+        F.when(F.col(f.name) == F.lit(EMPTY_MARKER), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in df.schema.fields
+    ])
+
 
 def extract_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.csv"
@@ -43,14 +56,16 @@ def read_extract(spark: SparkSession, path: str, schema: T.StructType | None = N
     silently binding columns by position.  Without it, every column's type is
     inferred from all of its values (two passes over the file).
     """
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_OPTIONS).option("emptyValue", EMPTY_MARKER)
     if schema is not None:
-        return reader.schema(schema).option("enforceSchema", "false").option("mode", "FAILFAST").csv(path)
-    return (
-        reader.option("inferSchema", "true").option("samplingRatio", "1.0")
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-        .option("preferDate", "true").csv(path)
-    )
+        df = reader.schema(schema).option("enforceSchema", "false").option("mode", "FAILFAST").csv(path)
+    else:
+        df = (
+            reader.option("inferSchema", "true").option("samplingRatio", "1.0")
+            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+            .option("preferDate", "true").csv(path)
+        )
+    return _restore_empty_strings(df)
 
 
 def write_extract(df: DataFrame, path: str) -> None:
