@@ -11,7 +11,7 @@ from revbridge.operators.usage_reports import USAGE_COLUMNS, exact_copies
 from revbridge.plans.checks import checked_datasets, quality_report
 from revbridge.plans.model import RevenueModel
 from revbridge.schemas import RAW_SCHEMAS, ROW_KEYS
-from revbridge.session import fresh_folder
+from revbridge.session import fresh_folder, reliable_checkpoint
 from revbridge.settings import (
     BILLING_FREQUENCIES,
     DEFAULT_END_MONTH,
@@ -44,7 +44,7 @@ def build_marts(model: RevenueModel) -> dict[str, DataFrame]:
     to the shared checkpoint folder cuts the lineage so neither recomputes
     the account-month grid, and a lost executor does not replay it.
     """
-    movements = rev.with_listing_weight(model.account_mrr_changes).checkpoint()
+    movements = reliable_checkpoint(rev.with_listing_weight(model.account_mrr_changes))
     changes = movements.drop("weight")
     return {
         "dim_accounts": model.dim_accounts,

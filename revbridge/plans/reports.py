@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revbridge.operators import health
+from revbridge.operators import churn_risk, health, monitoring
 from revbridge.operators import revenue_reports as rr
 from revbridge.operators import subscription_reports as sr
 from revbridge.operators import support_reports as tr
@@ -180,3 +180,15 @@ def freshness(tables: dict[str, DataFrame], as_of) -> DataFrame:
 
 def source_freshness_check(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return freshness(RevenueModel.load(spark, location).raw.as_dict(), as_of)
+
+
+def churn_risk_model(spark: SparkSession, location: str, holdout_months: int = 6) -> DataFrame:
+    """Churn-or-contraction risk for every paying account-month, from a model judged on held-out months."""
+    m = RevenueModel.load(spark, location)
+    activity = health.account_month_activity(m.account_months, m.feature_usage_monthly, m.stg_support_tickets)
+    return churn_risk.churn_risk_scores(activity, holdout_months)
+
+
+def mrr_volume_monitor(spark: SparkSession, location: str) -> DataFrame:
+    """Bridge figures per month against their trailing baseline, with suspicious months flagged."""
+    return monitoring.mrr_volume_monitor(RevenueModel.load(spark, location).mrr_waterfall_monthly)
