@@ -9,8 +9,10 @@ from revbridge.functions.columns import (
     window_months,
     zero_if_null,
 )
+from revbridge.functions.rows import latest_per_key
 
 __all__ = [
+    "latest_per_key",
     "month_of",
     "months_between_whole",
     "surrogate_key",

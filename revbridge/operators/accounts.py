@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revbridge.functions import month_of, zero_if_null
+from revbridge.functions import latest_per_key, month_of, zero_if_null
 from revbridge.schemas import MONEY_SUM
 
 DIM_COLUMNS = (
@@ -30,26 +30,17 @@ def latest_subscription(subscriptions: DataFrame) -> DataFrame:
     Ties on the start date go to the greater ``subscription_id`` as text.  The
     plan may have ended, be a trial or start after any reporting window.
     """
-    ranked = F.max(
-        F.struct(
-            F.col("start_date").isNotNull().alias("has_start"),
-            F.col("start_date"),
-            F.col("subscription_id"),
-            F.col("plan_tier"),
-            F.col("seats"),
-            F.col("billing_frequency"),
-        )
+    top = latest_per_key(
+        subscriptions.where(F.col("account_id").isNotNull()),
+        ["account_id"],
+        [F.col("start_date").isNotNull(), F.col("start_date"), F.col("subscription_id")],
+        ["plan_tier", "seats", "billing_frequency"],
     )
-    return (
-        subscriptions.where(F.col("account_id").isNotNull())
-        .groupBy("account_id")
-        .agg(ranked.alias("s"))
-        .select(
-            "account_id",
-            F.col("s.plan_tier").alias("current_plan_tier"),
-            F.col("s.seats").alias("current_seats"),
-            F.col("s.billing_frequency").alias("current_billing_frequency"),
-        )
+    return top.select(
+        "account_id",
+        F.col("plan_tier").alias("current_plan_tier"),
+        F.col("seats").alias("current_seats"),
+        F.col("billing_frequency").alias("current_billing_frequency"),
     )
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revbridge.functions import month_of, window_months, zero_if_null
+from revbridge.functions import latest_per_key, month_of, window_months, zero_if_null
 from revbridge.schemas import MONEY, MONEY_SUM
 from revbridge.settings import DEFAULT_END_MONTH, DEFAULT_START_MONTH, check_window
 
@@ -160,30 +160,21 @@ def latest_churn_per_month(churn_events: DataFrame, start_month=DEFAULT_START_MO
     ``churn_event_id`` as text.  Events with a NULL date never match.
     """
     start, end = check_window(start_month, end_month)
-    month = month_of("churn_date")
-    latest = F.max(
-        F.struct(
-            F.col("churn_date"),
-            F.col("churn_event_id"),
-            F.col("reason_code"),
-            F.col("refund_amount_usd"),
-            F.col("preceding_upgrade_flag"),
-            F.col("preceding_downgrade_flag"),
-        )
+    in_window = churn_events.where(
+        F.col("churn_date").isNotNull() & F.col("churn_date").between(F.lit(start), F.last_day(F.lit(end))))
+    top = latest_per_key(
+        in_window,
+        ["account_id", month_of("churn_date").alias("month_date")],
+        [F.col("churn_date"), F.col("churn_event_id")],
+        ["reason_code", "refund_amount_usd", "preceding_upgrade_flag", "preceding_downgrade_flag"],
     )
-    return (
-        churn_events.where(F.col("churn_date").isNotNull())
-        .where(F.col("churn_date").between(F.lit(start), F.last_day(F.lit(end))))
-        .groupBy("account_id", month.alias("month_date"))
-        .agg(latest.alias("e"))
-        .select(
-            "account_id",
-            "month_date",
-            F.col("e.reason_code").alias("churn_reason_code"),
-            F.col("e.refund_amount_usd").cast(MONEY).alias("churn_refund_amount_usd"),
-            F.col("e.preceding_upgrade_flag").alias("churn_preceded_by_upgrade"),
-            F.col("e.preceding_downgrade_flag").alias("churn_preceded_by_downgrade"),
-        )
+    return top.select(
+        "account_id",
+        "month_date",
+        F.col("reason_code").alias("churn_reason_code"),
+        F.col("refund_amount_usd").cast(MONEY).alias("churn_refund_amount_usd"),
+        F.col("preceding_upgrade_flag").alias("churn_preceded_by_upgrade"),
+        F.col("preceding_downgrade_flag").alias("churn_preceded_by_downgrade"),
     )
 
 
