@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revbridge.operators import quality as q
+from revbridge.operators import revenue as rev
 from revbridge.plans.model import RevenueModel
 from revbridge.schemas import MONEY_SUM, ROW_KEYS
+from revbridge.session import pin_table
 from revbridge.settings import (
     BILLING_FREQUENCIES,
     MOVEMENT_TYPES,
@@ -266,10 +268,15 @@ DECLARED_CHECKS: tuple[Check, ...] = (
 )
 
 
-def checked_datasets(model: RevenueModel, marts: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
-    """Every dataset a declared check reads; stored marts may stand in for computed ones."""
+def checked_datasets(model: RevenueModel, marts: dict[str, DataFrame] | None = None,
+                     pin: bool = False) -> dict[str, DataFrame]:
+    """Every dataset a declared check reads; stored marts may stand in for computed ones.
+
+    With ``pin`` the derived datasets are computed once, each from the
+    previous one, and checkpointed to the shared folder, so the 55 checks
+    read stored rows instead of each recomputing the waterfall.
+    """
     raw = model.raw.as_dict()
-    marts = marts or model.marts()
     datasets = {f"raw_{name}": df for name, df in raw.items()}
     datasets.update(
         stg_accounts=model.stg_accounts,
@@ -278,9 +285,22 @@ def checked_datasets(model: RevenueModel, marts: dict[str, DataFrame] | None = N
         stg_support_tickets=model.stg_support_tickets,
         stg_churn_events=model.stg_churn_events,
         int_month_spine=model.month_spine,
-        int_account_monthly_mrr=model.account_monthly_mrr,
-        int_account_mrr_changes=model.account_mrr_changes,
     )
+    def keep(df, label):
+        return pin_table(df, label) if pin else df
+
+    monthly_mrr = keep(model.account_monthly_mrr, "checked-account-monthly")
+    changes = keep(rev.account_mrr_changes(monthly_mrr), "checked-changes")
+    datasets.update(int_account_monthly_mrr=monthly_mrr, int_account_mrr_changes=changes)
+    if marts is None:
+        marts = {
+            "dim_accounts": keep(model.dim_accounts, "checked-dim"),
+            "fct_mrr_waterfall": keep(rev.mrr_waterfall_detail(
+                changes, model.stg_accounts, model.stg_churn_events, model.start_month, model.end_month),
+                "checked-detail"),
+            "fct_mrr_waterfall_monthly": keep(rev.mrr_waterfall_monthly(
+                rev.with_listing_weight(changes), weight="weight"), "checked-monthly"),
+        }
     datasets.update(marts)
     return datasets
 
@@ -321,17 +341,44 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
+ROW_LEVEL = {
+    "not_null": lambda c, arg: F.col(c).isNull(),
+    "accepted_range": lambda c, arg: F.col(c) < F.lit(arg),
+}
+
+
+def _violation_counts(datasets: dict[str, DataFrame], checks) -> DataFrame:
+    """(check_id, violations) for every check.
+
+    Row-level checks of one dataset share a single aggregate (one scan); the
+    others each run as their own aggregate.  All branches form one plan, so
+    they run as one Spark job.
+    """
+    by_dataset: dict[str, list] = {}
+    branches = []
+    for i, check in enumerate(checks, start=1):
+        if check.kind in ROW_LEVEL:
+            by_dataset.setdefault(check.dataset, []).append((i, check))
+        else:
+            branches.append(
+                violations(check, datasets).agg(F.count(F.lit(1)).alias("violations"))
+                .select(F.lit(i).alias("check_id"), "violations"))
+    for dataset, items in by_dataset.items():
+        counts = datasets[dataset].agg(*[
+            F.count_if(ROW_LEVEL[c.kind](c.column, c.argument)).alias(f"c{i}") for i, c in items])
+        pairs = F.explode(F.array(*[
+            F.struct(F.lit(i).alias("check_id"), F.col(f"c{i}").alias("violations")) for i, _ in items]))
+        branches.append(counts.select(pairs.alias("p")).select("p.check_id", "p.violations"))
+    return _union(branches)
+
+
 def quality_report(datasets: dict[str, DataFrame], checks=DECLARED_CHECKS) -> DataFrame:
     """One row per check: its violation count and pass, warn or error.
 
-    The violation counts of all checks are computed as one union of
-    single-row aggregates, so they run as one Spark job.
+    The violation counts of all checks are computed in one job; only the
+    55-row report reaches the Spark driver.
     """
-    counts = _union(
-        violations(check, datasets).agg(F.count(F.lit(1)).alias("violations"))
-        .select(F.lit(i).alias("check_id"), "violations")
-        for i, check in enumerate(checks, start=1)
-    )
+    counts = _violation_counts(datasets, checks)
     spark = next(iter(datasets.values())).sparkSession
     meta = spark.createDataFrame(
         [(i, c.dataset, c.column, c.kind, c.severity) for i, c in enumerate(checks, start=1)],
@@ -350,4 +397,4 @@ def quality_test_run(spark: SparkSession, location: str, start_month=None, end_m
     """Run the 55 declared checks over datasets computed from the raw tables."""
     model = RevenueModel.load(spark, location) if start_month is None else RevenueModel.load(
         spark, location, *check_window(start_month, end_month))
-    return quality_report(checked_datasets(model))
+    return quality_report(checked_datasets(model, pin=True))

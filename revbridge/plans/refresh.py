@@ -74,7 +74,7 @@ def full_refresh(model: RevenueModel, destination: str) -> tuple[DataFrame, Data
     })
     counts = write_marts(build_marts(model), destination)
     stored = {name: read_mart(spark, destination, name, MART_COLUMNS[name]) for name in MART_NAMES}
-    report = quality_report(checked_datasets(model, stored))
+    report = quality_report(checked_datasets(model, stored, pin=True))
     report.write.mode("overwrite").parquet(f"{destination.rstrip('/')}/quality_report")
     counts_df = spark.createDataFrame([(n, counts[n]) for n in MART_NAMES], "mart_name string, row_count bigint")
     return counts_df, spark.read.parquet(f"{destination.rstrip('/')}/quality_report")

@@ -76,3 +76,15 @@ def reliable_checkpoint(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def pin_table(df, label: str):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Later reads use the stored rows (with their statistics) instead of
+    recomputing the lineage, and the stored copy survives executor loss.
+    """
+    spark = df.sparkSession
+    folder = fresh_folder(spark, label)
+    df.write.mode("overwrite").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)

@@ -64,3 +64,18 @@ def test_monthly_bridge_in_month_order(spark, sf_small):
     rows = datasets.mrr_waterfall_monthly(spark, sf_small).collect()
     months = [r.month_date for r in rows]
     assert months == sorted(months) and len(months) == 24
+
+
+def test_quality_report_counts_match_each_check(spark, data_root):
+    from revbridge.plans.checks import DECLARED_CHECKS, checked_datasets, quality_report, violations
+    from revbridge.plans.model import RevenueModel
+
+    location = os.path.join(data_root, "odd" if os.path.isdir(os.path.join(data_root, "odd")) else "sf0.001")
+    model = RevenueModel.load(spark, location)
+    report = quality_report(checked_datasets(model, pin=True)).collect()
+    assert len(report) == 55 == len(DECLARED_CHECKS)
+    plain = checked_datasets(model)
+    for row, check in zip(report, DECLARED_CHECKS):
+        assert row.violations == violations(check, plain).count(), check
+        assert row.status == ("pass" if row.violations == 0 else check.severity)
+    assert [r.severity for r in report].count("warn") == 1
