@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revbridge.session import reliable_checkpoint
+from revbridge.session import fresh_folder, pin_table
 
 FEATURES = (
     "log_mrr", "mrr_change_ratio", "paying_months", "was_new", "was_expansion", "was_contraction",
@@ -89,7 +89,13 @@ def fit_churn_risk(features: DataFrame, holdout_months: int = 6) -> ChurnRiskMod
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
     ])
-    return ChurnRiskModel(pipeline.fit(train), cutoff)
+    fitted = pipeline.fit(train)
+    # Keep the fitted model in the shared folder and score with the stored copy: a loaded
+    # model carries no training summary, which refers to the session and cannot be sent
+    # to executors once the session has registered an observation.
+    folder = fresh_folder(features.sparkSession, "churn-risk-model")
+    fitted.write().save(folder)
+    return ChurnRiskModel(PipelineModel.load(folder), cutoff)
 
 
 def held_out_auc(scored: DataFrame) -> float:
@@ -106,7 +112,7 @@ RISK_COLUMNS = ("account_id", "month_date", "current_mrr", "movement_type", "ris
 
 def churn_risk_scores(activity: DataFrame, holdout_months: int = 6) -> DataFrame:
     """Risk score and band for every paying account-month, with the observed outcome where known."""
-    features = reliable_checkpoint(churn_features(activity))
+    features = pin_table(churn_features(activity), "churn-risk-features")
     model = fit_churn_risk(features, holdout_months)
     scored = model.score(features)
     band = (F.when(F.col("risk_score") >= 0.5, F.lit("high"))

@@ -1,7 +1,8 @@
 """Subscription reports: renewal chains, trial conversion, anomalies, ARR/MRR mismatches.
 
-Per-account orderings use running (unbounded preceding) window frames, which
-Spark evaluates incrementally in one pass over each account's sorted rows.
+Per-account orderings run over rows first reduced to one per account and day,
+so a window never holds all subscriptions of a very large account; running
+(unbounded preceding) frames are evaluated incrementally in one pass.
 """
 
 from __future__ import annotations
@@ -20,58 +21,70 @@ OPEN_END = dt.date(9999, 12, 31)
 def renewal_chains(subscriptions: DataFrame) -> DataFrame:
     """Link each account's episodes that overlap or follow within a day into chains.
 
-    A gaps-and-islands pass: rows sorted by start date, and a new chain begins
-    where a row starts more than one day after every earlier row has ended.
+    A gaps-and-islands pass: a new chain begins at a start date that lies
+    more than one day after every earlier episode has ended.  Rows sharing an
+    account and start date always fall in one chain, so the rows are first
+    reduced to one row per account and start day (map-side); the ordered
+    window then sees at most one row per day of an account's history, however
+    many subscriptions the account holds.  Chains are joined back to rows.
     """
     rows = subscriptions.where(F.col("account_id").isNotNull() & F.col("start_date").isNotNull()).select(
         "subscription_id", "account_id", "start_date",
         F.when(F.col("end_date").isNull(), F.lit(OPEN_END))
         .otherwise(F.greatest("end_date", "start_date")).alias("cover_end"),
     )
-    ordered = Window.partitionBy("account_id").orderBy("start_date", "subscription_id")
-    reach = F.max("cover_end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    days = rows.groupBy("account_id", "start_date").agg(
+        F.max("cover_end").alias("day_end"),
+        F.min("subscription_id").alias("day_min_id"),
+        F.count(F.lit(1)).alias("day_rows"),
+    )
+    ordered = Window.partitionBy("account_id").orderBy("start_date")
+    reach = F.max("day_end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     starts_chain = reach.isNull() | (F.col("start_date") > F.date_add(reach, 1))
-    numbered = rows.withColumn("chain_no", F.sum(starts_chain.cast("int")).over(
+    numbered = days.withColumn("chain_no", F.sum(starts_chain.cast("int")).over(
         ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    chain = Window.partitionBy("account_id", "chain_no")
-    chain_end = F.max("cover_end").over(chain)
-    return numbered.select(
-        "subscription_id", "account_id",
-        F.min("subscription_id").over(chain).alias("chain_id"),
-        F.min("start_date").over(chain).alias("chain_start"),
-        F.when(chain_end != F.lit(OPEN_END), chain_end).alias("chain_end"),
-        F.count(F.lit(1)).over(chain).alias("chain_size"),
+    chains = numbered.groupBy("account_id", "chain_no").agg(
+        F.min("day_min_id").alias("chain_id"),
+        F.min("start_date").alias("chain_start"),
+        F.max("day_end").alias("chain_reach"),
+        F.sum("day_rows").alias("chain_size"),
+    )
+    day_chain = numbered.select("account_id", "start_date", "chain_no").join(chains, ["account_id", "chain_no"])
+    return rows.join(day_chain, ["account_id", "start_date"]).select(
+        "subscription_id", "account_id", "chain_id", "chain_start",
+        F.when(F.col("chain_reach") != F.lit(OPEN_END), F.col("chain_reach")).alias("chain_end"),
+        F.col("chain_size").cast(T.LongType()).alias("chain_size"),
     )
 
 
 def trial_conversion(subscriptions: DataFrame) -> DataFrame:
     """For every trial row: whether and when the account started a paid subscription.
 
-    Trial and paid rows of an account are sorted together by start date,
-    latest first (paid before trial on the same day), so a running minimum
-    gives each trial the earliest paid start on or after its own start
-    without pairing trials with paid rows.
+    Paid and trial start days of an account are reduced to distinct days
+    first, then sorted together latest first (paid before trial on the same
+    day), so a running minimum gives each trial day the earliest paid start on
+    or after it.  The window sees at most two rows per day of an account's
+    history, never all its subscriptions; trials are joined back by day.
     """
     base = subscriptions.where(F.col("account_id").isNotNull() & F.col("start_date").isNotNull())
-    trials = base.where(F.col("is_trial")).select(
-        "subscription_id", "account_id", "start_date", F.lit(0).alias("kind"),
-        F.lit(None).cast(T.DateType()).alias("paid_start"))
-    paid = base.where(~F.coalesce(F.col("is_trial"), F.lit(False)) & (F.col("mrr_amount") > 0)).select(
-        F.lit(None).cast("string").alias("subscription_id"), "account_id", "start_date", F.lit(1).alias("kind"),
-        F.col("start_date").alias("paid_start"))
+    trials = base.where(F.col("is_trial"))
+    paid_days = base.where(~F.coalesce(F.col("is_trial"), F.lit(False)) & (F.col("mrr_amount") > 0)) \
+        .select("account_id", "start_date").distinct().withColumn("kind", F.lit(1))
+    trial_days = trials.select("account_id", "start_date").distinct().withColumn("kind", F.lit(0))
     latest_first = Window.partitionBy("account_id").orderBy(F.desc("start_date"), F.desc("kind")) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    first_paid = F.min("paid_start").over(latest_first)
-    return (
-        trials.unionByName(paid)
-        .withColumn("first_paid_start", first_paid)
+    paid_start = F.when(F.col("kind") == 1, F.col("start_date"))
+    first_paid = (
+        trial_days.unionByName(paid_days)
+        .withColumn("first_paid_start", F.min(paid_start).over(latest_first))
         .where(F.col("kind") == 0)
-        .select(
-            "subscription_id", "account_id", F.col("start_date").alias("trial_start"),
-            F.col("first_paid_start").isNotNull().alias("converted"),
-            "first_paid_start",
-            F.datediff("first_paid_start", "start_date").cast(T.IntegerType()).alias("days_to_convert"),
-        )
+        .select("account_id", "start_date", "first_paid_start")
+    )
+    return trials.join(first_paid, ["account_id", "start_date"], "left").select(
+        "subscription_id", "account_id", F.col("start_date").alias("trial_start"),
+        F.col("first_paid_start").isNotNull().alias("converted"),
+        "first_paid_start",
+        F.datediff("first_paid_start", "start_date").cast(T.IntegerType()).alias("days_to_convert"),
     )
 
 

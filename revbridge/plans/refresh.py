@@ -11,7 +11,7 @@ from revbridge.operators.usage_reports import USAGE_COLUMNS, exact_copies
 from revbridge.plans.checks import checked_datasets, quality_report
 from revbridge.plans.model import RevenueModel
 from revbridge.schemas import RAW_SCHEMAS, ROW_KEYS
-from revbridge.session import fresh_folder, reliable_checkpoint
+from revbridge.session import fresh_folder, pin_table
 from revbridge.settings import (
     BILLING_FREQUENCIES,
     DEFAULT_END_MONTH,
@@ -40,11 +40,11 @@ def register_views(datasets: dict[str, DataFrame]) -> None:
 def build_marts(model: RevenueModel) -> dict[str, DataFrame]:
     """The five marts, with the movements computed once and checkpointed.
 
-    The movements feed both the detail and the bridge; checkpointing them
-    to the shared checkpoint folder cuts the lineage so neither recomputes
-    the account-month grid, and a lost executor does not replay it.
+    The movements feed both the detail and the bridge; storing them once in
+    the shared checkpoint folder cuts the lineage so neither recomputes the
+    account-month grid, and a lost executor does not replay it.
     """
-    movements = reliable_checkpoint(rev.with_listing_weight(model.account_mrr_changes))
+    movements = pin_table(rev.with_listing_weight(model.account_mrr_changes), "refresh-movements")
     changes = movements.drop("weight")
     return {
         "dim_accounts": model.dim_accounts,

@@ -68,16 +68,6 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def reliable_checkpoint(df):
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
-
-    A reliable checkpoint survives the loss of the executors that computed it,
-    unlike a local one.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def pin_table(df, label: str):
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
