@@ -115,19 +115,30 @@ def usage_id_collisions(usage: DataFrame) -> DataFrame:
     )
 
 
-def exact_copies(usage: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split usage into each distinct row once, and the surplus copies with their count.
+def copy_counts(usage: DataFrame) -> DataFrame:
+    """Each distinct usage row once with ``copies``, the number of identical rows.
 
     Rows are copies only when every column is equal (NULLs equal, text
-    exact); rows sharing a usage id but differing anywhere are all kept.
+    exact); rows sharing a usage id but differing anywhere stay apart.  The
+    count aggregates map-side, so a row delivered very many times is
+    collapsed before it is shuffled.
     """
-    counted = usage.groupBy(*USAGE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return usage.groupBy(*USAGE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def split_copies(counted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From :func:`copy_counts`: the distinct rows, and the surplus copies with their count."""
     unique_rows = counted.select(*USAGE_COLUMNS)
     surplus = counted.where(F.col("copies") > 1).select(
         *USAGE_COLUMNS, (F.col("copies") - 1).alias("extra_copies"))
     return unique_rows, surplus
 
 
+def exact_copies(usage: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split usage into each distinct row once, and the surplus copies with their count."""
+    return split_copies(copy_counts(usage))
+
+
 def usage_outside_subscription(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Usage on days no subscription row with its id was active, or of unknown subscriptions.
 

@@ -268,13 +268,14 @@ DECLARED_CHECKS: tuple[Check, ...] = (
 )
 
 
-def checked_datasets(model: RevenueModel, marts: dict[str, DataFrame] | None = None,
-                     pin: bool = False) -> dict[str, DataFrame]:
-    """Every dataset a declared check reads; stored marts may stand in for computed ones.
-
-    With ``pin`` the derived datasets are computed once, each from the
-    previous one, and checkpointed to the shared folder, so the 55 checks
-    read stored rows instead of each recomputing the waterfall.
+def checked_datasets(model: RevenueModel, marts: dict[str, DataFrame] | None = None, pin: bool = False,
+                     intermediates: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Every dataset a declared check reads.
+
+    Stored marts and already computed intermediates may stand in for
+    computed ones.  With ``pin`` the derived datasets are computed once,
+    each from the previous one, and stored in the shared folder, so the 55
+    checks read stored rows instead of each recomputing the waterfall.
     """
     raw = model.raw.as_dict()
     datasets = {f"raw_{name}": df for name, df in raw.items()}
@@ -286,12 +287,18 @@ def checked_datasets(model: RevenueModel, marts: dict[str, DataFrame] | None = N
         stg_churn_events=model.stg_churn_events,
         int_month_spine=model.month_spine,
     )
+
     def keep(df, label):
         return pin_table(df, label) if pin else df
 
-    monthly_mrr = keep(model.account_monthly_mrr, "checked-account-monthly")
-    changes = keep(rev.account_mrr_changes(monthly_mrr), "checked-changes")
-    datasets.update(int_account_monthly_mrr=monthly_mrr, int_account_mrr_changes=changes)
+    if intermediates is None:
+        monthly_mrr = keep(model.account_monthly_mrr, "checked-account-monthly")
+        intermediates = {
+            "int_account_monthly_mrr": monthly_mrr,
+            "int_account_mrr_changes": keep(rev.account_mrr_changes(monthly_mrr), "checked-changes"),
+        }
+    datasets.update(intermediates)
+    changes = intermediates["int_account_mrr_changes"]
     if marts is None:
         marts = {
             "dim_accounts": keep(model.dim_accounts, "checked-dim"),

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revbridge.operators import accounts as acct
 from revbridge.operators import revenue as rev
-from revbridge.operators.usage_reports import USAGE_COLUMNS, exact_copies
+from revbridge.operators.usage_reports import USAGE_COLUMNS, copy_counts, split_copies
 from revbridge.plans.checks import checked_datasets, quality_report
 from revbridge.plans.model import RevenueModel
 from revbridge.schemas import RAW_SCHEMAS, ROW_KEYS
@@ -37,14 +38,22 @@ def register_views(datasets: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
-def build_marts(model: RevenueModel) -> dict[str, DataFrame]:
-    """The five marts, with the movements computed once and checkpointed.
+def build_intermediates(model: RevenueModel) -> dict[str, DataFrame]:
+    """The account-month grid and its movements, each computed once and stored in the shared folder.
 
-    The movements feed both the detail and the bridge; storing them once in
-    the shared checkpoint folder cuts the lineage so neither recomputes the
-    account-month grid, and a lost executor does not replay it.
+    Both feed the detail, the bridge and the checks; storing them cuts the
+    lineage, so nothing recomputes the grid and a lost executor does not
+    replay it.
     """
-    movements = pin_table(rev.with_listing_weight(model.account_mrr_changes), "refresh-movements")
+    monthly_mrr = pin_table(model.account_monthly_mrr, "refresh-account-monthly")
+    movements = pin_table(rev.with_listing_weight(rev.account_mrr_changes(monthly_mrr)), "refresh-movements")
+    return {"int_account_monthly_mrr": monthly_mrr, "int_account_mrr_movements": movements}
+
+
+def build_marts(model: RevenueModel, intermediates: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """The five marts, built from the stored intermediates."""
+    intermediates = intermediates or build_intermediates(model)
+    movements = intermediates["int_account_mrr_movements"]
     changes = movements.drop("weight")
     return {
         "dim_accounts": model.dim_accounts,
@@ -64,17 +73,23 @@ def full_refresh(model: RevenueModel, destination: str) -> tuple[DataFrame, Data
     neither stop nor undo the write.
     """
     spark = model.spark
+    intermediates = build_intermediates(model)
+    changes = intermediates["int_account_mrr_movements"].drop("weight")
     register_views({
         "stg_accounts": model.stg_accounts, "stg_subscriptions": model.stg_subscriptions,
         "stg_feature_usage": model.stg_feature_usage, "stg_support_tickets": model.stg_support_tickets,
         "stg_churn_events": model.stg_churn_events, "int_month_spine": model.month_spine,
         "int_subscription_monthly": model.subscription_months,
-        "int_account_monthly_mrr": model.account_monthly_mrr,
-        "int_account_mrr_changes": model.account_mrr_changes,
+        "int_account_monthly_mrr": intermediates["int_account_monthly_mrr"],
+        "int_account_mrr_changes": changes,
     })
-    counts = write_marts(build_marts(model), destination)
+    counts = write_marts(build_marts(model, intermediates), destination)
     stored = {name: read_mart(spark, destination, name, MART_COLUMNS[name]) for name in MART_NAMES}
-    report = quality_report(checked_datasets(model, stored, pin=True))
+    checked = checked_datasets(model, stored, intermediates={
+        "int_account_monthly_mrr": intermediates["int_account_monthly_mrr"],
+        "int_account_mrr_changes": changes,
+    })
+    report = quality_report(checked)
     report.write.mode("overwrite").parquet(f"{destination.rstrip('/')}/quality_report")
     counts_df = spark.createDataFrame([(n, counts[n]) for n in MART_NAMES], "mart_name string, row_count bigint")
     return counts_df, spark.read.parquet(f"{destination.rstrip('/')}/quality_report")
@@ -96,7 +111,8 @@ def usage_exact_dedupe(spark: SparkSession, location: str, destination: str | No
     """
     destination = (destination or fresh_folder(spark, "usage-dedupe")).rstrip("/")
     usage = RevenueModel.load(spark, location).raw.feature_usage
-    unique_rows, surplus = exact_copies(usage)
+    counted = pin_table(copy_counts(usage), "usage-copy-counts")
+    unique_rows, surplus = split_copies(counted)
     surplus.write.mode("overwrite").parquet(f"{destination}/feature_usage_copies")
     unique_rows.write.mode("overwrite").parquet(f"{destination}/feature_usage_deduplicated")
     return spark.read.parquet(f"{destination}/feature_usage_deduplicated").select(*USAGE_COLUMNS)
@@ -158,28 +174,45 @@ def row_failures(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def quarantine(raw: dict[str, DataFrame], destination: str) -> DataFrame:
-    """Write failing raw rows (all columns plus the reason) and the clean rows that go on to staging.
+    """Write each raw table once, split into quarantined rows (with their reason) and clean rows.
 
-    Stores ``quarantine/<table>`` with one row per (raw row, failed check) and
-    ``clean/<table>`` with the rows that fail nothing; returns the list of
+    ``<table>/outcome=quarantined`` holds one row per (raw row, failed check)
+    with all raw columns and ``reason``; ``<table>/outcome=clean`` holds the
+    rows that fail nothing, for staging.  Returns the list of
     (table_name, row_key, reason) as stored.
     """
     spark = next(iter(raw.values())).sparkSession
     base = destination.rstrip("/")
     for name, flagged in row_failures(raw).items():
         columns = RAW_SCHEMAS[name].fieldNames()
-        flagged.where(F.size("failed_checks") > 0).select(
-            *columns, F.explode("failed_checks").alias("reason")
-        ).write.mode("overwrite").parquet(f"{base}/quarantine/{name}")
-        flagged.where(F.size("failed_checks") == 0).select(*columns) \
-            .write.mode("overwrite").parquet(f"{base}/clean/{name}")
+        rows = flagged.select(*columns, F.explode_outer("failed_checks").alias("reason"))
+        outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantined"))
+        rows.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome") \
+            .parquet(f"{base}/{name}")
     return reduce_union([
-        spark.read.parquet(f"{base}/quarantine/{name}").select(
+        quarantined_rows(spark, destination, name).select(
             F.lit(name).alias("table_name"), F.col(ROW_KEYS[name]).cast("string").alias("row_key"), "reason")
         for name in RAW_SCHEMAS
     ])
 
 
+def _outcome(spark: SparkSession, destination: str, name: str, outcome: str, columns) -> DataFrame:
+    schema = T.StructType([*RAW_SCHEMAS[name].fields, T.StructField("reason", T.StringType()),
+                           T.StructField("outcome", T.StringType())])
+    return (spark.read.schema(schema).parquet(f"{destination.rstrip('/')}/{name}")
+            .where(F.col("outcome") == outcome).select(*columns))
+
+
+def quarantined_rows(spark: SparkSession, destination: str, name: str) -> DataFrame:
+    """Quarantined rows of one raw table: all raw columns and the failed check."""
+    return _outcome(spark, destination, name, "quarantined", [*RAW_SCHEMAS[name].fieldNames(), "reason"])
+
+
+def clean_rows(spark: SparkSession, destination: str, name: str) -> DataFrame:
+    """Rows of one raw table that passed every row-level check, ready for staging."""
+    return _outcome(spark, destination, name, "clean", RAW_SCHEMAS[name].fieldNames())
+
+
 def reduce_union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
