@@ -304,3 +304,34 @@ def churn_event_movement_match(changes: DataFrame, churn_events: DataFrame, spin
                 "event_months_not_churn", "event_months_unknown_account")],
         )
     )
+
+
+def mrr_waterfall_quarterly(monthly: DataFrame) -> DataFrame:
+    """The bridge per calendar quarter: opening of its first month, summed movements, closing of its last.
+
+    Movement amounts and counts add up over the quarter's months (an account
+    moving twice counts twice); beginning and ending MRR are the first month's
+    beginning and the last month's ending, so the quarterly bridge reconciles
+    whenever the monthly one does.  Built from the monthly bridge, which has
+    one row per month.
+    """
+    quarter = F.trunc("month_date", "quarter").alias("quarter_start")
+    amounts = ["new_mrr", "expansion_mrr", "contraction_mrr", "churned_mrr", "reactivation_mrr", "net_new_mrr"]
+    counts = ["new_account_count", "expansion_account_count", "contraction_account_count",
+              "churned_account_count", "reactivation_account_count"]
+    first = F.min(F.struct("month_date", "beginning_mrr"))
+    last = F.max(F.struct("month_date", "ending_mrr", "ending_active_account_count"))
+    return (
+        monthly.groupBy(quarter)
+        .agg(first.alias("first"), last.alias("last"), F.count(F.lit(1)).alias("months"),
+             *[F.sum(c).cast(MONEY_SUM).alias(c) for c in amounts],
+             *[F.sum(c).cast(T.LongType()).alias(c) for c in counts])
+        .select(
+            "quarter_start", F.col("months").cast(T.LongType()).alias("months"),
+            F.col("first.beginning_mrr").alias("beginning_mrr"),
+            *amounts[:5], *counts, "net_new_mrr",
+            F.col("last.ending_mrr").alias("ending_mrr"),
+            F.col("last.ending_active_account_count").alias("ending_active_account_count"),
+        )
+        .orderBy("quarter_start")
+    )

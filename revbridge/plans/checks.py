@@ -401,7 +401,11 @@ def quality_report(datasets: dict[str, DataFrame], checks=DECLARED_CHECKS) -> Da
 
 
 def quality_test_run(spark: SparkSession, location: str, start_month=None, end_month=None) -> DataFrame:
-    """Run the 55 declared checks over datasets computed from the raw tables."""
+    """Run the 55 declared checks over datasets computed from the raw tables.
+
+    All checks form one plan, in which Spark computes each shared derived
+    dataset once and reuses its shuffle output across the checks.
+    """
     model = RevenueModel.load(spark, location) if start_month is None else RevenueModel.load(
         spark, location, *check_window(start_month, end_month))
-    return quality_report(checked_datasets(model, pin=True))
+    return quality_report(checked_datasets(model))

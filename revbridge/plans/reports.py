@@ -192,3 +192,8 @@ def churn_risk_model(spark: SparkSession, location: str, holdout_months: int = 6
 def mrr_volume_monitor(spark: SparkSession, location: str) -> DataFrame:
     """Bridge figures per month against their trailing baseline, with suspicious months flagged."""
     return monitoring.mrr_volume_monitor(RevenueModel.load(spark, location).mrr_waterfall_monthly)
+
+
+def mrr_waterfall_quarterly(spark: SparkSession, location: str) -> DataFrame:
+    """The MRR bridge per calendar quarter of the reporting window, in quarter order."""
+    return rr.mrr_waterfall_quarterly(RevenueModel.load(spark, location).mrr_waterfall_monthly)

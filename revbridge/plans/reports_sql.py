@@ -412,3 +412,23 @@ SELECT table_name, load_field, latest_loaded,
        (epoch_us(TIMESTAMP '2025-02-01 00:00:00') - epoch_us(latest_loaded)) / 3600000000.0 AS age_hours
 FROM l
 """
+
+MRR_WATERFALL_QUARTERLY = "WITH " + MONTHLY_CTE + """,
+q AS (SELECT CAST(date_trunc('quarter', month_date) AS DATE) AS quarter_start, * FROM monthly)
+SELECT quarter_start, CAST(COUNT(*) AS BIGINT) AS months,
+  CAST(arg_min(beginning_mrr, month_date) AS DECIMAL(38,2)) AS beginning_mrr,
+  CAST(SUM(new_mrr) AS DECIMAL(38,2)) AS new_mrr,
+  CAST(SUM(expansion_mrr) AS DECIMAL(38,2)) AS expansion_mrr,
+  CAST(SUM(contraction_mrr) AS DECIMAL(38,2)) AS contraction_mrr,
+  CAST(SUM(churned_mrr) AS DECIMAL(38,2)) AS churned_mrr,
+  CAST(SUM(reactivation_mrr) AS DECIMAL(38,2)) AS reactivation_mrr,
+  CAST(SUM(new_account_count) AS BIGINT) AS new_account_count,
+  CAST(SUM(expansion_account_count) AS BIGINT) AS expansion_account_count,
+  CAST(SUM(contraction_account_count) AS BIGINT) AS contraction_account_count,
+  CAST(SUM(churned_account_count) AS BIGINT) AS churned_account_count,
+  CAST(SUM(reactivation_account_count) AS BIGINT) AS reactivation_account_count,
+  CAST(SUM(net_new_mrr) AS DECIMAL(38,2)) AS net_new_mrr,
+  CAST(arg_max(ending_mrr, month_date) AS DECIMAL(38,2)) AS ending_mrr,
+  CAST(arg_max(ending_active_account_count, month_date) AS BIGINT) AS ending_active_account_count
+FROM q GROUP BY quarter_start ORDER BY quarter_start
+"""

@@ -40,7 +40,7 @@ REPORTS = (
     "churn_event_movement_match", "plan_tier_mix_monthly", "feature_adoption_monthly", "late_usage_arrivals",
     "usage_id_collisions", "usage_outside_subscription", "ticket_monthly_service", "ticket_resolution_mismatch",
     "subscription_renewal_chains", "trial_conversion", "subscription_interval_anomalies", "arr_mrr_mismatch",
-    "account_month_activity", "window_bounds_from_data", "source_freshness_check",
+    "account_month_activity", "window_bounds_from_data", "source_freshness_check", "mrr_waterfall_quarterly",
 )
 CASES.update({name: (getattr(reports, name), getattr(reports_sql, name.upper())) for name in REPORTS})
 
