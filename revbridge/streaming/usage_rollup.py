@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from revbridge.functions import month_of
 from revbridge.operators.accounts import USAGE_MONTHLY_COLUMNS
+from revbridge.session import fresh_folder
 from revbridge.streaming.sources import read_stream
 
 
@@ -68,7 +69,7 @@ class UsageRollup:
     def apply_batch(self, batch: DataFrame, batch_id: int, subscriptions: DataFrame) -> None:
         """Store one micro-batch's partials and refresh the months it touched."""
         spark = batch.sparkSession
-        partials = usage_partials(batch, subscriptions).withColumn("batch_id", F.lit(batch_id))
+        partials = usage_partials(batch, subscriptions).withColumn("batch_id", F.lit(batch_id).cast(T.LongType()))
         (partials.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("month_date", "batch_id").parquet(self.partials_path))
         stored = spark.read.parquet(self.partials_path)
@@ -81,6 +82,26 @@ class UsageRollup:
         (refreshed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("month_date").parquet(self.rollup_path))
 
+    def compact(self, spark: SparkSession) -> None:
+        """Merge all stored partials into one set per (account, month, feature).
+
+        Run it while the stream is stopped.  The merged partials are staged in
+        a fresh folder and then replace the stored ones under a batch id below
+        every real one, so later batches keep their own ids and a replayed
+        batch still overwrites only its own partials.
+        """
+        stored = spark.read.parquet(self.partials_path)
+        merged = stored.groupBy("account_id", "month_date", "feature_name").agg(
+            F.sum("usage_events").alias("usage_events"),
+            F.sum("duration_secs").alias("duration_secs"),
+            F.sum("errors").alias("errors"),
+            F.sum("beta_events").alias("beta_events"),
+        ).withColumn("batch_id", F.lit(-1).cast(T.LongType()))
+        staged = fresh_folder(spark, "usage-partials-compacted")
+        merged.write.mode("overwrite").partitionBy("month_date", "batch_id").parquet(staged)
+        (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("month_date", "batch_id").parquet(self.partials_path))
+
     def start(self, spark: SparkSession, source_path: str, subscriptions: DataFrame,
               available_now: bool = True, max_files_per_trigger: int | None = None,
               processing_time: str | None = None) -> StreamingQuery:

@@ -64,3 +64,20 @@ def test_ticket_facts_written_once_across_restarts(spark, sf_small, tmp_path):
     assert got.count() == expected.count()
     assert normalise(got.collect()) == normalise(expected.collect())
     assert os.path.isdir(os.path.join(stream.output_path, "_spark_metadata"))
+
+
+def test_compaction_keeps_the_rollup(spark, sf_small, tmp_path):
+    model = RevenueModel.load(spark, sf_small)
+    usage, subs = model.raw.feature_usage, model.stg_subscriptions
+    source = str(tmp_path / "usage")
+    _deliver(usage, source, "loaded_at", 3)
+    rollup = UsageRollup(str(tmp_path / "state"))
+    rollup.start(spark, source, subs, max_files_per_trigger=1).awaitTermination()
+    before = normalise(rollup.read(spark).collect())
+    rollup.compact(spark)
+    batches = {r.batch_id for r in spark.read.parquet(rollup.partials_path).select("batch_id").distinct().collect()}
+    assert batches == {-1}
+    rollup.apply_batch(usage.limit(0), 7, subs)
+    assert normalise(rollup.read(spark).collect()) == before
+    expected = feature_usage_monthly(model.stg_feature_usage, subs)
+    assert before == normalise(expected.collect())
