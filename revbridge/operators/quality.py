@@ -56,7 +56,7 @@ def accepted_values(df: DataFrame, column: str, values: Sequence[str]) -> DataFr
     )
 
 
-def below_minimum(df: DataFrame, column: str, min_value=0) -> DataFrame:
+def accepted_range(df: DataFrame, column: str, min_value=0) -> DataFrame:
     """Rows whose ``column`` lies below ``min_value``; the bound and NULL pass."""
     return df.where(F.col(column) < F.lit(min_value))
 

@@ -82,12 +82,15 @@ def account_month_grid(accounts: DataFrame, start_month=DEFAULT_START_MONTH,
 
 
 def account_monthly_mrr(accounts: DataFrame, sub_months: DataFrame, start_month=DEFAULT_START_MONTH,
-                        end_month=DEFAULT_END_MONTH) -> DataFrame:
+                        end_month=DEFAULT_END_MONTH, grid: DataFrame | None = None) -> DataFrame:
     """Dense account-by-month MRR grid, zero-filled.
 
     ``accounts`` is staged accounts; ``sub_months`` is :func:`subscription_months`.
     Subscriptions of unknown or NULL accounts fall out with the left join.
-    An account listed k times yields k identical rows per month.
+    An account listed k times yields k identical rows per month.  A
+    precomputed ``grid`` (from :func:`account_month_grid`, possibly with more
+    columns keyed by account and month) may be passed; its extra columns are
+    carried through after ``month_date``.
     """
     totals = (
         sub_months.where(F.col("account_id").isNotNull())
@@ -99,10 +102,12 @@ def account_monthly_mrr(accounts: DataFrame, sub_months: DataFrame, start_month=
             F.count_if(F.col("downgrade_flag")).alias("downgrade_event_count"),
         )
     )
-    grid = account_month_grid(accounts, start_month, end_month)
+    grid = grid if grid is not None else account_month_grid(accounts, start_month, end_month)
+    extra = [c for c in grid.columns if c not in ("account_id", "month_date")]
     return grid.join(totals, ["account_id", "month_date"], "left").select(
         "account_id",
         "month_date",
+        *extra,
         zero_if_null("mrr", MONEY_SUM).alias("mrr"),
         zero_if_null("active_subscription_count", T.LongType()).alias("active_subscription_count"),
         zero_if_null("upgrade_event_count", T.LongType()).alias("upgrade_event_count"),
@@ -202,6 +207,24 @@ def mrr_waterfall_detail(changes: DataFrame, accounts: DataFrame, churn_events:
     )
 
 
+def waterfall_detail_from_subscriptions(accounts: DataFrame, sub_months: DataFrame, churn_events: DataFrame,
+                                        start_month=DEFAULT_START_MONTH,
+                                        end_month=DEFAULT_END_MONTH) -> DataFrame:
+    """The waterfall detail built in one pass from accounts, subscription months and churn events.
+
+    Same rows as :func:`mrr_waterfall_detail` over :func:`account_mrr_changes`,
+    but the month's churn event is attached to the grid while it is
+    partitioned by account and month for the MRR join, and is then carried
+    through the movement window; the finished detail is never shuffled again
+    by account and month.
+    """
+    churn = latest_churn_per_month(churn_events, start_month, end_month)
+    grid = account_month_grid(accounts, start_month, end_month).join(churn, ["account_id", "month_date"], "left")
+    moves = with_movements(account_monthly_mrr(accounts, sub_months, start_month, end_month, grid=grid))
+    attributes = accounts.select("account_id", "industry", "country", "signup_plan_tier", "referral_source")
+    return moves.join(attributes, "account_id", "left").select(*DETAIL_COLUMNS)
+
+
 BRIDGE_TYPES = ("new", "expansion", "contraction", "churn", "reactivation")
 BRIDGE_NAMES = {"new": "new", "expansion": "expansion", "contraction": "contraction",
                 "churn": "churned", "reactivation": "reactivation"}

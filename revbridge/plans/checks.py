@@ -132,7 +132,7 @@ def negative_amounts(model: RevenueModel) -> DataFrame:
          F.date_format("month_date", "yyyy-MM-dd")),
     )
     return _union(
-        q.below_minimum(df, col, 0).select(
+        q.accepted_range(df, col, 0).select(
             F.lit(ds).alias("dataset_name"), F.lit(col).alias("column_name"),
             key.cast("string").alias("row_key"), F.col(col).cast(MONEY_SUM).alias("bad_value"),
         )
@@ -322,7 +322,7 @@ def violations(check: Check, datasets: dict[str, DataFrame]) -> DataFrame:
     if check.kind == "accepted_values":
         return q.accepted_values(df, check.column, check.argument)
     if check.kind == "accepted_range":
-        return q.below_minimum(df.select(check.column), check.column, check.argument)
+        return q.accepted_range(df.select(check.column), check.column, check.argument)
     if check.kind == "relationships":
         parent, field = check.argument
         return q.relationships(df.select(check.column), check.column, datasets[parent], field)

@@ -99,8 +99,8 @@ class RevenueModel:
 
     @cached_property
     def mrr_waterfall_detail(self) -> DataFrame:
-        return rev.mrr_waterfall_detail(self.account_mrr_changes, self.stg_accounts, self.stg_churn_events,
-                                        self.start_month, self.end_month)
+        return rev.waterfall_detail_from_subscriptions(self.stg_accounts, self.subscription_months,
+                                                       self.stg_churn_events, self.start_month, self.end_month)
 
     @cached_property
     def mrr_waterfall_monthly(self) -> DataFrame:
