@@ -77,7 +77,7 @@ class ChurnRiskModel:
         )
 
 
-def fit_churn_risk(features: DataFrame, holdout_months: int = 6) -> ChurnRiskModel:
+def fit_churn_risk(features: DataFrame, holdout_months: int = 6, max_iter: int = 100) -> ChurnRiskModel:
     """Train on labelled months before the last ``holdout_months`` labelled months."""
     labelled = features.where(F.col("label").isNotNull())
     last = labelled.agg(F.max("month_date")).first()[0]
@@ -87,7 +87,7 @@ def fit_churn_risk(features: DataFrame, holdout_months: int = 6) -> ChurnRiskMod
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features", handleInvalid="keep"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.01),
     ])
     fitted = pipeline.fit(train)
     # Keep the fitted model in the shared folder and score with the stored copy: a loaded
