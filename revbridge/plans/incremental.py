@@ -139,7 +139,10 @@ def upsert_dimension(model: RevenueModel, destination: str) -> DataFrame:
     """
     spark = model.spark
     base = destination.rstrip("/")
-    current = account_fingerprints(model.raw.as_dict()).select("account_id", F.col("fingerprint").alias("now"))
+    # Current fingerprints are staged once: compared now, and stored as the new state at the end.
+    fp_folder = fresh_folder(spark, "dim-fingerprints")
+    account_fingerprints(model.raw.as_dict()).write.mode("overwrite").parquet(fp_folder)
+    current = spark.read.parquet(fp_folder).select("account_id", F.col("fingerprint").alias("now"))
     previous = spark.read.parquet(f"{base}/{FINGERPRINTS}").select("account_id", F.col("fingerprint").alias("was"))
     changed = (
         current.join(previous, "account_id", "full_outer")
@@ -177,8 +180,6 @@ def upsert_dimension(model: RevenueModel, destination: str) -> DataFrame:
         ).write.mode("overwrite").partitionBy("account_bucket").parquet(full_folder)
         (spark.read.parquet(full_folder).write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy("account_bucket").parquet(target))
-    fp_folder = fresh_folder(spark, "dim-fingerprints")
-    account_fingerprints(model.raw.as_dict()).write.mode("overwrite").parquet(fp_folder)
     spark.read.parquet(fp_folder).write.mode("overwrite").parquet(f"{base}/{FINGERPRINTS}")
     return ids
 
