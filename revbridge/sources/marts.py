@@ -22,12 +22,17 @@ def mart_path(destination: str, name: str) -> str:
 
 def write_mart(df: DataFrame, destination: str, name: str) -> int:
     """Replace one stored mart and return its row count, counted during the write."""
-    seen = Observation(f"mart_{name}")
-    counted = df.observe(seen, F.count(F.lit(1)).alias("rows"))
     if name in SORTED:
         # The bridge has one row per month, so a single sorted file is small.
-        counted = counted.orderBy(SORTED[name]).coalesce(1)
-    writer = counted.write.mode("overwrite")
+        df = df.orderBy(SORTED[name]).coalesce(1)
+    if name in PARTITIONED:
+        # Rows arrive partitioned by account; range-partitioning by (month, account) first gives each
+        # task one contiguous slice, so it writes one or two month folders instead of one file in every
+        # month folder.  Adaptive execution sizes the ranges.
+        df = df.repartitionByRange(PARTITIONED[name], "account_id")
+    # Observed above any range partitioning, so the sampling pass of the partitioner is not counted.
+    seen = Observation(f"mart_{name}")
+    writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
     if name in PARTITIONED:
         writer = writer.partitionBy(PARTITIONED[name])
     writer.parquet(mart_path(destination, name))
