@@ -23,6 +23,7 @@ from revbridge.sources.extracts import land_raw
 
 
 def main(argv=None) -> None:
+    """Parse the command line and run the chosen job."""
     parser = argparse.ArgumentParser(prog="revbridge", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
     land = sub.add_parser("land", help="land CSV extracts as raw Parquet tables")

@@ -157,38 +157,47 @@ def repeated_account_months(model: RevenueModel) -> DataFrame:
 # Jobs over a folder of raw tables, for the default window.
 
 def dq_unique(spark: SparkSession, location: str) -> DataFrame:
+    """Key values held by more than one row, for every declared unique key."""
     return duplicate_keys(RevenueModel.load(spark, location))
 
 
 def dq_not_null(spark: SparkSession, location: str) -> DataFrame:
+    """Rows whose required column is NULL, for every declared not-null column."""
     return null_keys(RevenueModel.load(spark, location))
 
 
 def dq_relationships(spark: SparkSession, location: str) -> DataFrame:
+    """Child rows whose non-NULL foreign key has no parent row."""
     return orphan_rows(RevenueModel.load(spark, location))
 
 
 def dq_accepted_values(spark: SparkSession, location: str) -> DataFrame:
+    """Values outside each enumerated column's accepted list, with counts."""
     return unaccepted_values(RevenueModel.load(spark, location))
 
 
 def dq_accepted_range(spark: SparkSession, location: str) -> DataFrame:
+    """Negative amounts in subscription MRR, account-month MRR and the bridge."""
     return negative_amounts(RevenueModel.load(spark, location))
 
 
 def dq_unique_combination(spark: SparkSession, location: str) -> DataFrame:
+    """(account_id, month_date) pairs repeated in the account-month datasets."""
     return repeated_account_months(RevenueModel.load(spark, location))
 
 
 def dq_delta_arithmetic(spark: SparkSession, location: str) -> DataFrame:
+    """Detail rows where prior MRR plus delta misses current MRR by more than 0.01."""
     return q.delta_arithmetic(RevenueModel.load(spark, location).mrr_waterfall_detail)
 
 
 def dq_waterfall_reconciles(spark: SparkSession, location: str) -> DataFrame:
+    """Months where beginning plus net new MRR misses ending MRR by more than 0.01."""
     return q.waterfall_reconciles(RevenueModel.load(spark, location).mrr_waterfall_monthly)
 
 
 def dq_month_chain(spark: SparkSession, location: str) -> DataFrame:
+    """Months whose ending MRR differs from the next month's beginning MRR."""
     return q.month_chain(RevenueModel.load(spark, location).mrr_waterfall_monthly)
 
 

@@ -129,6 +129,7 @@ def build_dimension(model: RevenueModel, destination: str) -> None:
 
 
 def read_dimension(spark: SparkSession, destination: str) -> DataFrame:
+    """The stored dimension in its declared column order (without the bucket column)."""
     return spark.read.parquet(f"{destination.rstrip('/')}/{DIM}").select(*acct.DIM_COLUMNS)
 
 

@@ -214,6 +214,7 @@ def clean_rows(spark: SparkSession, destination: str, name: str) -> DataFrame:
 
 
 def reduce_union(frames: list[DataFrame]) -> DataFrame:
+    """Union DataFrames with the same columns, matched by name."""
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

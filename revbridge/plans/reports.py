@@ -18,120 +18,147 @@ from revbridge.settings import as_date
 
 
 def waterfall_by_segment(spark: SparkSession, location: str) -> DataFrame:
+    """The bridge per industry, country, signup plan tier and referral source."""
     return rr.waterfall_by_segment(RevenueModel.load(spark, location).mrr_waterfall_detail)
 
 
 def monthly_retention_rates(spark: SparkSession, location: str) -> DataFrame:
+    """Logo churn, gross revenue churn and net revenue retention per month."""
     m = RevenueModel.load(spark, location)
     return rr.monthly_retention_rates(m.mrr_waterfall_monthly, m.account_mrr_changes)
 
 
 def first_revenue_cohorts(spark: SparkSession, location: str) -> DataFrame:
+    """Accounts by first paying month, with active accounts and MRR in every later month."""
     return rr.first_revenue_cohorts(RevenueModel.load(spark, location).account_months)
 
 
 def top_accounts_by_mrr(spark: SparkSession, location: str, k: int = 10) -> DataFrame:
+    """The k highest-MRR accounts of each month with their share of the month."""
     return rr.top_accounts_by_mrr(RevenueModel.load(spark, location).account_months, k)
 
 
 def concurrent_subscriptions_monthly(spark: SparkSession, location: str) -> DataFrame:
+    """Accounts holding two or more active subscriptions, and their MRR."""
     return rr.concurrent_subscriptions_monthly(RevenueModel.load(spark, location).account_months)
 
 
 def account_window_revenue(spark: SparkSession, location: str) -> DataFrame:
+    """Revenue over the window per account: total, paying months, mean, first and last."""
     return rr.account_window_revenue(RevenueModel.load(spark, location).account_months)
 
 
 def movement_transition_matrix(spark: SparkSession, location: str) -> DataFrame:
+    """Accounts moving from one movement type to another, per month."""
     m = RevenueModel.load(spark, location)
     return rr.movement_transition_matrix(m.account_months, m.start_month)
 
 
 def reactivation_gaps(spark: SparkSession, location: str) -> DataFrame:
+    """Each reactivation with the last churn before it, months away and MRR lost then."""
     return rr.reactivation_gaps(RevenueModel.load(spark, location).account_months)
 
 
 def upgrade_flag_vs_expansion(spark: SparkSession, location: str) -> DataFrame:
+    """How far source upgrade/downgrade flags agree with derived expansion/contraction."""
     m = RevenueModel.load(spark, location)
     return rr.upgrade_flag_vs_expansion(m.account_monthly_mrr, m.account_mrr_changes)
 
 
 def mrr_distribution_percentiles(spark: SparkSession, location: str) -> DataFrame:
+    """Approximate MRR quartiles, 90th and 99th percentile of paying accounts."""
     return rr.mrr_distribution_percentiles(RevenueModel.load(spark, location).account_months)
 
 
 def refund_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    """All-time refunds in the dimension against refunds visible in the detail."""
     m = RevenueModel.load(spark, location)
     return rr.refund_reconciliation(m.dim_accounts, m.mrr_waterfall_detail)
 
 
 def churn_reason_monthly(spark: SparkSession, location: str) -> DataFrame:
+    """Logged churn events per month and reason, with accounts, refunds and feedback."""
     return rr.churn_reason_monthly(RevenueModel.load(spark, location).stg_churn_events)
 
 
 def churn_event_movement_match(spark: SparkSession, location: str) -> DataFrame:
+    """Logged churn events against MRR-derived churn, per window month."""
     m = RevenueModel.load(spark, location)
     return rr.churn_event_movement_match(m.account_mrr_changes, m.stg_churn_events, m.month_spine,
                                          m.start_month, m.end_month)
 
 
 def plan_tier_mix_monthly(spark: SparkSession, location: str) -> DataFrame:
+    """Active, paying and trial subscriptions and their MRR per plan tier and month."""
     return sr.plan_tier_mix(RevenueModel.load(spark, location).subscription_months)
 
 
 def feature_adoption_monthly(spark: SparkSession, location: str) -> DataFrame:
+    """Per feature and month: adopting accounts, usage events, errors, beta flag."""
     m = RevenueModel.load(spark, location)
     return ur.feature_adoption_monthly(m.raw.feature_usage, m.raw.subscriptions)
 
 
 def approx_feature_reach(spark: SparkSession, location: str) -> DataFrame:
+    """Per feature and month: estimated distinct accounts (HyperLogLog) and usage events."""
     m = RevenueModel.load(spark, location)
     return ur.approx_feature_reach(m.raw.feature_usage, m.raw.subscriptions)
 
 
 def late_usage_arrivals(spark: SparkSession, location: str) -> DataFrame:
+    """Per usage month: rows and events loaded more than two days after their day."""
     return ur.late_usage_arrivals(RevenueModel.load(spark, location).raw.feature_usage)
 
 
 def usage_id_collisions(spark: SparkSession, location: str) -> DataFrame:
+    """Repeated usage ids: rows, distinct events, collision flag and exact copies."""
     return ur.usage_id_collisions(RevenueModel.load(spark, location).raw.feature_usage)
 
 
 def usage_outside_subscription(spark: SparkSession, location: str) -> DataFrame:
+    """Usage on days its subscription was not active, or of unknown subscriptions."""
     m = RevenueModel.load(spark, location)
     return ur.usage_outside_subscription(m.raw.feature_usage, m.raw.subscriptions)
 
 
 def ticket_monthly_service(spark: SparkSession, location: str) -> DataFrame:
+    """Support service levels per submission month and priority."""
     return tr.ticket_monthly_service(RevenueModel.load(spark, location).stg_support_tickets)
 
 
 def ticket_resolution_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of reported resolution hours."""
     return tr.ticket_resolution_quantiles(RevenueModel.load(spark, location).stg_support_tickets)
 
 
 def ticket_resolution_mismatch(spark: SparkSession, location: str) -> DataFrame:
+    """Closed tickets whose reported hours disagree with their timestamps."""
     return tr.ticket_resolution_mismatch(RevenueModel.load(spark, location).stg_support_tickets)
 
 
 def subscription_renewal_chains(spark: SparkSession, location: str) -> DataFrame:
+    """Each subscription with the chain of touching episodes it belongs to."""
     return sr.renewal_chains(RevenueModel.load(spark, location).stg_subscriptions)
 
 
 def trial_conversion(spark: SparkSession, location: str) -> DataFrame:
+    """Each trial with whether and when the account started paying."""
     return sr.trial_conversion(RevenueModel.load(spark, location).stg_subscriptions)
 
 
 def subscription_interval_anomalies(spark: SparkSession, location: str) -> DataFrame:
+    """Subscription rows the revenue logic silently mishandles, per anomaly."""
     m = RevenueModel.load(spark, location)
     return sr.subscription_interval_anomalies(m.stg_subscriptions, m.stg_accounts)
 
 
 def arr_mrr_mismatch(spark: SparkSession, location: str) -> DataFrame:
+    """Subscriptions whose annual amount is not twelve times the monthly amount."""
     return sr.arr_mrr_mismatch(RevenueModel.load(spark, location).stg_subscriptions)
 
 
 def account_month_activity(spark: SparkSession, location: str) -> DataFrame:
+    """Account-month table of MRR movement, product usage and support activity."""
     m = RevenueModel.load(spark, location)
     return health.account_month_activity(m.account_months, m.feature_usage_monthly, m.stg_support_tickets)
 
@@ -149,6 +176,7 @@ def window_bounds(accounts: DataFrame, run_date) -> DataFrame:
 
 
 def window_bounds_from_data(spark: SparkSession, location: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """Reporting window from the data: first signup month to the last full month."""
     return window_bounds(RevenueModel.load(spark, location).raw.accounts, run_date)
 
 
@@ -179,6 +207,7 @@ def freshness(tables: dict[str, DataFrame], as_of) -> DataFrame:
 
 
 def source_freshness_check(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Latest load value of each raw table and its age in hours at ``as_of``."""
     return freshness(RevenueModel.load(spark, location).raw.as_dict(), as_of)
 
 

@@ -45,6 +45,7 @@ def _restore_empty_strings(df: DataFrame) -> DataFrame:
 
 
 def extract_path(folder: str, name: str) -> str:
+    """Location of extract ``name`` inside ``folder``."""
     return f"{folder.rstrip('/')}/{name}.csv"
 
 

@@ -17,6 +17,7 @@ SORTED = {"fct_mrr_waterfall_monthly": "month_date"}
 
 
 def mart_path(destination: str, name: str) -> str:
+    """Location of mart ``name`` under ``destination``."""
     return f"{destination.rstrip('/')}/{name}"
 
 
