@@ -9,10 +9,11 @@ from revbridge.functions.columns import (
     window_months,
     zero_if_null,
 )
-from revbridge.functions.rows import latest_per_key
+from revbridge.functions.rows import latest_per_key, union_all
 
 __all__ = [
     "latest_per_key",
+    "union_all",
     "month_of",
     "months_between_whole",
     "surrogate_key",

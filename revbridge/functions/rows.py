@@ -24,3 +24,12 @@ def latest_per_key(df: DataFrame, keys: Sequence[str | Column], rank_by: Sequenc
     out = df.groupBy(*key_cols).agg(ranked)
     key_names = [c for c in out.columns if c != "_top"]
     return out.select(*key_names, *[F.col(f"_top.{p}").alias(p) for p in payload])
+
+
+def union_all(frames) -> DataFrame:
+    """Union DataFrames with the same columns, matched by name (duplicates kept)."""
+    frames = list(frames)
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out

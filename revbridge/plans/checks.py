@@ -9,12 +9,11 @@ reaches the Spark driver.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from revbridge.functions import union_all
 from revbridge.operators import quality as q
 from revbridge.operators import revenue as rev
 from revbridge.plans.model import RevenueModel
@@ -29,10 +28,6 @@ from revbridge.settings import (
 )
 
 
-def _union(frames) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
 # Keys declared unique: (dataset, column) on the raw and staged extracts.
 UNIQUE_KEYS = (
     ("accounts", "account_id"),
@@ -75,7 +70,7 @@ ACCEPTED_VALUES = (
 def duplicate_keys(model: RevenueModel) -> DataFrame:
     """Key values held by more than one row, for every declared unique key."""
     sources = dict(model.raw.as_dict(), stg_feature_usage=model.stg_feature_usage)
-    return _union(
+    return union_all(
         q.unique(sources[ds], col).select(
             F.lit(ds).alias("dataset_name"), F.lit(col).alias("column_name"),
             F.col("key_value").cast("string").alias("key_value"), "occurrences",
@@ -87,7 +82,7 @@ def duplicate_keys(model: RevenueModel) -> DataFrame:
 def null_keys(model: RevenueModel) -> DataFrame:
     """Rows whose required column is NULL, keyed by the row's first column."""
     tables = model.raw.as_dict()
-    return _union(
+    return union_all(
         q.not_null(tables[t], col).select(
             F.lit(t).alias("table_name"), F.lit(col).alias("column_name"),
             F.col(ROW_KEYS[t]).cast("string").alias("row_key"),
@@ -99,7 +94,7 @@ def null_keys(model: RevenueModel) -> DataFrame:
 def orphan_rows(model: RevenueModel) -> DataFrame:
     """Child rows whose non-NULL foreign key has no parent row."""
     tables = model.raw.as_dict()
-    return _union(
+    return union_all(
         q.relationships(tables[child], col, tables[parent], field).select(
             F.lit(child).alias("child_table"), F.lit(col).alias("child_column"),
             F.col(ROW_KEYS[child]).cast("string").alias("row_key"),
@@ -112,7 +107,7 @@ def orphan_rows(model: RevenueModel) -> DataFrame:
 def unaccepted_values(model: RevenueModel) -> DataFrame:
     """Values outside each enumerated column's accepted list, with counts."""
     tables = model.raw.as_dict()
-    return _union(
+    return union_all(
         q.accepted_values(tables[t], col, values).select(
             F.lit(t).alias("table_name"), F.lit(col).alias("column_name"),
             F.col("bad_value").cast("string").alias("bad_value"), "occurrences",
@@ -131,7 +126,7 @@ def negative_amounts(model: RevenueModel) -> DataFrame:
         ("mrr_waterfall_monthly", "ending_mrr", model.mrr_waterfall_monthly,
          F.date_format("month_date", "yyyy-MM-dd")),
     )
-    return _union(
+    return union_all(
         q.accepted_range(df, col, 0).select(
             F.lit(ds).alias("dataset_name"), F.lit(col).alias("column_name"),
             key.cast("string").alias("row_key"), F.col(col).cast(MONEY_SUM).alias("bad_value"),
@@ -146,7 +141,7 @@ def repeated_account_months(model: RevenueModel) -> DataFrame:
         ("account_monthly_mrr", model.account_monthly_mrr),
         ("mrr_waterfall_detail", model.mrr_waterfall_detail),
     )
-    return _union(
+    return union_all(
         q.unique_combination(df, ["account_id", "month_date"]).select(
             F.lit(ds).alias("dataset_name"), "account_id", "month_date", "occurrences",
         )
@@ -385,7 +380,7 @@ def _violation_counts(datasets: dict[str, DataFrame], checks) -> DataFrame:
         pairs = F.explode(F.array(*[
             F.struct(F.lit(i).alias("check_id"), F.col(f"c{i}").alias("violations")) for i, _ in items]))
         branches.append(counts.select(pairs.alias("p")).select("p.check_id", "p.violations"))
-    return _union(branches)
+    return union_all(branches)
 
 
 def quality_report(datasets: dict[str, DataFrame], checks=DECLARED_CHECKS) -> DataFrame:

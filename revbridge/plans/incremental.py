@@ -15,12 +15,11 @@ the same files, and a failed run leaves the stored table as it was.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from revbridge.functions import union_all
 from revbridge.operators import accounts as acct
 from revbridge.operators import revenue as rev
 from revbridge.plans.model import RevenueModel
@@ -108,7 +107,7 @@ def account_fingerprints(raw: dict[str, DataFrame]) -> DataFrame:
                  F.sum(F.xxhash64(*cols).cast(T.DecimalType(38, 0))).alias("hash_sum"))
             .select("account_id", F.struct(F.lit(name).alias("source"), "rows", "hash_sum").alias("part"))
         )
-    union = reduce(DataFrame.unionByName, parts)
+    union = union_all(parts)
     return union.groupBy("account_id").agg(F.sort_array(F.collect_list("part")).alias("fingerprint"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from revbridge.functions import union_all
 from revbridge.operators import accounts as acct
 from revbridge.operators import revenue as rev
 from revbridge.operators.usage_reports import USAGE_COLUMNS, copy_counts, split_copies
@@ -189,7 +190,7 @@ def quarantine(raw: dict[str, DataFrame], destination: str) -> DataFrame:
         outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantined"))
         rows.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome") \
             .parquet(f"{base}/{name}")
-    return reduce_union([
+    return union_all([
         quarantined_rows(spark, destination, name).select(
             F.lit(name).alias("table_name"), F.col(ROW_KEYS[name]).cast("string").alias("row_key"), "reason")
         for name in RAW_SCHEMAS
@@ -213,14 +214,6 @@ def clean_rows(spark: SparkSession, destination: str, name: str) -> DataFrame:
     return _outcome(spark, destination, name, "clean", RAW_SCHEMAS[name].fieldNames())
 
 
-def reduce_union(frames: list[DataFrame]) -> DataFrame:
-    """Union DataFrames with the same columns, matched by name."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def bad_row_quarantine(spark: SparkSession, location: str, destination: str | None = None) -> DataFrame:
     """Quarantine failing raw rows under ``destination`` and list them with their reasons."""
     destination = destination or fresh_folder(spark, "quarantine")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from revbridge.functions import union_all
 from revbridge.operators import churn_risk, health, monitoring
 from revbridge.operators import revenue_reports as rr
 from revbridge.operators import subscription_reports as sr
@@ -198,9 +199,7 @@ def freshness(tables: dict[str, DataFrame], as_of) -> DataFrame:
         .select(F.lit(t).alias("table_name"), F.lit(c).alias("load_field"), "latest_loaded")
         for t, c in FRESHNESS_FIELDS
     ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+    out = union_all(frames)
     age = F.expr("timestampdiff(MICROSECOND, latest_loaded, as_of)") / F.lit(3_600_000_000.0)
     return out.withColumn("as_of", as_of_ts).select(
         "table_name", "load_field", "latest_loaded", age.alias("age_hours"))
