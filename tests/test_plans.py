@@ -53,3 +53,19 @@ def test_filters_and_columns_reach_the_scan(spark, sf_small):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(usage_date)]" in text
     assert "ReadSchema: struct<usage_date:date,usage_count:bigint,loaded_at:timestamp_ntz>" in text
+
+
+def _usage_aggregated_below_join(df) -> bool:
+    """True when usage rows are aggregated per subscription before any join consumes them."""
+    lines = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    join = next(i for i, line in enumerate(lines) if "Join " in line)
+    below = lines[join + 1:]
+    agg = next(i for i, line in enumerate(below) if "Aggregate [subscription_id" in line)
+    usage_scan = next(i for i, line in enumerate(below) if "Relation [usage_id" in line)
+    return agg < usage_scan
+
+
+def test_usage_is_aggregated_before_joining_subscriptions(spark, sf_small):
+    assert _usage_aggregated_below_join(datasets.feature_usage_monthly(spark, sf_small))
+    assert _usage_aggregated_below_join(reports.feature_adoption_monthly(spark, sf_small))
+    assert _usage_aggregated_below_join(reports.approx_feature_reach(spark, sf_small))
