@@ -69,3 +69,30 @@ def test_usage_is_aggregated_before_joining_subscriptions(spark, sf_small):
     assert _usage_aggregated_below_join(datasets.feature_usage_monthly(spark, sf_small))
     assert _usage_aggregated_below_join(reports.feature_adoption_monthly(spark, sf_small))
     assert _usage_aggregated_below_join(reports.approx_feature_reach(spark, sf_small))
+
+
+SHUFFLE_BUDGET = {
+    "mrr_waterfall_detail": 5,
+    "mrr_waterfall_monthly": 4,
+    "dim_accounts": 4,
+    "feature_usage_monthly": 5,
+    "support_ticket_facts": 3,
+}
+
+
+@pytest.mark.parametrize("name", sorted(SHUFFLE_BUDGET))
+def test_shuffle_budget_without_broadcasts(spark, sf_small, name):
+    """With every join side treated as large, the core jobs stay within their number of hash shuffles."""
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        plan = _plan(JOBS[name](spark, sf_small))
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert plan.count("Exchange hashpartitioning") <= SHUFFLE_BUDGET[name], plan
