@@ -6,8 +6,9 @@ tables need only twice ``collection`` hashes. Documents that share a key in any
 are linked only if their full sets are similar enough.
 
 With three minimum hashes to a hash and ten hashes to a collection, a pair of documents at similarity 0.8
-is missed with a probability of 0.0015, one at 0.9 with 0.000004; most such documents are still joined
-through a third one.
+shares no table with a probability of 0.0015, one at 0.9 with 0.000004. Candidates must also share
+``SHARED`` of their twenty hashes, which a pair at 0.8 fails with 0.0009. Most pairs missed are still joined
+through a third document.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from revbridge.llm.storage import store
 from revbridge.llm.words import mix, scan_words, windows
 
 WIDTH, COLLECTION, SEED = 3, 10, 29
+SHARED = 4
 SIGNATURE = "id long, n_shingles long, digest long, left array<long>, right array<long>"
 
 
@@ -108,9 +110,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 
     ``key`` is a whole number. Two documents are linked if the intersection of their sets of
     ``shingle_words``-word shingles is at least ``percent`` of the union. Documents of equal sets are joined
-    without comparing, so copies cost no pairs. In each table, documents are compared with the bucket's
-    smallest one; then, only those that still lie in different groups are compared with each other. So a
-    large group of near copies costs one comparison for each member, and no link is passed over.
+    without comparing, so copies cost no pairs. Then each document is compared with the one that is first in
+    most of its buckets, and after that, candidates that still lie in different groups with each other. So a
+    large group of near copies costs about one comparison for each member, and no candidate is passed over.
 
     Null and blank texts have an empty set and are a group of their own. Rows with a null key are left out;
     rows that repeat a key count once, by the larger set. Other columns are ignored.
@@ -125,8 +127,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     shared = store(tables.groupBy("bucket").agg(F.min(F.struct("id", "n")).alias("least"), F.max("id").alias("last")).where("least.id < last"), "buckets")
     members = store(tables.join(shared.select("bucket", "least"), "bucket"), "members")
     close = lambda m, n: 100 * F.least(m, n) >= percent * F.greatest(m, n)
-    star = members.where("id != least.id").where(close(F.col("n"), F.col("least.n"))).select(F.col("least.id").alias("a"), F.col("id").alias("b")).distinct()
-    star = store(star, "pairs")
+    star = members.where("id != least.id").where(close(F.col("n"), F.col("least.n"))).groupBy("id", F.col("least.id").alias("first")).count()
+    star = star.groupBy("id").agg(F.max_by("first", F.struct("count", -F.col("first"))).alias("first"))
+    star = store(star.select(F.col("first").alias("a"), F.col("id").alias("b")), "pairs")
 
     needed = members.select("id").distinct()
     sets = store(sets_of(named.join(needed, "id"), shingle_words), "sets")
@@ -134,9 +137,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     roots = components(links)
     grouped = members.join(roots, "id", "left").select("bucket", "id", "n", F.coalesce("root", "id").alias("root"))
     mixed = store(grouped.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket"), "mixed")
-    apart = store(grouped.join(mixed, "bucket"), "apart")
+    hashes = firsts.select("id", F.concat("left", "right").alias("hashes"))
+    apart = store(grouped.join(mixed, "bucket").join(hashes, "id"), "apart")
+    alike = F.size(F.array_intersect("x.hashes", "y.hashes")) >= SHARED
     x, y = apart.alias("x"), apart.alias("y")
-    rest = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.root") != F.col("y.root")) & close(F.col("x.n"), F.col("y.n")))
+    rest = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.root") != F.col("y.root")) & close(F.col("x.n"), F.col("y.n")) & alike)
     rest = rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct().join(star, ["a", "b"], "left_anti")
     more = store(linked(store(rest, "pairs"), sets, percent), "links")
     if not more.isEmpty():
