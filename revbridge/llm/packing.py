@@ -39,7 +39,8 @@ class IdEncoder:
         self.tokenizer.no_padding()
         self.is_plain = plain_check(self.tokenizer)
         merge = piece_merger(self.tokenizer)
-        self.words = Memo(lambda word: self._bytes(i for p in WITHOUT_SPACES.findall(word) for i in merge(p)))
+        self.pieces = Memo(lambda piece: self._bytes(merge(piece)))
+        self.words = Memo(lambda word: b"".join(map(self.pieces.__getitem__, WITHOUT_SPACES.findall(word))))
 
     @staticmethod
     def _bytes(ids) -> bytes:
