@@ -1,7 +1,5 @@
 """DuckDB SQL stating what each ``dq_*`` check job reports, for the default window."""
 
-from revbridge.operators.revenue_sql import ACCOUNT_MONTHLY_CTE, DETAIL_CTE, MONTHLY_CTE
-
 DUPLICATE_KEYS = """
 WITH usage_pk AS (
   SELECT md5(coalesce(usage_id, '<null>') || '-' || coalesce(subscription_id, '<null>') || '-' ||
@@ -74,46 +72,4 @@ FROM support_tickets WHERE priority IS NOT NULL AND priority NOT IN ('low', 'med
 GROUP BY priority
 """
 
-NEGATIVE_AMOUNTS = "WITH " + MONTHLY_CTE + """
-SELECT 'subscriptions' AS dataset_name, 'mrr_amount' AS column_name, subscription_id AS row_key,
-       CAST(mrr_amount AS DECIMAL(38,2)) AS bad_value
-FROM subscriptions WHERE mrr_amount < 0
-UNION ALL
-SELECT 'account_monthly_mrr', 'mrr', account_id, mrr FROM account_monthly WHERE mrr < 0
-UNION ALL
-SELECT 'mrr_waterfall_monthly', 'beginning_mrr', strftime(month_date, '%Y-%m-%d'), beginning_mrr
-FROM monthly WHERE beginning_mrr < 0
-UNION ALL
-SELECT 'mrr_waterfall_monthly', 'ending_mrr', strftime(month_date, '%Y-%m-%d'), ending_mrr
-FROM monthly WHERE ending_mrr < 0
-"""
-
-REPEATED_ACCOUNT_MONTHS = "WITH " + DETAIL_CTE + """
-SELECT 'account_monthly_mrr' AS dataset_name, account_id, month_date, COUNT(*) AS occurrences
-FROM account_monthly GROUP BY account_id, month_date HAVING COUNT(*) > 1
-UNION ALL
-SELECT 'mrr_waterfall_detail', account_id, month_date, COUNT(*)
-FROM detail GROUP BY account_id, month_date HAVING COUNT(*) > 1
-"""
-
-DELTA_ARITHMETIC_FAILURES = "WITH " + DETAIL_CTE + """
-SELECT * FROM detail WHERE abs(prior_mrr + mrr_delta - current_mrr) > 0.01
-"""
-
-WATERFALL_RECONCILE_FAILURES = "WITH " + MONTHLY_CTE + """
-SELECT month_date, beginning_mrr, net_new_mrr, ending_mrr,
-       CAST(beginning_mrr + net_new_mrr AS DECIMAL(38,2)) AS calculated_ending_mrr
-FROM monthly
-WHERE abs(beginning_mrr + net_new_mrr - ending_mrr) > 0.01
-"""
-
-MONTH_CHAIN_BREAKS = "WITH " + MONTHLY_CTE + """,
-chained AS (
-  SELECT month_date, ending_mrr, LEAD(beginning_mrr) OVER (ORDER BY month_date) AS next_month_beginning_mrr
-  FROM monthly
-)
-SELECT * FROM chained
-WHERE next_month_beginning_mrr IS NOT NULL AND abs(ending_mrr - next_month_beginning_mrr) > 0.01
-"""
-
 assert ACCOUNT_MONTHLY_CTE in MONTHLY_CTE

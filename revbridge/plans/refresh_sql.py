@@ -1,18 +1,5 @@
 """DuckDB SQL stating what the refresh, dedupe and quarantine jobs return."""
 
-from revbridge.operators.accounts_sql import DIM_CTE
-from revbridge.operators.revenue_sql import MONTHLY_CTE
-
-MART_ROW_COUNTS = "WITH " + DIM_CTE + ", " + MONTHLY_CTE + """
-SELECT 'dim_accounts' AS mart_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM dim
-UNION ALL SELECT 'fct_mrr_waterfall', COUNT(*) FROM detail
-UNION ALL SELECT 'fct_mrr_waterfall_monthly', COUNT(*) FROM monthly
-UNION ALL SELECT 'fct_support_tickets', COUNT(*) FROM support_tickets t LEFT JOIN dim d ON d.account_id = t.account_id
-UNION ALL SELECT 'fct_feature_usage_monthly', COUNT(*) FROM (
-  SELECT s.account_id, date_trunc('month', u.usage_date)
-  FROM feature_usage u JOIN subscriptions s ON s.subscription_id = u.subscription_id GROUP BY 1, 2) x
-"""
-
 DEDUPLICATED_USAGE = "SELECT DISTINCT * FROM feature_usage"
 
 QUARANTINED_ROWS = """

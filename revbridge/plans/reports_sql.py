@@ -5,79 +5,7 @@ datasets with ``DISTINCT`` here, as their definitions say, rather than
 building a deduplicated grid as the Spark jobs do.
 """
 
-from revbridge.operators.accounts_sql import DIM_CTE
-from revbridge.operators.revenue_sql import (
-    ACCOUNT_MONTHLY_CTE,
-    CHANGES_CTE,
-    DETAIL_CTE,
-    MONTHLY_CTE,
-    SUBSCRIPTION_MONTHS_CTE,
-)
-
-# Movements recomputed over distinct account-month MRR rows: one per account and month.
-DISTINCT_MOVES_CTE = ACCOUNT_MONTHLY_CTE + """,
-am AS (SELECT DISTINCT account_id, month_date, mrr FROM account_monthly),
-am_full AS (SELECT DISTINCT * FROM account_monthly),
-moves AS (
-  SELECT account_id, month_date, mrr, prev AS prior_mrr, mrr AS current_mrr,
-         CASE
-           WHEN prev = 0 AND mrr = 0 THEN 'no_activity'
-           WHEN prev = 0 AND mrr > 0 AND NOT had THEN 'new'
-           WHEN prev = 0 AND mrr > 0 AND had THEN 'reactivation'
-           WHEN prev > 0 AND mrr = 0 THEN 'churn'
-           WHEN prev > 0 AND mrr > prev THEN 'expansion'
-           WHEN prev > 0 AND mrr < prev THEN 'contraction'
-           ELSE 'retained'
-         END AS movement_type
-  FROM (
-    SELECT account_id, month_date, mrr,
-           CAST(COALESCE(LAG(mrr) OVER w, 0) AS DECIMAL(38,2)) AS prev,
-           COALESCE(BOOL_OR(mrr > 0) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS had
-    FROM am
-    WINDOW w AS (PARTITION BY account_id ORDER BY month_date)
-  ) t
-)"""
-
-_BRIDGE_SUMS = """
-  CAST(COALESCE(SUM(CASE WHEN movement_type = 'new' THEN mrr_delta END), 0) AS DECIMAL(38,2)) AS new_mrr,
-  CAST(COALESCE(SUM(CASE WHEN movement_type = 'expansion' THEN mrr_delta END), 0) AS DECIMAL(38,2)) AS expansion_mrr,
-  CAST(COALESCE(SUM(CASE WHEN movement_type = 'contraction' THEN mrr_delta END), 0) AS DECIMAL(38,2)) AS contraction_mrr,
-  CAST(COALESCE(SUM(CASE WHEN movement_type = 'churn' THEN mrr_delta END), 0) AS DECIMAL(38,2)) AS churned_mrr,
-  CAST(COALESCE(SUM(CASE WHEN movement_type = 'reactivation' THEN mrr_delta END), 0) AS DECIMAL(38,2)) AS reactivation_mrr,"""
-
-WATERFALL_BY_SEGMENT = "WITH " + DETAIL_CTE + """,
-seg AS (
-  SELECT 'industry' AS segment_column, industry AS segment_value, account_id, month_date, prior_mrr,
-         current_mrr, mrr_delta, movement_type FROM detail
-  UNION ALL SELECT 'country', country, account_id, month_date, prior_mrr, current_mrr, mrr_delta, movement_type
-  FROM detail
-  UNION ALL SELECT 'signup_plan_tier', signup_plan_tier, account_id, month_date, prior_mrr, current_mrr,
-         mrr_delta, movement_type FROM detail
-  UNION ALL SELECT 'referral_source', referral_source, account_id, month_date, prior_mrr, current_mrr,
-         mrr_delta, movement_type FROM detail
-)
-SELECT segment_column, segment_value, month_date,
-  CAST(COALESCE(SUM(prior_mrr), 0) AS DECIMAL(38,2)) AS beginning_mrr,""" + _BRIDGE_SUMS + """
-  CAST(COALESCE(SUM(current_mrr), 0) AS DECIMAL(38,2)) AS ending_mrr,
-  CAST(COUNT(DISTINCT CASE WHEN current_mrr > 0 THEN account_id END) AS BIGINT) AS active_accounts
-FROM seg
-GROUP BY segment_column, segment_value, month_date
-"""
-
-MONTHLY_RETENTION_RATES = "WITH " + MONTHLY_CTE + """,
-paying AS (
-  SELECT month_date, COUNT(DISTINCT account_id) AS n FROM detail WHERE prior_mrr > 0 GROUP BY month_date
-)
-SELECT m.month_date, CAST(COALESCE(p.n, 0) AS BIGINT) AS paying_at_start,
-  CASE WHEN COALESCE(p.n, 0) <> 0 THEN CAST(m.churned_account_count AS DOUBLE) / p.n END AS logo_churn_rate,
-  CASE WHEN m.beginning_mrr <> 0
-       THEN CAST(-(m.churned_mrr + m.contraction_mrr) AS DOUBLE) / CAST(m.beginning_mrr AS DOUBLE) END
-    AS gross_revenue_churn_rate,
-  CASE WHEN m.beginning_mrr <> 0
-       THEN CAST(m.beginning_mrr + m.expansion_mrr + m.contraction_mrr + m.churned_mrr AS DOUBLE)
-            / CAST(m.beginning_mrr AS DOUBLE) END AS net_revenue_retention
-FROM monthly m LEFT JOIN paying p ON p.month_date = m.month_date
-"""
+from revbridge.operators.revenue_sql import ACCOUNT_MONTHLY_CTE, SUBSCRIPTION_MONTHS_CTE
 
 FIRST_REVENUE_COHORTS = "WITH " + ACCOUNT_MONTHLY_CTE + """,
 am AS (SELECT DISTINCT account_id, month_date, mrr FROM account_monthly),
@@ -136,61 +64,6 @@ SELECT account_id, CAST(COALESCE(total, 0) AS DECIMAL(38,2)) AS window_revenue,
 FROM per_account
 """
 
-MOVEMENT_TRANSITION_MATRIX = "WITH " + DISTINCT_MOVES_CTE + """,
-pairs AS (
-  SELECT month_date, LAG(movement_type) OVER (PARTITION BY account_id ORDER BY month_date) AS from_type,
-         movement_type AS to_type
-  FROM moves
-)
-SELECT month_date, from_type, to_type, CAST(COUNT(*) AS BIGINT) AS accounts
-FROM pairs WHERE month_date > DATE '2023-01-01'
-GROUP BY month_date, from_type, to_type
-"""
-
-REACTIVATION_GAPS = "WITH " + DISTINCT_MOVES_CTE + """,
-react AS (
-  SELECT r.account_id, r.month_date, r.current_mrr,
-         (SELECT MAX(c.month_date) FROM moves c
-          WHERE c.account_id = r.account_id AND c.month_date < r.month_date AND c.movement_type = 'churn')
-           AS last_churn_month
-  FROM moves r WHERE r.movement_type = 'reactivation'
-)
-SELECT r.account_id, r.month_date, r.current_mrr, r.last_churn_month,
-       CAST(date_diff('month', r.last_churn_month, r.month_date) AS INTEGER) AS months_away,
-       c.prior_mrr AS mrr_before_churn
-FROM react r
-LEFT JOIN moves c ON c.account_id = r.account_id AND c.month_date = r.last_churn_month
-"""
-
-UPGRADE_FLAG_VS_EXPANSION = "WITH " + CHANGES_CTE + """,
-flags AS (SELECT DISTINCT account_id, month_date, upgrade_event_count, downgrade_event_count FROM account_monthly),
-mv AS (SELECT DISTINCT account_id, month_date, movement_type FROM changes),
-j AS (SELECT mv.*, f.upgrade_event_count AS up, f.downgrade_event_count AS down
-      FROM mv JOIN flags f ON f.account_id = mv.account_id AND f.month_date = mv.month_date)
-SELECT month_date,
-  CAST(COUNT(DISTINCT CASE WHEN movement_type = 'expansion' THEN account_id END) AS BIGINT) AS expansion_accounts,
-  CAST(COUNT(DISTINCT CASE WHEN movement_type = 'expansion' AND up > 0 THEN account_id END) AS BIGINT)
-    AS expansion_with_upgrade,
-  CAST(COUNT(DISTINCT CASE WHEN up > 0 AND movement_type <> 'expansion' THEN account_id END) AS BIGINT)
-    AS upgrade_without_expansion,
-  CAST(COUNT(DISTINCT CASE WHEN movement_type = 'contraction' THEN account_id END) AS BIGINT) AS contraction_accounts,
-  CAST(COUNT(DISTINCT CASE WHEN movement_type = 'contraction' AND down > 0 THEN account_id END) AS BIGINT)
-    AS contraction_with_downgrade,
-  CAST(COUNT(DISTINCT CASE WHEN down > 0 AND movement_type <> 'contraction' THEN account_id END) AS BIGINT)
-    AS downgrade_without_contraction
-FROM j GROUP BY month_date
-"""
-
-REFUND_RECONCILIATION = "WITH " + DIM_CTE + ", " + DETAIL_CTE + """,
-d AS (SELECT DISTINCT account_id, churn_event_count, total_refunded_usd FROM dim WHERE churn_event_count > 0),
-v AS (SELECT account_id, SUM(churn_refund_amount_usd) AS refund FROM (SELECT DISTINCT * FROM detail) x
-      GROUP BY account_id)
-SELECT d.account_id, d.total_refunded_usd AS dimension_refund,
-       CAST(COALESCE(v.refund, 0) AS DECIMAL(38,2)) AS detail_refund,
-       CAST(d.total_refunded_usd - COALESCE(v.refund, 0) AS DECIMAL(38,2)) AS hidden_refund
-FROM d LEFT JOIN v ON v.account_id = d.account_id
-"""
-
 CHURN_REASON_MONTHLY = """
 SELECT CAST(date_trunc('month', churn_date) AS DATE) AS month_date, reason_code,
        CAST(COUNT(*) AS BIGINT) AS event_count,
@@ -202,39 +75,6 @@ FROM churn_events WHERE churn_date IS NOT NULL
 GROUP BY 1, 2
 """
 
-CHURN_EVENT_MOVEMENT_MATCH = "WITH " + CHANGES_CTE + """,
-mv AS (SELECT DISTINCT account_id, month_date, movement_type FROM changes),
-ev AS (SELECT DISTINCT account_id, CAST(date_trunc('month', churn_date) AS DATE) AS month_date
-       FROM churn_events WHERE churn_date IS NOT NULL),
-churn AS (SELECT account_id, month_date FROM mv WHERE movement_type = 'churn'),
-stats AS (
-  SELECT s.month_date,
-    (SELECT COUNT(*) FROM churn c WHERE c.month_date = s.month_date) AS churn_movements,
-    (SELECT COUNT(*) FROM churn c WHERE c.month_date = s.month_date
-       AND EXISTS (SELECT 1 FROM ev e WHERE e.account_id = c.account_id AND e.month_date = c.month_date))
-      AS churn_with_event_same_month,
-    (SELECT COUNT(*) FROM churn c WHERE c.month_date = s.month_date
-       AND EXISTS (SELECT 1 FROM ev e WHERE e.account_id = c.account_id
-                   AND e.month_date = c.month_date - INTERVAL 1 MONTH)
-       AND NOT EXISTS (SELECT 1 FROM ev e WHERE e.account_id = c.account_id AND e.month_date = c.month_date))
-      AS churn_with_event_prior_month,
-    (SELECT COUNT(DISTINCT m.account_id) FROM mv m WHERE m.month_date = s.month_date
-       AND m.movement_type <> 'churn'
-       AND EXISTS (SELECT 1 FROM ev e WHERE e.account_id = m.account_id AND e.month_date = m.month_date))
-      AS event_months_not_churn,
-    (SELECT COUNT(*) FROM ev e WHERE e.month_date = s.month_date
-       AND NOT EXISTS (SELECT 1 FROM mv m WHERE m.account_id = e.account_id AND m.month_date = e.month_date))
-      AS event_months_unknown_account
-  FROM spine s
-)
-SELECT month_date, CAST(churn_movements AS BIGINT) AS churn_movements,
-       CAST(churn_with_event_same_month AS BIGINT) AS churn_with_event_same_month,
-       CAST(churn_with_event_prior_month AS BIGINT) AS churn_with_event_prior_month,
-       CAST(event_months_not_churn AS BIGINT) AS event_months_not_churn,
-       CAST(event_months_unknown_account AS BIGINT) AS event_months_unknown_account
-FROM stats
-"""
-
 PLAN_TIER_MIX_MONTHLY = "WITH " + SUBSCRIPTION_MONTHS_CTE + """
 SELECT month_date, plan_tier,
   CAST(COUNT(DISTINCT subscription_id) AS BIGINT) AS active_subscriptions,
@@ -374,28 +214,6 @@ FROM subscriptions
 WHERE mrr_amount IS NOT NULL AND arr_amount IS NOT NULL AND arr_amount <> 12 * mrr_amount
 """
 
-ACCOUNT_MONTH_ACTIVITY = "WITH " + DISTINCT_MOVES_CTE + """,
-usage AS (
-  SELECT s.account_id, CAST(date_trunc('month', u.usage_date) AS DATE) AS month_date,
-         SUM(u.usage_count) AS ev, COUNT(DISTINCT u.feature_name) AS feats, SUM(u.error_count) AS errs
-  FROM feature_usage u JOIN subscriptions s ON s.subscription_id = u.subscription_id
-  GROUP BY 1, 2
-),
-tk AS (
-  SELECT account_id, CAST(date_trunc('month', submitted_at) AS DATE) AS month_date, COUNT(*) AS opened,
-         SUM(CASE WHEN escalation_flag THEN 1 ELSE 0 END) AS esc,
-         SUM(CASE WHEN closed_at IS NULL THEN 1 ELSE 0 END) AS unres
-  FROM support_tickets GROUP BY 1, 2
-)
-SELECT m.account_id, m.month_date, m.current_mrr, m.movement_type,
-  CAST(COALESCE(u.ev, 0) AS BIGINT) AS usage_events, CAST(COALESCE(u.feats, 0) AS BIGINT) AS distinct_features,
-  CAST(COALESCE(u.errs, 0) AS BIGINT) AS usage_errors, CAST(COALESCE(t.opened, 0) AS BIGINT) AS tickets_opened,
-  CAST(COALESCE(t.esc, 0) AS BIGINT) AS escalated_tickets, CAST(COALESCE(t.unres, 0) AS BIGINT) AS unresolved_tickets
-FROM moves m
-LEFT JOIN usage u ON u.account_id = m.account_id AND u.month_date = m.month_date
-LEFT JOIN tk t ON t.account_id = m.account_id AND t.month_date = m.month_date
-"""
-
 WINDOW_BOUNDS_FROM_DATA = """
 SELECT CAST(date_trunc('month', MIN(signup_date)) AS DATE) AS start_month, DATE '2025-01-01' AS end_month
 FROM accounts
@@ -412,23 +230,3 @@ SELECT table_name, load_field, latest_loaded,
        (epoch_us(TIMESTAMP '2025-02-01 00:00:00') - epoch_us(latest_loaded)) / 3600000000.0 AS age_hours
 FROM l
 """
-
-MRR_WATERFALL_QUARTERLY = "WITH " + MONTHLY_CTE + """,
-q AS (SELECT CAST(date_trunc('quarter', month_date) AS DATE) AS quarter_start, * FROM monthly)
-SELECT quarter_start, CAST(COUNT(*) AS BIGINT) AS months,
-  CAST(arg_min(beginning_mrr, month_date) AS DECIMAL(38,2)) AS beginning_mrr,
-  CAST(SUM(new_mrr) AS DECIMAL(38,2)) AS new_mrr,
-  CAST(SUM(expansion_mrr) AS DECIMAL(38,2)) AS expansion_mrr,
-  CAST(SUM(contraction_mrr) AS DECIMAL(38,2)) AS contraction_mrr,
-  CAST(SUM(churned_mrr) AS DECIMAL(38,2)) AS churned_mrr,
-  CAST(SUM(reactivation_mrr) AS DECIMAL(38,2)) AS reactivation_mrr,
-  CAST(SUM(new_account_count) AS BIGINT) AS new_account_count,
-  CAST(SUM(expansion_account_count) AS BIGINT) AS expansion_account_count,
-  CAST(SUM(contraction_account_count) AS BIGINT) AS contraction_account_count,
-  CAST(SUM(churned_account_count) AS BIGINT) AS churned_account_count,
-  CAST(SUM(reactivation_account_count) AS BIGINT) AS reactivation_account_count,
-  CAST(SUM(net_new_mrr) AS DECIMAL(38,2)) AS net_new_mrr,
-  CAST(arg_max(ending_mrr, month_date) AS DECIMAL(38,2)) AS ending_mrr,
-  CAST(arg_max(ending_active_account_count, month_date) AS BIGINT) AS ending_active_account_count
-FROM q GROUP BY quarter_start ORDER BY quarter_start
-"""

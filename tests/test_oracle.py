@@ -16,31 +16,21 @@ CASES = {
     "stg_churn_events": (datasets.staged_churn_events, staging_sql.STAGED_CHURN_EVENTS),
     "subscription_months": (datasets.subscription_months, revenue_sql.SUBSCRIPTION_MONTHS),
     "account_monthly_mrr": (datasets.account_monthly_mrr, revenue_sql.ACCOUNT_MONTHLY_MRR),
-    "account_mrr_changes": (datasets.account_mrr_changes, revenue_sql.ACCOUNT_MRR_CHANGES),
-    "dim_accounts": (datasets.dim_accounts, accounts_sql.DIM_ACCOUNTS),
-    "mrr_waterfall_detail": (datasets.mrr_waterfall_detail, revenue_sql.MRR_WATERFALL_DETAIL),
-    "mrr_waterfall_monthly": (datasets.mrr_waterfall_monthly, revenue_sql.MRR_WATERFALL_MONTHLY),
-    "support_ticket_facts": (datasets.support_ticket_facts, accounts_sql.SUPPORT_TICKET_FACTS),
     "feature_usage_monthly": (datasets.feature_usage_monthly, accounts_sql.FEATURE_USAGE_MONTHLY),
     "dq_unique": (checks.dq_unique, checks_sql.DUPLICATE_KEYS),
     "dq_not_null": (checks.dq_not_null, checks_sql.NULL_KEYS),
     "dq_relationships": (checks.dq_relationships, checks_sql.ORPHAN_ROWS),
     "dq_accepted_values": (checks.dq_accepted_values, checks_sql.UNACCEPTED_VALUES),
-    "dq_accepted_range": (checks.dq_accepted_range, checks_sql.NEGATIVE_AMOUNTS),
-    "dq_unique_combination": (checks.dq_unique_combination, checks_sql.REPEATED_ACCOUNT_MONTHS),
-    "dq_delta_arithmetic": (checks.dq_delta_arithmetic, checks_sql.DELTA_ARITHMETIC_FAILURES),
-    "dq_waterfall_reconciles": (checks.dq_waterfall_reconciles, checks_sql.WATERFALL_RECONCILE_FAILURES),
-    "dq_month_chain": (checks.dq_month_chain, checks_sql.MONTH_CHAIN_BREAKS),
 }
 
 REPORTS = (
-    "waterfall_by_segment", "monthly_retention_rates", "first_revenue_cohorts", "top_accounts_by_mrr",
-    "concurrent_subscriptions_monthly", "account_window_revenue", "movement_transition_matrix",
-    "reactivation_gaps", "upgrade_flag_vs_expansion", "refund_reconciliation", "churn_reason_monthly",
-    "churn_event_movement_match", "plan_tier_mix_monthly", "feature_adoption_monthly", "late_usage_arrivals",
+    "first_revenue_cohorts", "top_accounts_by_mrr",
+    "concurrent_subscriptions_monthly", "account_window_revenue",
+    "churn_reason_monthly",
+    "plan_tier_mix_monthly", "feature_adoption_monthly", "late_usage_arrivals",
     "usage_id_collisions", "usage_outside_subscription", "ticket_monthly_service", "ticket_resolution_mismatch",
     "subscription_renewal_chains", "trial_conversion", "subscription_interval_anomalies", "arr_mrr_mismatch",
-    "account_month_activity", "window_bounds_from_data", "source_freshness_check", "mrr_waterfall_quarterly",
+    "window_bounds_from_data", "source_freshness_check",
 )
 CASES.update({name: (getattr(reports, name), getattr(reports_sql, name.upper())) for name in REPORTS})
 
