@@ -16,24 +16,16 @@ from pyspark.sql import functions as F
 from revbridge.llm.storage import store
 
 SPACE = "[\\x20\\x09-\\x0D]+"
-def share(part: str, whole: str) -> Column:
-    return F.when(F.col(whole) > 0, F.col(part) / F.col(whole)).otherwise(0.0)
-
-
-GOOD, BAD = "good", "bad"
-#: How often a rule votes, at first, in the class it votes for and in the other. A defect is rare even among
-#: bad documents, and hardly occurs in good ones.
-START = {GOOD: (0.6, 0.3), BAD: (0.15, 0.005)}
 #: Each rule: what it votes for, and when; otherwise it abstains.
-RULES: dict[str, tuple[str, Column]] = {
-    "clean_prose": (GOOD, (F.col("n_words") >= 100) & (F.col("n_symbols") + F.col("n_marks") + F.col("n_dup_lines") == 0)),
-    "too_short": (BAD, F.col("n_words") < 50),
-    "long_words": (BAD, share("word_chars", "n_words") > 14),
-    "symbols": (BAD, share("n_symbols", "n_words") > 0.1),
-    "repeated_lines": (BAD, share("n_dup_lines", "n_lines") > 0.5),
-    "repeated_words": (BAD, share("n_repeat_words", "n_words") > 0.3),
-    "capitals": (BAD, share("n_capitals", "word_chars") > 0.3),
-    "marks": (BAD, share("n_marks", "n_words") > 0.3),
+RULES = {
+    "clean_prose": (GOOD, "n_words >= 100 AND n_symbols + n_marks + n_dup_lines = 0"),
+    "too_short": (BAD, "n_words < 50"),
+    "long_words": (BAD, "word_chars > 14 * n_words"),
+    "symbols": (BAD, "n_symbols > 0.1 * n_words"),
+    "repeated_lines": (BAD, "n_dup_lines > 0.5 * n_lines"),
+    "repeated_words": (BAD, "n_repeat_words > 0.3 * n_words"),
+    "capitals": (BAD, "n_capitals > 0.3 * word_chars"),
+    "marks": (BAD, "n_marks > 0.3 * n_words"),
 }
 
 
@@ -90,7 +82,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def votes() -> list[Column]:
     """One boolean for each rule, over the measures: true if it votes, false if it abstains."""
-    return [condition.alias(name) for name, (_, condition) in RULES.items()]
+    return [F.expr(condition).alias(name) for name, (_, condition) in RULES.items()]
 
 
 def fit(patterns: list[tuple[tuple[bool, ...], int]], steps: int = 200) -> tuple[float, list[tuple[float, float]]]:

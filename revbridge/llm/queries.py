@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revbridge.llm import language_model, mixing, near_duplicates, packing, personal_data, quality_rules, repeated_passages, token_counts, toxicity, vector_search
@@ -26,7 +26,7 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def fails_base_rules() -> F.Column:
+def fails_base_rules() -> Column:
     """Over the measures of a text: too few words, or over half of them in repeated three-word windows."""
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
@@ -75,7 +75,7 @@ def documents_without_repeats(spark: SparkSession, location: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def held_out(parts: int) -> F.Column:
+def held_out(parts: int) -> Column:
     """One of ``parts`` parts of the documents, by a checksum of the id; never learned from."""
     return F.crc32(F.col("doc_id").cast("string")) % parts == 0
 
