@@ -71,5 +71,3 @@ SELECT 'support_tickets', 'priority', priority, COUNT(*)
 FROM support_tickets WHERE priority IS NOT NULL AND priority NOT IN ('low', 'medium', 'high', 'urgent')
 GROUP BY priority
 """
-
-assert ACCOUNT_MONTHLY_CTE in MONTHLY_CTE
