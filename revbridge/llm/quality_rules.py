@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from revbridge.llm.storage import store
 
 SPACE = "[\\x20\\x09-\\x0D]+"
+GOOD, BAD = "good", "bad"
+#: How often a rule votes, at first, in the class it votes for and in the other. A defect is rare even among
+#: bad documents, and hardly occurs in good ones.
+START = {GOOD: (0.6, 0.3), BAD: (0.15, 0.005)}
 #: Each rule: what it votes for, and when; otherwise it abstains.
 RULES = {
     "clean_prose": (GOOD, "n_words >= 100 AND n_symbols + n_marks + n_dup_lines = 0"),
@@ -93,7 +97,7 @@ def fit(patterns: list[tuple[tuple[bool, ...], int]], steps: int = 200) -> tuple
     the documents, and the first stays at least 1.2 times the second. So the classes keep their meaning even
     where defects don't occur together, and a rule that misfires often still loses its say.
     """
-    total = sum(n for _, n in patterns)
+    total = max(1, sum(n for _, n in patterns))
     prior = 0.8
     other = {GOOD: BAD, BAD: GOOD}
     rates = [dict(zip((side, other[side]), START[side], strict=True)) for side, _ in RULES.values()]
