@@ -54,7 +54,7 @@ def main(argv=None) -> None:
     elif args.command == "months":
         refresh_detail_months(model, args.marts, args.refresh_month)
     else:
-        quality_report(checked_datasets(model)).show(60, truncate=False)
+        quality_report(checked_datasets(model, pin=True)).show(60, truncate=False)
 
 
 if __name__ == "__main__":

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 BASELINE_MONTHS = 6
 MIN_HISTORY = 3
 Z_LIMIT = 3.0
+MIN_CHANGE = 0.01
 
 AMOUNTS = ("ending_mrr", "net_new_mrr", "new_mrr", "expansion_mrr", "contraction_mrr", "churned_mrr",
            "reactivation_mrr")
@@ -40,9 +41,12 @@ def bridge_metrics(monthly: DataFrame) -> DataFrame:
 
 
 def mrr_volume_monitor(monthly: DataFrame, baseline_months: int = BASELINE_MONTHS,
-                       min_history: int = MIN_HISTORY, z_limit: float = Z_LIMIT) -> DataFrame:
+                       min_history: int = MIN_HISTORY, z_limit: float = Z_LIMIT,
+                       min_change: float = MIN_CHANGE) -> DataFrame:
     """Per month and metric: value, trailing baseline, z-score and whether the month is flagged.
 
+    After a flat baseline there is no z-score; then any change above ``min_change`` is flagged.
+
     Also flags any month whose bridge does not reconcile (beginning plus net
     new differs from ending), which a volume check alone would miss.
     """
@@ -57,7 +61,9 @@ def mrr_volume_monitor(monthly: DataFrame, baseline_months: int = BASELINE_MONTH
     z = F.when(F.col("baseline_std") > 0, (F.col("value") - F.col("baseline_mean")) / F.col("baseline_std"))
     flagged = with_base.withColumn("z_score", z).withColumn(
         "is_anomaly",
-        (F.col("history") >= min_history) & F.coalesce(F.abs(F.col("z_score")) > z_limit, F.lit(False)),
+        (F.col("history") >= min_history) & F.coalesce(
+            F.when(F.col("baseline_std") > 0, F.abs(F.col("z_score")) > z_limit)
+            .otherwise(F.abs(F.col("value") - F.col("baseline_mean")) > min_change), F.lit(False)),
     )
     gap = (F.col("beginning_mrr") + F.col("net_new_mrr") - F.col("ending_mrr")).cast(T.DoubleType())
     reconcile = monthly.select(

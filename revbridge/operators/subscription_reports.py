@@ -32,9 +32,11 @@ def renewal_chains(subscriptions: DataFrame) -> DataFrame:
         "subscription_id", "account_id", "start_date",
         F.when(F.col("end_date").isNull(), F.lit(OPEN_END))
         .otherwise(F.greatest("end_date", "start_date")).alias("cover_end"),
+        F.col("end_date").isNull().alias("is_open"),
     )
     days = rows.groupBy("account_id", "start_date").agg(
         F.max("cover_end").alias("day_end"),
+        F.max("is_open").alias("day_open"),
         F.min("subscription_id").alias("day_min_id"),
         F.count(F.lit(1)).alias("day_rows"),
     )
@@ -47,12 +49,13 @@ def renewal_chains(subscriptions: DataFrame) -> DataFrame:
         F.min("day_min_id").alias("chain_id"),
         F.min("start_date").alias("chain_start"),
         F.max("day_end").alias("chain_reach"),
+        F.max("day_open").alias("chain_open"),
         F.sum("day_rows").alias("chain_size"),
     )
     day_chain = numbered.select("account_id", "start_date", "chain_no").join(chains, ["account_id", "chain_no"])
     return rows.join(day_chain, ["account_id", "start_date"]).select(
         "subscription_id", "account_id", "chain_id", "chain_start",
-        F.when(F.col("chain_reach") != F.lit(OPEN_END), F.col("chain_reach")).alias("chain_end"),
+        F.when(~F.col("chain_open"), F.col("chain_reach")).alias("chain_end"),
         F.col("chain_size").cast(T.LongType()).alias("chain_size"),
     )
 

@@ -94,7 +94,8 @@ def account_bucket(column: str = "account_id", buckets: int = BUCKETS):
 def account_fingerprints(raw: dict[str, DataFrame]) -> DataFrame:
     """Per account id, the row count and an order-free hash sum of its rows in each input.
 
-    Any added, removed or changed row of an account changes its fingerprint.
+    Any added, removed or changed row of an account changes its fingerprint;
+    since a hash passes over NULLs, each column's is-null flag is hashed too.
     The sums are decimals, so they cannot overflow.
     """
     parts = []
@@ -104,7 +105,7 @@ def account_fingerprints(raw: dict[str, DataFrame]) -> DataFrame:
             raw[name].where(F.col("account_id").isNotNull())
             .groupBy("account_id")
             .agg(F.count(F.lit(1)).alias("rows"),
-                 F.sum(F.xxhash64(*cols).cast(T.DecimalType(38, 0))).alias("hash_sum"))
+                 F.sum(F.xxhash64(*cols, *(F.col(c).isNull() for c in cols)).cast(T.DecimalType(38, 0))).alias("hash_sum"))
             .select("account_id", F.struct(F.lit(name).alias("source"), "rows", "hash_sum").alias("part"))
         )
     union = union_all(parts)

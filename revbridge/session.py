@@ -83,13 +83,11 @@ def pin_table(df, label: str):
 def sizing_conf(input_bytes: int, cores: int, target_partition_bytes: int = 128 * 1024 ** 2) -> dict[str, str]:
     """Settings sized to the data: scan splits and shuffle partitions of about ``target_partition_bytes``.
 
-    The shuffle partition count is the input size divided by the target,
-    kept between two and twenty waves of the cores (shuffles carry pruned,
-    partially aggregated rows, so they are smaller than the input);
-    adaptive execution then merges partitions that turn out small and
-    splits skewed ones.
+    The shuffle partition count is the input size divided by the target, but
+    at least two waves of the cores; adaptive execution then merges
+    partitions that turn out small and splits skewed ones.
     """
-    partitions = min(20 * cores, max(2 * cores, -(-input_bytes // target_partition_bytes)))
+    partitions = max(2 * cores, -(-input_bytes // target_partition_bytes))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),

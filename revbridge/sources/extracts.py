@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revbridge.schemas import RAW_SCHEMAS
+from revbridge.session import pin_table
 
 CSV_OPTIONS = {
     "header": "true",
@@ -85,24 +86,27 @@ def land_raw(spark: SparkSession, source_folder: str, destination: str,
     """Land the five CSV extracts as typed raw tables and report each row count.
 
     Each extract ``<source_folder>/<name>.csv`` is read with its declared
-    schema and replaces the raw table ``<destination>/<name>.parquet`` (or
-    ``<database>.<name>`` in the catalog when ``database`` is given, creating
-    the database if missing).  Rows are counted while they are written, so
-    each extract is read once.
+    schema into a fresh folder, counting its rows while they are written.  Only
+    when all five have loaded do they replace the raw tables
+    ``<destination>/<name>.parquet`` (or ``<database>.<name>`` in the catalog
+    when ``database`` is given, creating the database if missing).  So a bad
+    header or value leaves the old tables as they were.
     """
-    if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    counts = []
+    staged, counts = {}, []
     for name, schema in RAW_SCHEMAS.items():
         seen = Observation(f"landed_{name}")
         df = read_extract(spark, extract_path(source_folder, name), schema).observe(
             seen, F.count(F.lit(1)).alias("rows"))
+        staged[name] = pin_table(df, f"landed-{name}")
+        counts.append((name, int(seen.get["rows"])))
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name, df in staged.items():
         writer = df.write.mode("overwrite")
         if database:
             writer.saveAsTable(f"{database}.{name}")
         else:
             writer.parquet(f"{destination.rstrip('/')}/{name}.parquet")
-        counts.append((name, int(seen.get["rows"])))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

@@ -72,7 +72,8 @@ class UsageRollup:
         partials = usage_partials(batch, subscriptions).withColumn("batch_id", F.lit(batch_id).cast(T.LongType()))
         (partials.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("month_date", "batch_id").parquet(self.partials_path))
-        stored = spark.read.parquet(self.partials_path)
+        # With a declared schema, a batch of which nothing was stored reads as empty.
+        stored = spark.read.schema(partials.schema).parquet(self.partials_path)
         # One value per month a batch touched: bounded by the span of usage dates.
         touched = [r.month_date for r in stored.where(F.col("batch_id") == batch_id)
                    .select("month_date").distinct().collect()]
@@ -83,20 +84,23 @@ class UsageRollup:
          .partitionBy("month_date").parquet(self.rollup_path))
 
     def compact(self, spark: SparkSession) -> None:
-        """Merge all stored partials into one set per (account, month, feature).
+        """Merge the stored partials, all but the newest batch's, into one set per (account, month, feature).
 
-        Run it while the stream is stopped.  The merged partials are staged in
+        The newest batch may not be committed yet; a restart then replays it, and
+        it must find its own partials to overwrite.  Run it while the stream is stopped.  The merged partials are staged in
         a fresh folder and then replace the stored ones under a batch id below
         every real one, so later batches keep their own ids and a replayed
         batch still overwrites only its own partials.
         """
         stored = spark.read.parquet(self.partials_path)
-        merged = stored.groupBy("account_id", "month_date", "feature_name").agg(
+        newest = stored.agg(F.max("batch_id")).first()[0]
+        last = stored.where(F.col("batch_id") == newest)
+        merged = stored.where(F.col("batch_id") < newest).groupBy("account_id", "month_date", "feature_name").agg(
             F.sum("usage_events").alias("usage_events"),
             F.sum("duration_secs").alias("duration_secs"),
             F.sum("errors").alias("errors"),
             F.sum("beta_events").alias("beta_events"),
-        ).withColumn("batch_id", F.lit(-1).cast(T.LongType()))
+        ).withColumn("batch_id", F.lit(-1).cast(T.LongType())).unionByName(last.withColumn("batch_id", F.col("batch_id").cast(T.LongType())))
         staged = fresh_folder(spark, "usage-partials-compacted")
         merged.write.mode("overwrite").partitionBy("month_date", "batch_id").parquet(staged)
         (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "static")

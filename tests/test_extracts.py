@@ -61,3 +61,16 @@ def test_inference_reads_all_values(spark, tmp_path):
     assert types[("subscriptions", "start_date")] == "date"
     assert types[("subscriptions", "is_trial")] == "boolean"
     assert types[("accounts", "account_id")] == "string"
+
+
+def test_bad_extract_leaves_all_raw_tables(spark, sf_small, tmp_path):
+
+    raw, good, bad, landed = read_raw(spark, sf_small), str(tmp_path / "good"), str(tmp_path / "bad"), str(tmp_path / "raw")
+    tables = {name: getattr(raw, name) for name in ("accounts", "subscriptions", "feature_usage", "support_tickets", "churn_events")}
+    export_extracts(tables, good)
+    before = land_raw(spark, good, landed).collect()
+    export_extracts({**tables, "support_tickets": tables["support_tickets"].withColumnRenamed("priority", "urgency")}, bad)
+    with pytest.raises(Exception):
+        land_raw(spark, bad, landed)
+    counts = {name: spark.read.parquet(f"{landed}/{name}.parquet").count() for name in tables}
+    assert counts == {r.table_name: r.row_count for r in before}

@@ -5,9 +5,9 @@ import os
 from revbridge.session import checkpoint_root, fresh_folder, pin_table, sizing_conf
 
 
-def test_sizing_conf_bounds_partitions():
+def test_sizing_conf_keeps_partitions_at_the_target_size():
     tb, mb = 1024 ** 4, 1024 ** 2
-    assert sizing_conf(100 * tb, 8000)["spark.sql.shuffle.partitions"] == str(20 * 8000)
+    assert sizing_conf(100 * tb, 8000)["spark.sql.shuffle.partitions"] == str(100 * tb // (128 * mb))
     assert sizing_conf(47 * mb, 8)["spark.sql.shuffle.partitions"] == "16"
     assert sizing_conf(1 * tb, 1000)["spark.sql.shuffle.partitions"] == str(8192)
     assert sizing_conf(1 * tb, 1000)["spark.sql.files.maxPartitionBytes"] == str(128 * mb)

@@ -76,8 +76,23 @@ def test_compaction_keeps_the_rollup(spark, sf_small, tmp_path):
     before = normalise(rollup.read(spark).collect())
     rollup.compact(spark)
     batches = {r.batch_id for r in spark.read.parquet(rollup.partials_path).select("batch_id").distinct().collect()}
-    assert batches == {-1}
+    assert batches == {-1, 2}
     rollup.apply_batch(usage.limit(0), 7, subs)
     assert normalise(rollup.read(spark).collect()) == before
     expected = feature_usage_monthly(model.stg_feature_usage, subs)
     assert before == normalise(expected.collect())
+
+
+def test_replay_after_compaction_counts_once(spark, sf_small, tmp_path):
+    model = RevenueModel.load(spark, sf_small)
+    usage, subs = model.raw.feature_usage, model.stg_subscriptions
+    rollup = UsageRollup(str(tmp_path / "state"))
+    rollup.apply_batch(usage.where("subscription_id IS NULL"), 0, subs)
+    early = usage.where("loaded_at < '2024-01-01'")
+    late = usage.where("loaded_at >= '2024-01-01'")
+    rollup.apply_batch(early, 1, subs)
+    rollup.apply_batch(late, 2, subs)
+    rollup.compact(spark)
+    rollup.apply_batch(late, 2, subs)
+    expected = feature_usage_monthly(model.stg_feature_usage, subs)
+    assert normalise(rollup.read(spark).collect()) == normalise(expected.collect())
