@@ -110,9 +110,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 
     ``key`` is a whole number. Two documents are linked if the intersection of their sets of
     ``shingle_words``-word shingles is at least ``percent`` of the union. Documents of equal sets are joined
-    without comparing, so copies cost no pairs. Then each document is compared with the one that is first in
-    most of its buckets, and after that, candidates that still lie in different groups with each other. So a
-    large group of near copies costs about one comparison for each member, and no candidate is passed over.
+    without comparing, so copies cost no pairs. Then each document is compared with the first one of each of its
+    buckets, and after that, candidates that still lie in different groups with each other. So a large group
+    of near copies costs a few comparisons for each member, and no candidate is passed over.
 
     Null and blank texts have an empty set and are a group of their own. Rows with a null key are left out;
     rows that repeat a key count once, by the larger set. Other columns are ignored.
@@ -127,9 +127,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     shared = store(tables.groupBy("bucket").agg(F.min(F.struct("id", "n")).alias("least"), F.max("id").alias("last")).where("least.id < last"), "buckets")
     members = store(tables.join(shared.select("bucket", "least"), "bucket"), "members")
     close = lambda m, n: 100 * F.least(m, n) >= percent * F.greatest(m, n)
-    star = members.where("id != least.id").where(close(F.col("n"), F.col("least.n"))).groupBy("id", F.col("least.id").alias("first")).count()
-    star = star.groupBy("id").agg(F.max_by("first", F.struct("count", -F.col("first"))).alias("first"))
-    star = store(star.select(F.col("first").alias("a"), F.col("id").alias("b")), "pairs")
+    star = members.where("id != least.id").where(close(F.col("n"), F.col("least.n"))).select(F.col("least.id").alias("a"), F.col("id").alias("b")).distinct()
+    star = store(star, "pairs")
 
     needed = members.select("id").distinct()
     sets = store(sets_of(named.join(needed, "id"), shingle_words), "sets")
