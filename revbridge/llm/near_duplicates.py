@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revbridge.llm.storage import store
@@ -75,12 +75,20 @@ def sets_of(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(collect, "id long, shingles array<long>")
 
 
-def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets have ``percent`` of their union in common."""
+def close(m: Column, n: Column, percent: int) -> Column:
+    """Whether sets of these sizes can have ``percent`` of their union in common."""
+    return 100 * F.least(m, n) >= percent * F.greatest(m, n)
+
+
+def linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` of ids in ``docs`` whose full sets have ``percent`` of their union in common."""
+    pairs = store(pairs, "pairs")
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = store(sets_of(docs.join(needed, "id").select("id", "text"), size), "sets")
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
     both = pairs.join(left, "a").join(right, "b").select("a", "b", (F.size("x") + F.size("y")).alias("n"), F.size(F.array_intersect("x", "y")).alias("common"))
-    return both.where(100 * F.col("common") >= percent * (F.col("n") - F.col("common"))).select("a", "b")
+    return store(both.where(100 * F.col("common") >= percent * (F.col("n") - F.col("common"))).select("a", "b"), "links")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -105,14 +113,55 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
+def tables(grouped: DataFrame) -> DataFrame:
+    """``(bucket, root, id, n)``: the keys of every row ``(id, n, root, left, right)`` in all tables."""
+    half = grouped.select("root", "id", "n", F.posexplode("left").alias("i", "l"), "right")
+    full = half.select("root", "id", "n", "i", "l", F.posexplode("right").alias("j", "r"))
+    return full.select(F.xxhash64("i", "j", "l", "r").alias("bucket"), "root", "id", "n")
+
+
+def with_least(firsts: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of each id with the smallest one of its buckets, in the tables of hashes at equal places."""
+    keys = firsts.select("id", "n", F.posexplode(F.arrays_zip("left", "right")).alias("i", "both"))
+    keys = store(keys.select(F.xxhash64("i", "both").alias("bucket"), "id", "n"), "keys")
+    least = keys.groupBy("bucket").agg(F.min(F.struct("id", "n")).alias("least"), F.max("id").alias("last"))
+    least = store(least.where("least.id < last").select("bucket", "least"), "buckets")
+    met = keys.join(least, "bucket").where("id != least.id").where(close(F.col("n"), F.col("least.n"), percent))
+    return met.select(F.col("least.id").alias("a"), F.col("id").alias("b")).distinct()
+
+
+def between_outer(grouped: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of one id each from the first and the last group of every bucket that holds several.
+
+    Which member stands for its group differs from bucket to bucket, so that a group's fringe is met too.
+    """
+    member = F.struct("root", F.xxhash64("bucket", "id").alias("turn"), "id", "n")
+    ends = tables(grouped).groupBy("bucket").agg(F.min(member).alias("x"), F.max(member).alias("y"))
+    ends = ends.where("x.root < y.root").where(close(F.col("x.n"), F.col("y.n"), percent))
+    return ends.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
+def between_all(grouped: DataFrame, percent: int) -> DataFrame:
+    """All candidate pairs ``(a, b)`` of ids that share a bucket but lie in different groups."""
+    several = tables(grouped).groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    apart = tables(grouped).join(store(several.select("bucket"), "buckets"), "bucket")
+    hashes = grouped.select("id", F.concat("left", "right").alias("hashes"))
+    apart = store(store(apart, "apart").join(hashes, "id"), "apart")
+    x, y = apart.alias("x"), apart.alias("y")
+    same = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.root") != F.col("y.root"))
+    alike = F.size(F.array_intersect("x.hashes", "y.hashes")) >= SHARED
+    return x.join(y, same & close(F.col("x.n"), F.col("y.n"), percent) & alike).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id``, the smallest key reachable over links, for every document.
 
     ``key`` is a whole number. Two documents are linked if the intersection of their sets of
     ``shingle_words``-word shingles is at least ``percent`` of the union. Documents of equal sets are joined
-    without comparing, so copies cost no pairs. Then each document is compared with the first one of each of its
-    buckets, and after that, candidates that still lie in different groups with each other. So a large group
-    of near copies costs a few comparisons for each member, and no candidate is passed over.
+    without comparing, so copies cost no pairs. The others are compared in three steps, each between the groups
+    that the one before has left: with the smallest of a bucket, in a tenth of the tables; between the outermost
+    groups of each bucket; and all remaining candidates. So a large group of near copies costs a few comparisons
+    for each member, and no candidate is passed over.
 
     Null and blank texts have an empty set and are a group of their own. Rows with a null key are left out;
     rows that repeat a key count once, by the larger set. Other columns are ignored.
@@ -120,33 +169,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     named = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
     signed = store(signatures(named, shingle_words).groupBy("id").agg(F.max(F.struct("n_shingles", "digest", "left", "right")).alias("s")).select("id", "s.*"), "signatures")
     sized = F.struct("id", "left", "right")
-    firsts = store(signed.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min(sized).alias("s")).select("digest", "n_shingles", "s.*"), "firsts")
-
-    half = firsts.select("id", F.col("n_shingles").alias("n"), F.posexplode("left").alias("i", "l"), "right").select("id", "n", "i", "l", F.posexplode("right").alias("j", "r"))
-    tables = store(half.select(F.xxhash64("i", "j", "l", "r").alias("bucket"), "id", "n"), "tables")
-    shared = store(tables.groupBy("bucket").agg(F.min(F.struct("id", "n")).alias("least"), F.max("id").alias("last")).where("least.id < last"), "buckets")
-    members = store(tables.join(shared.select("bucket", "least"), "bucket"), "members")
-    close = lambda m, n: 100 * F.least(m, n) >= percent * F.greatest(m, n)
-    star = members.where("id != least.id").where(close(F.col("n"), F.col("least.n"))).select(F.col("least.id").alias("a"), F.col("id").alias("b")).distinct()
-    star = store(star, "pairs")
-
-    needed = members.select("id").distinct()
-    sets = store(sets_of(named.join(needed, "id"), shingle_words), "sets")
-    links = store(linked(star, sets, percent), "links")
-    roots = components(links)
-    grouped = members.join(roots, "id", "left").select("bucket", "id", "n", F.coalesce("root", "id").alias("root"))
-    mixed = store(grouped.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket"), "mixed")
-    hashes = firsts.select("id", F.concat("left", "right").alias("hashes"))
-    apart = store(grouped.join(mixed, "bucket").join(hashes, "id"), "apart")
-    alike = F.size(F.array_intersect("x.hashes", "y.hashes")) >= SHARED
-    x, y = apart.alias("x"), apart.alias("y")
-    rest = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.root") != F.col("y.root")) & close(F.col("x.n"), F.col("y.n")) & alike)
-    rest = rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct().join(star, ["a", "b"], "left_anti")
-    more = store(linked(store(rest, "pairs"), sets, percent), "links")
-    if not more.isEmpty():
-        roots = components(links.union(more))
+    firsts = signed.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min(sized).alias("s"))
+    firsts = store(firsts.select("digest", F.col("n_shingles").alias("n"), "s.*"), "firsts")
+
+    roots = components(linked(with_least(firsts, percent), named, shingle_words, percent))
+    for candidates in (between_outer, between_all):
+        grouped = store(firsts.join(roots, "id", "left").select("id", "n", F.coalesce("root", "id").alias("root"), "left", "right"), "grouped")
+        more = linked(candidates(grouped, percent), named, shingle_words, percent)
+        if not more.isEmpty():
+            roots = components(roots.select(F.col("root").alias("a"), F.col("id").alias("b")).union(more))
 
-    first_of = firsts.select("digest", "n_shingles", F.col("id").alias("first"))
+    first_of = firsts.select("digest", F.col("n").alias("n_shingles"), F.col("id").alias("first"))
     placed = first_of.join(roots, F.col("first") == F.col("id"), "left").select("digest", "n_shingles", F.coalesce("root", "first").alias("component_id"))
     placed = store(placed, "placed")
     out = signed.join(placed, ["digest", "n_shingles"], "left")
