@@ -91,26 +91,29 @@ def linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFr
     return store(both.where(100 * F.col("common") >= percent * (F.col("n") - F.col("common"))).select("a", "b"), "links")
 
 
+def finished(edges: DataFrame) -> bool:
+    """Whether every id ``a`` has one edge to an id ``b`` that has none itself."""
+    ends = edges.select(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(edges.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up > 1 OR (up = 1 AND down = 1)").count() == 0
+
+
 def components(links: DataFrame) -> DataFrame:
-    """``(id, root)`` for every id in the links ``(a, b)`` but the roots: the smallest id it is connected with.
+    """``(id, root)`` for every id in the stored links ``(a, b)`` but the roots: the smallest id it is connected with.
 
-    Alternates two steps until nothing changes: every id passes its smallest neighbour to its larger
+    Alternates two steps until every id points at its root: every id passes its smallest neighbour to its larger
     neighbours, then to its smaller ones. The number of rounds grows with the logarithm of the links.
     """
     def smallest(sided: DataFrame) -> DataFrame:
         least = sided.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("root"))
         return sided.join(least, "a")
 
-    edges, before = store(links, "links"), None
-    while True:
+    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    while not finished(edges):
         both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).where("a != b").distinct()
         small = smallest(large)
         edges = store(small.select("a", F.col("root").alias("b")).union(small.select(F.col("b").alias("a"), F.col("root").alias("b"))).where("a != b").distinct(), "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges.select(F.col("a").alias("id"), F.col("b").alias("root"))
-        before = now
+    return edges.select(F.col("a").alias("id"), F.col("b").alias("root"))
 
 
 def tables(grouped: DataFrame) -> DataFrame:
