@@ -36,6 +36,7 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes and ending classes of each text's lower-cased words and its end, and where each text starts."""
     words = scan_words(texts, lower=True)
     last = words.data[words.end - 1].astype(np.int64)
+    last = np.where((last >= 65) & (last <= 90), last + 32, last)
     before = np.where(words.end - words.start > 1, words.data[np.maximum(words.end - 2, 0)], 0)
     ending = (last * 31 + (before | 32) * 7) % ENDINGS
     ends = words.first[1:]
@@ -50,7 +51,7 @@ def count_tokens(docs: DataFrame) -> DataFrame:
             distinct, first, n = np.unique(hashes, return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(ending[first].astype(np.int32)), pa.array(n)], ["hash", "ending", "n"])
 
-    return docs.mapInArrow(count, "hash long, ending int, n long").groupBy("hash", "ending").agg(F.sum("n").alias("n"))
+    return docs.mapInArrow(count, "hash long, ending int, n long").groupBy("hash").agg(F.min("ending").alias("ending"), F.sum("n").alias("n"))
 
 
 @dataclass

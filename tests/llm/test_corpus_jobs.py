@@ -200,6 +200,12 @@ def test_likelihood_counts_and_learning(docs, spark):
     assert found[99].score > found[99].base_score + 2
 
 
+def test_words_that_end_in_a_capital_are_counted_with_the_others(spark):
+    texts = ["a DE stone", "A de STONE", "a dE Stone", "A De stonE"]
+    counts = language_model.count_tokens(spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(4)).collect()
+    assert [r.n for r in counts] == [4] * 4 and len({r.hash for r in counts}) == 4
+
+
 def test_toxicity_learns_a_stem():
     # Made-up insults: any word that starts with "grumbl".
     texts = [prose(20) + (f" grumbl{e} " if i % 4 == 0 else " ") + prose(20) for i, e in enumerate(["ing", "er", "ed", "esome"] * 150)]
