@@ -5,9 +5,9 @@ learned scores within their classes. All others are classed by their last two by
 probability by their counts in the whole corpus, with a small part for words never seen. So the model gives
 every text a proper probability, however large the vocabulary.
 
-Counts cover all training documents. The recurrent weights are learned from a sample of ``SAMPLE_DOCS`` of
-them, by backpropagation truncated to ``STEPS`` words. When scoring, the state is carried through the whole
-document.
+Counts and recurrent weights are learned from all training documents. In each of ``EPOCHS`` rounds, every task
+reads its documents whole, by backpropagation truncated to ``STEPS`` words, and the tasks' weights are averaged.
+When scoring, the state is carried through the whole document.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from revbridge.llm.recurrent import Adam, backward, by_row, forward
 from revbridge.llm.storage import store
 from revbridge.llm.words import scan_words
 
-SAMPLE_DOCS, SAMPLE_TOKENS, EPOCHS = 3000, 1_000_000, 2
+TASK_TOKENS, EPOCHS, SLICES = 1_000_000, 2, 64
 STEPS, LANES, SIZE = 32, 64, 24
 CLASS_WORDS, CLASSES, ENDINGS = 64, 32, 64
 LOOKUP_WORDS = 1 << 17
@@ -153,25 +153,29 @@ class Model:
         return out
 
     def train(self, symbols: np.ndarray, end: int) -> None:
-        """Learns from one stream of documents, each closed by ``end``, read in ``LANES`` parallel parts."""
-        length = (len(symbols) - 1) // LANES // STEPS * STEPS
-        if length <= 0:
+        """Learns once from a whole stream of documents, each closed by ``end``, read in up to ``LANES`` parallel parts."""
+        n = len(symbols) - 1
+        if n <= 0:
             return
-        at = np.arange(LANES) * length
-        optimiser = Adam(self.arrays, 0.004)
-        for _ in range(EPOCHS):
-            h = np.zeros((LANES, SIZE), np.float32)
-            for start in range(0, length, STEPS):
-                place = at + np.arange(start, start + STEPS)[:, None]
-                given, wanted = symbols[place], symbols[place + 1]
-                keep = (given != end).astype(np.float32)
-                states, trace = forward(self.arrays["inputs"][given], keep, h, self.arrays["recurrent"])
-                gradients: dict = {}
-                self.log_probability(states.reshape(-1, SIZE), wanted.ravel(), gradients)
-                d_x, gradients["recurrent"] = backward(gradients.pop("states").reshape(states.shape), keep, trace, self.arrays["recurrent"])
-                gradients["inputs"] = by_row(given.ravel(), d_x.reshape(-1, 3 * SIZE))
-                optimiser.update(gradients)
-                h = states[-1]
+        lanes = min(LANES, -(-n // STEPS))
+        length = -(-n // lanes)
+        at, optimiser = np.arange(lanes) * length, Adam(self.arrays, 0.004)
+        h = np.zeros((lanes, SIZE), np.float32)
+        for start in range(0, length, STEPS):
+            place = at + np.arange(start, min(start + STEPS, length))[:, None]
+            inside = place < n
+            place = np.where(inside, place, 0)
+            given, wanted = symbols[place], symbols[place + 1]
+            keep = (given != end).astype(np.float32)
+            states, trace = forward(self.arrays["inputs"][given], keep, h, self.arrays["recurrent"])
+            gradients: dict = {}
+            self.log_probability(states[inside], wanted[inside], gradients)
+            d_states = np.zeros_like(states)
+            d_states[inside] = gradients.pop("states")
+            d_x, gradients["recurrent"] = backward(d_states, keep, trace, self.arrays["recurrent"])
+            gradients["inputs"] = by_row(given[inside], d_x[inside])
+            optimiser.update(gradients)
+            h = states[-1]
 
     def score(self, symbols: np.ndarray, first: np.ndarray, end: int, lanes: int = 2048) -> np.ndarray:
         """Natural log probability of each document ``symbols[first[i]:first[i + 1]]``, whole, its end included."""
@@ -195,6 +199,35 @@ class Model:
         return out
 
 
+def learn(model: Model, encoded: DataFrame, tasks: int, end: int) -> None:
+    """Trains ``model`` on all rows ``(symbols)``, dealt to ``tasks`` tasks, whose weights are averaged by their tokens.
+
+    The weights are averaged in ``SLICES`` parts, so that the driver reads one set of them, however many tasks.
+    """
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [np.array([end], np.int32), *(batch.column(0).flatten().to_numpy() for batch in batches)]
+        symbols = np.concatenate(parts)
+        if len(symbols) > 1:
+            model.train(symbols, end)
+            slices = np.array_split(np.concatenate([a.ravel() for a in model.arrays.values()]), SLICES)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(SLICES, dtype=np.int32)), pa.array(np.full(SLICES, len(symbols) - 1)), pa.array(slices, pa.list_(pa.float32()))], ["slice", "n", "weights"])
+
+    def average(rows: pa.Table) -> pa.Table:
+        n = rows["n"].to_numpy()
+        weights = rows["weights"].combine_chunks().flatten().to_numpy().reshape(len(n), -1)
+        return pa.table({"slice": rows["slice"][:1], "weights": pa.array([n / n.sum() @ weights], pa.list_(pa.float64()))})
+
+    for _ in range(EPOCHS):
+        trained = encoded.repartition(tasks).mapInArrow(train, "slice int, n long, weights array<float>")
+        rows = trained.groupBy("slice").applyInArrow(average, "slice int, weights array<double>").collect()
+        if rows:
+            flat, at = np.concatenate([row.weights for row in sorted(rows)]), 0
+            for name, a in model.arrays.items():
+                model.arrays[name] = flat[at:at + a.size].reshape(a.shape).astype(np.float32)
+                at += a.size
+
+
 def score_documents(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Log10 probabilities of every whole text of ``docs``, from counts and a model learned from ``training``.
 
@@ -209,20 +242,15 @@ def score_documents(docs: DataFrame, training: DataFrame, key: str = "doc_id", t
     model = Model(words)
     _, rank = words.find(np.array([END]))
     end = int(model.symbols(rank, np.array([0]))[0])
-    sample = pick(training).orderBy(F.xxhash64("id"), "id").limit(SAMPLE_DOCS)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes, ending, first = tokens(batch.column(1))
             symbols = model.symbols(words.find(hashes)[1], ending).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array([symbols[a:b][:SAMPLE_TOKENS] for a, b in zip(first, first[1:])], pa.list_(pa.int32()))], ["symbols"])
-
-    stream, size = [np.array([end])], 0
-    for row in sample.mapInArrow(encode, "symbols array<int>").toLocalIterator():
-        if size < SAMPLE_TOKENS:
-            stream.append(np.array(row.symbols))
-            size += len(row.symbols)
-    model.train(np.concatenate(stream).astype(np.int64), end)
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(symbols))], ["symbols"])
+
+    encoded = store(pick(training).mapInArrow(encode, "symbols array<int>"), "encoded")
+    learn(model, encoded, -(-words.total // TASK_TOKENS) or 1, end)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         divisor = np.log10(words.total + SMOOTHING * (words.distinct + 1))

@@ -206,6 +206,14 @@ def test_words_that_end_in_a_capital_are_counted_with_the_others(spark):
     assert [r.n for r in counts] == [4] * 4 and len({r.hash for r in counts}) == 4
 
 
+def test_the_language_model_learns_from_the_end_of_a_long_text(spark):
+    # Made-up text: one word a million times, and after it sentences in which each word fixes the next one.
+    text = " ".join(VOCABULARY)
+    training = spark.createDataFrame([(0, " ".join(["the"] * 1_000_000 + [text] * 25_000))], "doc_id long, text string")
+    found = language_model.score_documents(spark.createDataFrame([(1, " ".join([text] * 3))], training.schema), training).first()
+    assert found.score > found.base_score + 10
+
+
 def test_toxicity_learns_a_stem():
     # Made-up insults: any word that starts with "grumbl".
     texts = [prose(20) + (f" grumbl{e} " if i % 4 == 0 else " ") + prose(20) for i, e in enumerate(["ing", "er", "ed", "esome"] * 150)]
