@@ -138,12 +138,15 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def masked(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in brackets; where spans overlap, the first counts."""
+    """The text with each span replaced by its kind in brackets; overlapping spans are replaced as one, by their first in ``KINDS``."""
     names = F.array(*(F.lit(f"[{kind}]") for kind in KINDS))
+    closed = lambda done: F.concat(done["out"], F.coalesce(F.get(names, done["kind"]), F.lit("")))
+    state = lambda at, kind, out: F.struct(at.alias("at"), kind.alias("kind"), out.alias("out"))
 
     def add(done: Column, s: Column) -> Column:
         before = F.substr(text, done["at"] + 1, s["start"] - done["at"])
-        return F.when(s["start"] < done["at"], done).otherwise(F.struct(s["end"].alias("at"), F.concat(done["out"], before, F.get(names, s["kind"])).alias("out")))
+        merged = state(F.greatest(done["at"], s["end"]), F.least(done["kind"], s["kind"]), done["out"])
+        return F.when(s["start"] < done["at"], merged).otherwise(state(s["end"], s["kind"], F.concat(closed(done), before)))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, start, add, lambda done: F.concat(done["out"], F.substr(text, done["at"] + 1, F.length(text)))))
+    start = state(F.lit(0), F.lit(-1), F.lit(""))
+    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, start, add, lambda done: F.concat(closed(done), F.substr(text, done["at"] + 1, F.length(text)))))

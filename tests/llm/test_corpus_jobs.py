@@ -163,6 +163,14 @@ def test_terms_that_reveal_an_entity_are_found(spark):
     assert terms == {"codename", "Bluebird"}
 
 
+def test_overlapping_spans_are_masked_whole(spark):
+    # A made-up card number in brackets, which are part of the terms around it.
+    texts = [f"{w} pays by (4539 1488 0343 6467) today" for w in VOCABULARY[:3]] + [f"{w} pays by card today" for w in VOCABULARY * 20]
+    found = personal_data.find_personal_data(spark.createDataFrame([(t,) for t in texts], "text string"))
+    clean = {r.clean for r in found.where(F.size("entities") > 0).select(personal_data.masked(F.col("text"), F.col("spans")).alias("clean")).collect()}
+    assert clean == {f"{w} pays by [card] today" for w in VOCABULARY[:3]}
+
+
 def test_mixing_follows_the_weights(spark):
     docs = spark.range(6000).selectExpr("id AS doc_id", "'t' AS text", "if(id < 5000, 'big', null) AS source", "1 AS copy")
     weights = spark.createDataFrame([("big", 1.0), (None, 1.0), ("absent", 5.0)], "source string, weight double")
