@@ -22,7 +22,7 @@ TRAIN_DOCS, TRAIN_WINDOWS, EPOCHS, BATCH = 8000, 8, 6, 128
 LEAST_DOCS, DROPOUT = 5, 0.3
 WINDOW, STRIDE, SIZE = 48, 36, 8
 WORD_ROWS, RUN_ROWS, RUN_BYTES, RUNS = 1 << 14, 1 << 16, 6, 8
-BLOCK = 20_000
+BLOCK, LANES = 20_000, 1024
 
 
 def character_runs(words: Words, at: np.ndarray) -> np.ndarray:
@@ -98,6 +98,13 @@ class Network:
             out += self.arrays["run"][batch.runs[words, i]]
         return out
 
+    def read(self, batch: Batch, rows: np.ndarray, windows: np.ndarray, heard: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Inputs of windows, zero where not ``heard``; which places hold a word, and a heard one; distinct words and their places."""
+        words, inside = batch.places(windows)
+        distinct, number = np.unique(words, return_inverse=True)
+        heard = inside & heard[:len(words)]
+        return self.inputs(batch, rows, distinct)[number.reshape(words.shape)] * heard[:, :, None], inside, heard, distinct, number
+
     def pool(self, x: np.ndarray, inside: np.ndarray, learn: bool = False) -> tuple[np.ndarray, tuple | None]:
         """The raw score of each window of ``x`` (steps, windows, 6 x SIZE)."""
         a, keep = self.arrays, inside.astype(np.float32)
@@ -127,29 +134,27 @@ class Network:
     def train(self, texts: pa.Array, toxic: np.ndarray, seed: int = 11) -> None:
         """Learns from the most toxic window of each text.
 
-        Toxic texts of more than ``TRAIN_WINDOWS`` windows are left out; of other long texts, every window is
-        harmless, so each round takes that many at random.
+        Each round scores all windows of toxic texts. Of harmless ones every window is harmless, so it takes at
+        most ``TRAIN_WINDOWS`` of them at random.
         """
         batch, rng, optimiser = Batch(texts), np.random.default_rng(seed), Adam(self.arrays, 0.01)
         windows = np.bincount(batch.text, minlength=len(texts))
         self.choose_inputs(batch)
         word_rows, trained = self.word_rows(batch), self.arrays["run"].any(axis=1)
-        first, usable = np.cumsum(windows) - windows, np.flatnonzero((windows > 0) & ((windows <= TRAIN_WINDOWS) | (toxic == 0)))
+        first, usable = np.cumsum(windows) - windows, np.flatnonzero(windows)
         for _ in range(EPOCHS):
             rng.shuffle(usable)
             for low in range(0, len(usable), BATCH):
                 docs = usable[low:low + BATCH]
-                taken = np.minimum(windows[docs], TRAIN_WINDOWS)
+                taken = np.where(toxic[docs] > 0, windows[docs], np.minimum(windows[docs], TRAIN_WINDOWS))
                 own = np.concatenate([first[d] + rng.choice(windows[d], n, replace=False) for d, n in zip(docs, taken, strict=True)])
                 doc = np.repeat(np.arange(len(docs)), taken)
-                words, inside = batch.places(own)
-                distinct, number = np.unique(words, return_inverse=True)
-                heard = inside & (rng.random(words.shape) >= DROPOUT)  # so that no single word decides
-                x = self.inputs(batch, word_rows, distinct)[number.reshape(words.shape)] * heard[:, :, None]
-                score, kept = self.pool(x, inside, learn=True)
+                heard = rng.random((WINDOW, len(own)), np.float32) >= DROPOUT  # so that no single word decides
+                score = np.concatenate([self.pool(*self.read(batch, word_rows, own[i:i + LANES], heard[:, i:i + LANES])[:2])[0] for i in range(0, len(own), LANES)])
                 best = np.lexsort((score, doc))[np.cumsum(taken) - 1]
-                d_score = np.zeros(len(own), np.float32)
-                d_score[best] = (sigmoid(score[best]) - toxic[docs]) / len(docs)
+                x, inside, heard, distinct, number = self.read(batch, word_rows, own[best], heard[:, best])
+                score, kept = self.pool(x, inside, learn=True)
+                d_score = ((sigmoid(score) - toxic[docs]) / len(docs)).astype(np.float32)
                 gradients, d_x = self.gradients(d_score, kept)
                 d_x *= heard[:, :, None]
                 rows, d_words = by_row(number.ravel(), d_x.reshape(-1, 6 * SIZE))

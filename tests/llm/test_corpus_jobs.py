@@ -232,6 +232,15 @@ def test_toxicity_learns_a_stem():
     assert unseen[0] > 0.5 > unseen[1:].max()
 
 
+def test_toxicity_learns_from_long_texts():
+    # Made-up insults, all of them in texts of 500 words.
+    texts = [prose(250) + (f" grumbl{e} " if i % 4 == 0 else " ") + prose(250) for i, e in enumerate(["ing", "er", "ed", "esome"] * 300)]
+    network = toxicity.Network()
+    network.train(pa.array(texts), np.array([float("grumbl" in t) for t in texts], np.float32))
+    unseen = network.score(pa.array([prose(90) + " grumblish " + prose(30), prose(120)]))
+    assert unseen[0] > 0.5 > unseen[1]
+
+
 @pytest.mark.parametrize("job", [
     lambda d: quality_rules.judge(quality_rules.measure(d)), near_duplicates.near_duplicate_groups, repeated_passages.remove_repeats, personal_data.find_personal_data,
     lambda d: mixing.mix_sources(d, mixing.flattened_weights(d)), lambda d: language_model.score_documents(d, d), lambda d: toxicity.score_toxicity(d, d.withColumn("toxic", F.lit(1))),
