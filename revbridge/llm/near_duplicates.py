@@ -6,8 +6,7 @@ tables need only twice ``collection`` hashes. Documents that share a key in any
 are linked only if their full sets are similar enough.
 
 With three minimum hashes to a hash and ten hashes to a collection, a pair of documents at similarity 0.8
-shares no table with a probability of 0.0015, one at 0.9 with 0.000004. Candidates must also share
-``SHARED`` of their twenty hashes, which a pair at 0.8 fails with 0.0009. Most pairs missed are still joined
+shares no table with a probability of 0.0015, one at 0.9 with 0.000004. Most pairs missed are still joined
 through a third document.
 """
 
@@ -24,7 +23,6 @@ from revbridge.llm.storage import store
 from revbridge.llm.words import mix, scan_words, windows
 
 WIDTH, COLLECTION, SEED = 3, 10, 29
-SHARED = 4
 SIGNATURE = "id long, n_shingles long, digest long, left array<long>, right array<long>"
 
 
@@ -148,12 +146,10 @@ def between_all(grouped: DataFrame, percent: int) -> DataFrame:
     """All candidate pairs ``(a, b)`` of ids that share a bucket but lie in different groups."""
     several = tables(grouped).groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     apart = tables(grouped).join(store(several.select("bucket"), "buckets"), "bucket")
-    hashes = grouped.select("id", F.concat("left", "right").alias("hashes"))
-    apart = store(store(apart, "apart").join(hashes, "id"), "apart")
+    apart = store(apart, "apart")
     x, y = apart.alias("x"), apart.alias("y")
     same = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.root") != F.col("y.root"))
-    alike = F.size(F.array_intersect("x.hashes", "y.hashes")) >= SHARED
-    return x.join(y, same & close(F.col("x.n"), F.col("y.n"), percent) & alike).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    return x.join(y, same & close(F.col("x.n"), F.col("y.n"), percent)).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:

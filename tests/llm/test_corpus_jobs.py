@@ -127,6 +127,12 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert [found[i].n_shingles for i in range(len(sets))] == [len(s) for s in sets]
 
 
+def test_one_shared_key_makes_a_candidate(spark):
+    rows = [(i, 50, i, [7, *range(100 * i, 100 * i + 9)], [8, *range(100 * i + 10, 100 * i + 19)]) for i in (1, 2, 3)]
+    grouped = spark.createDataFrame(rows, "id long, n long, root long, left array<long>, right array<long>")
+    assert sorted(map(tuple, near_duplicates.between_all(grouped, 80).collect())) == [(1, 2), (1, 3), (2, 3)]
+
+
 def test_repeats_equal_a_window_search(docs):
     found, first = by_id(repeated_passages.remove_repeats(docs)), {}
     for i, text in enumerate(TEXTS):
