@@ -21,13 +21,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """One document, that of the smallest id, of each group of near duplicates by five-word shingles.
+    """One row, that of the smallest id, of each group of near duplicates by five-word shingles.
 
-    Documents without an id stay, since nothing tells them apart.
+    Rows are told apart by a key of their own, since ids can be missing or repeated.
     """
-    groups = near_duplicates.near_duplicate_groups(docs)
-    dropped = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    rows = store(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "rows")
+    groups = near_duplicates.near_duplicate_groups(rows.select("row", "document.text"), key="row")
+    order = F.struct(F.col("document.doc_id").isNull().alias("unnamed"), "document.doc_id", "row")
+    first = rows.select("row", order.alias("order")).join(groups, "row").groupBy("component_id").agg(F.min("order").alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select("document.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from revbridge.llm import (
     language_model,
     mixing,
@@ -127,6 +128,13 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert [found[i].n_shingles for i in range(len(sets))] == [len(s) for s in sets]
 
 
+def test_one_row_of_each_group_stays(spark):
+    rows = [(4, PASSAGE), (4, PASSAGE), (4, LONG), (3, LONG + " x"), (None, PASSAGE), (None, prose(50)), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_distinct(spark, docs, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([rows[0], rows[3], rows[5], rows[6]])
+
+
 def test_one_shared_key_makes_a_candidate(spark):
     rows = [(i, 50, i, [7, *range(100 * i, 100 * i + 9)], [8, *range(100 * i + 10, 100 * i + 19)]) for i in (1, 2, 3)]
     grouped = spark.createDataFrame(rows, "id long, n long, root long, left array<long>, right array<long>")
