@@ -96,8 +96,8 @@ def revealing_terms(found: DataFrame, least: int = LEAST_CONTEXTS, disclosure: f
 
     ``found`` are the rows of ``find_entities``. A term and an entity occur together in a context, a line
     that holds both; equal lines count once, so copies are no evidence, and ``least`` contexts are needed.
-    The entity's information is -log p(entity), the pair's log p(entity | term) / p(entity), with p(entity |
-    term) its contexts over all documents with the term.
+    The entity's information is -log p(entity), the pair's log p(entity | term) / p(entity), with p(entity) its
+    contexts over all distinct lines, and p(entity | term) those with the term over all distinct lines with it.
     """
     lines = found.where(F.size("entities") > 0).select(F.explode(F.array_distinct(F.transform("entities", lambda e: e["match"]))).alias("entity"), F.split("text", "\n").alias("lines"))
     contexts = lines.select("entity", F.explode(F.filter("lines", lambda line: F.contains(line, F.col("entity")))).alias("line")).distinct()
@@ -106,11 +106,13 @@ def revealing_terms(found: DataFrame, least: int = LEAST_CONTEXTS, disclosure: f
     together = contexts.join(entities, "entity").select("entity", "n_entity", F.explode(words_of(F.col("line"))).alias("term"))
     together = together.where(~F.contains("term", F.lower("entity"))).groupBy("entity", "n_entity", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= least)
     together = store(together, "together")
-    everywhere = found.select(F.explode(words_of(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-    everywhere = everywhere.join(together.select("term").distinct(), "term")
-    total = F.lit(float(max(2, found.count())))
+    distinct = found.select(F.explode(F.split("text", "\n")).alias("line")).distinct()
+    # The empty term, which no line has of its own, counts all lines.
+    everywhere = distinct.select(F.explode(F.array_append(words_of(F.col("line")), F.lit(""))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    everywhere = store(everywhere, "everywhere")
+    total = F.lit(float(max(2, everywhere.where("term = ''").agg(F.sum("n_term")).first()[0] or 0)))
     information = F.log(total / F.col("n_entity"))
-    shared = F.log(F.least(F.lit(1.0), F.col("n_both") / F.col("n_term")) * total / F.col("n_entity"))
+    shared = F.log(F.col("n_both") / F.col("n_term") * total / F.col("n_entity"))
     return together.join(everywhere, "term").where(shared >= disclosure * information).select("entity", "term")
 
 

@@ -177,6 +177,12 @@ def test_terms_that_reveal_an_entity_are_found(spark):
     assert terms == {"codename", "Bluebird"}
 
 
+def test_copies_do_not_hide_a_revealing_term(spark):
+    texts = [f"{w} codename Bluebird writes from x@y.example" for w in VOCABULARY[:5]] + [f"{w} writes from home" for w in VOCABULARY * 20]
+    found = personal_data.find_entities(spark.createDataFrame([(t,) for t in texts + texts[:1] * 300], "text string"))
+    assert {r.term for r in personal_data.revealing_terms(found).collect()} == {"codename", "bluebird"}
+
+
 def test_overlapping_spans_are_masked_whole(spark):
     # A made-up card number in brackets, which are part of the terms around it.
     texts = [f"{w} pays by (4539 1488 0343 6467) today" for w in VOCABULARY[:3]] + [f"{w} pays by card today" for w in VOCABULARY * 20]
