@@ -21,26 +21,29 @@ from revbridge.llm.words import Words, mix, scan_words
 TRAIN_DOCS, TRAIN_WINDOWS, EPOCHS, BATCH = 8000, 8, 6, 128
 LEAST_DOCS, DROPOUT = 5, 0.3
 WINDOW, STRIDE, SIZE = 48, 36, 8
-WORD_ROWS, RUN_ROWS, RUN_BYTES, RUNS = 1 << 14, 1 << 16, 6, 8
+WORD_ROWS, RUN_ROWS, RUN_BYTES = 1 << 14, 1 << 16, 6
 BLOCK, LANES = 20_000, 1024
 
 
-def character_runs(words: Words, at: np.ndarray) -> np.ndarray:
-    """Table rows of the runs of ``RUN_BYTES`` bytes at the first ``RUNS`` places of each word; 0 for none.
+def character_runs(words: Words, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Table rows of the runs of ``RUN_BYTES`` bytes at all places of each word, and where each word's runs start.
 
     A-Z are lower-cased, and the first run begins with a mark for the start of the word.
     """
-    width = RUNS + RUN_BYTES - 1
-    place = words.start[at][:, None] + np.arange(-1, width - 1)
-    inside = place < words.end[at][:, None]
-    chars = np.where(inside, words.data[np.where(inside, np.maximum(place, 0), 0)], 0).astype(np.uint64)
-    chars = np.where((chars >= 65) & (chars <= 90), chars + np.uint64(32), chars)
-    runs = np.zeros((len(at), RUNS), np.uint64)
-    chars[:, 0] = 1
-    for i in range(RUN_BYTES):
-        runs = runs * np.uint64(257) + chars[:, i:i + RUNS]
-    rows = 1 + mix(runs) % np.uint64(RUN_ROWS - 1)
-    return np.where(inside[:, RUN_BYTES - 1:], rows, 0).astype(np.int32)
+    first = np.insert(np.cumsum(np.maximum(0, words.end[at] - words.start[at] + 2 - RUN_BYTES)), 0, 0)
+    rows = np.empty(first[-1], np.int32)
+    for low in range(0, len(rows), BLOCK):
+        run = np.arange(low, min(low + BLOCK, len(rows)))
+        word = np.searchsorted(first, run, "right") - 1
+        place, total = words.start[at[word]] + run - first[word] - 1, np.zeros(len(run), np.uint64)
+        for i in range(RUN_BYTES):
+            chars = words.data[np.maximum(place + i, 0)].astype(np.uint64)
+            chars = np.where((chars >= 65) & (chars <= 90), chars + np.uint64(32), chars)
+            if i == 0:
+                chars[run == first[word]] = 1
+            total = total * np.uint64(257) + chars
+        rows[run] = mix(total) % np.uint64(RUN_ROWS)
+    return rows, first
 
 
 class Batch:
@@ -50,7 +53,7 @@ class Batch:
         words = scan_words(texts, lower=True)
         distinct, first, number = np.unique(words.hash, return_index=True, return_inverse=True)
         self.hash, self.number, self.of_text = distinct, number.ravel(), words.text_of
-        self.runs = np.concatenate([character_runs(words, first[i:i + BLOCK]) for i in range(0, max(1, len(first)), BLOCK)])
+        self.runs, self.first_run = character_runs(words, first)
         counts = words.counts
         windows = np.maximum(1, -(-(counts - WINDOW) // STRIDE) + 1) * (counts > 0)
         self.text = np.repeat(np.arange(len(counts)), windows)
@@ -58,6 +61,12 @@ class Batch:
         self.start = words.first[self.text] + order * STRIDE
         self.end = np.minimum(self.start + WINDOW, words.first[self.text + 1])
 
+    def runs_of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Table rows of all character runs of some distinct words, and which of these words each belongs to."""
+        first, counts = self.first_run[words], self.first_run[words + 1] - self.first_run[words]
+        place = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        return self.runs[place], np.repeat(np.arange(len(words)), counts)
+
     def places(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Word numbers (steps, windows), and which places hold a word."""
         steps = int((self.end[windows] - self.start[windows]).max(initial=1))
@@ -80,9 +89,9 @@ class Network:
         texts = np.bincount(pairs % max(1, len(batch.hash)), minlength=len(batch.hash))
         common = np.argsort(-texts, kind="stable")[:WORD_ROWS - 1]
         self.known = np.sort(batch.hash[common[texts[common] >= LEAST_DOCS]])
-        runs = np.bincount(batch.runs.ravel(), np.repeat(texts, RUNS), RUN_ROWS)
+        runs = np.bincount(batch.runs, np.repeat(texts, np.diff(batch.first_run)), RUN_ROWS)
         self.arrays["run"][runs < LEAST_DOCS] = 0
-        self.arrays["run"][0] = self.arrays["word"][0] = 0
+        self.arrays["word"][0] = 0
 
     def word_rows(self, batch: Batch) -> np.ndarray:
         """The table row of each distinct word; 0 for words without a vector."""
@@ -94,8 +103,11 @@ class Network:
     def inputs(self, batch: Batch, rows: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Projected input of distinct words for both directions."""
         out = self.arrays["word"][rows[words]]
-        for i in range(RUNS):
-            out += self.arrays["run"][batch.runs[words, i]]
+        runs, word = batch.runs_of(words)
+        for low in range(0, len(runs), BLOCK):
+            own = word[low:low + BLOCK]
+            start = np.flatnonzero(np.diff(own, prepend=-1))
+            out[own[start]] += np.add.reduceat(self.arrays["run"][runs[low:low + BLOCK]], start, axis=0)
         return out
 
     def read(self, batch: Batch, rows: np.ndarray, windows: np.ndarray, heard: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -158,12 +170,12 @@ class Network:
                 gradients, d_x = self.gradients(d_score, kept)
                 d_x *= heard[:, :, None]
                 rows, d_words = by_row(number.ravel(), d_x.reshape(-1, 6 * SIZE))
-                own_rows, runs = word_rows[distinct[rows]], batch.runs[distinct[rows]]
+                own_rows, (runs, word) = word_rows[distinct[rows]], batch.runs_of(distinct[rows])
                 if own_rows.any():
                     gradients["word"] = by_row(own_rows[own_rows > 0], d_words[own_rows > 0])
                 used = trained[runs]
                 if used.any():
-                    gradients["run"] = by_row(runs[used], np.repeat(d_words, used.sum(axis=1), axis=0))
+                    gradients["run"] = by_row(runs[used], d_words[word[used]])
                 optimiser.update(gradients)
 
     def score(self, texts: pa.Array, lanes: int = 2048) -> np.ndarray:

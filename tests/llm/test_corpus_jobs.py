@@ -261,6 +261,16 @@ def test_toxicity_learns_from_long_texts():
     assert unseen[0] > 0.5 > unseen[1]
 
 
+def test_toxicity_reads_words_to_their_end():
+    # Made-up insults at the end of long compounds.
+    stem = lambda: "".join(RNG.choice(list("abcdefghij"), 16))
+    texts = [prose(20) + f" {stem()}{'grumbling' if i % 4 == 0 else stem()} " + prose(20) for i in range(600)]
+    network = toxicity.Network()
+    network.train(pa.array(texts), np.array([float("grumbl" in t) for t in texts], np.float32))
+    unseen = network.score(pa.array([f"{prose(20)} {stem()}grumbling {prose(20)}", f"{prose(20)} {stem()}{stem()} {prose(20)}"]))
+    assert unseen[0] > 0.5 > unseen[1]
+
+
 @pytest.mark.parametrize("job", [
     lambda d: quality_rules.judge(quality_rules.measure(d)), near_duplicates.near_duplicate_groups, repeated_passages.remove_repeats, personal_data.find_personal_data,
     lambda d: mixing.mix_sources(d, mixing.flattened_weights(d)), lambda d: language_model.score_documents(d, d), lambda d: toxicity.score_toxicity(d, d.withColumn("toxic", F.lit(1))),
