@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revbridge.llm import language_model, mixing, near_duplicates, packing, personal_data, quality_rules, repeated_passages, token_counts, toxicity, vector_search
+from revbridge.llm import language_model, mixing, near_duplicates, packing, personal_data, quality_rules, repeated_passages, token_alignment, token_counts, toxicity, vector_search
 
 CONTEXT_TOKENS = 512
 MIN_WORDS = 50
@@ -103,3 +103,12 @@ def document_personal_data(spark: SparkSession, location: str) -> DataFrame:
     count = lambda n: F.size(F.filter("entities", lambda s: s["kind"] == n)).cast("long")
     counts = [count(n).alias(f"n_{kind}") for n, kind in enumerate(personal_data.PATTERNS)]
     return found.select("document.doc_id", *counts, F.sha2(listed("entities"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def aligned_tokenizers(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's tokens by two tokenizers: common groups, links, and how usual these links are in the corpus."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    aligned = token_alignment.align_tokens(table(spark, location, "documents"), *files)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    strength = token_alignment.link_strength(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "pairs", "times"), token_alignment.pair_width(*files))
+    return strength.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
