@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revbridge.llm import language_model, mixing, near_duplicates, packing, personal_data, quality_rules, repeated_passages, token_alignment, token_counts, toxicity, vector_search
+from revbridge.llm import language_model, lexical_search, mixing, near_duplicates, packing, personal_data, quality_rules, repeated_passages, token_alignment, token_counts, toxicity, vector_search
 
 CONTEXT_TOKENS = 512
 MIN_WORDS = 50
@@ -112,3 +112,8 @@ def aligned_tokenizers(spark: SparkSession, location: str) -> DataFrame:
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
     strength = token_alignment.link_strength(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "pairs", "times"), token_alignment.pair_width(*files))
     return strength.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def benchmark_matches(spark: SparkSession, location: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by weighted common terms."""
+    return lexical_search.rank_documents(table(spark, location, "documents"), table(spark, location, "benchmark"))

@@ -9,7 +9,6 @@ each step moves the side that lags behind.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
@@ -25,6 +24,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from revbridge.llm.batches import slices
 from revbridge.llm.pieces import plain_check
+from revbridge.llm.rows import Rows
 from revbridge.llm.storage import store
 from revbridge.llm.token_counts import SPACE_RUNS
 
@@ -43,25 +43,6 @@ def bytes_of_symbols() -> dict[str, int]:
     return {symbol: byte for c in samples for symbol, byte in zip(split.pre_tokenize_str(c)[0][0], c.encode())}
 
 
-@dataclass
-class Rows:
-    """Arrays of different lengths, one after the other in ``values``; row ``i`` is ``first[i]:first[i + 1]``."""
-
-    values: np.ndarray
-    first: np.ndarray
-
-    @classmethod
-    def of(cls, rows: list[list[int]]) -> Rows:
-        return cls(np.fromiter(chain.from_iterable(rows), np.int64), np.append(0, np.cumsum([len(r) for r in rows], dtype=np.int64)))
-
-    def then(self, other: Rows) -> Rows:
-        return Rows(np.append(self.values, other.values), np.append(self.first, other.first[1:] + self.first[-1]))
-
-    def take(self, rows: np.ndarray) -> Rows:
-        first = np.append(0, np.cumsum(self.first[rows + 1] - self.first[rows]))
-        return Rows(self.values[np.arange(first[-1]) + np.repeat(self.first[rows] - first[:-1], np.diff(first))], first)
-
-
 class Encoder:
     """Token ids of texts and the bytes that each id stands for, for a byte-level and a sentence-piece tokenizer.
 

@@ -95,10 +95,14 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def scan_words(texts: pa.Array, lower: bool = False) -> Words:
+#: For each byte, whether it lies between words.
+WHITE_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+
+
+def scan_words(texts: pa.Array, lower: bool = False, between: np.ndarray = WHITE_SPACE) -> Words:
     """Split every whole text into words; ``lower`` makes A-Z equal to a-z in the hashes."""
     data, offsets = text_buffers(texts)
-    space = (data == 32) | ((data >= 9) & (data <= 13))
+    space = between[data]
     breaks = np.ones(len(data) + 1, bool)  # a word never runs from one text into the next
     breaks[1:] = False
     breaks[offsets] = True
