@@ -33,7 +33,11 @@ LANE_BYTES = 1024
 #: Pairs of ids whose counts every task may hold; rarer pairs are looked up by a join.
 LOOKUP_PAIRS = 500_000
 #: Tokens of known words and texts that a task keeps before it starts anew.
-KNOWN_TOKENS = 4_000_000
+KNOWN_TOKENS = 3_000_000
+#: New words that are encoded in one call.
+RUN_WORDS = 500
+#: Bytes of text that are aligned together.
+SLICE_BYTES = 2 << 20
 
 
 def bytes_of_symbols() -> dict[str, int]:
@@ -72,36 +76,48 @@ class Encoder:
         return bytes([int(piece[3:5], 16)]) if self.pieces.is_byte(i) else piece.replace("▁", " ").encode()
 
     def _forget(self) -> None:
-        self.known, self.a, self.b, self.spelt = {}, Rows.of([]), Rows.of([]), np.zeros(0, bool)
-
-    def _learn(self, parts: list[str]) -> None:
-        """Encode ``parts``, each after a space, and check that the ids spell just that."""
-        a = [e.ids for e in self.level.encode_batch_fast([" " + t for t in parts], add_special_tokens=False)]
-        b = self.pieces.encode(parts, num_threads=1)
+        empty = Rows(np.zeros(0, np.int32), np.zeros(1, np.int64))
+        self.known, self.a, self.b, self.spelt = {}, empty, empty, np.zeros(0, bool)
+
+    def _learn(self, runs: list[list[str]]) -> None:
+        """Encode each run of words, or a single text, after a space, and tell its parts apart by their bytes."""
+        joined = [" ".join(run) for run in runs]
+        a = [e.ids for e in self.level.encode_batch_fast([" " + t for t in joined], add_special_tokens=False)]
+        b = self.pieces.encode(joined, num_threads=1)
         spell = lambda table, ids: b"".join(map(table.__getitem__, ids))
-        spelt = [spell(self.bytes_a, x) == b" " + t.encode() == spell(self.bytes_b, y) for t, x, y in zip(parts, a, b)]
-        self.known.update(zip(parts, range(len(self.known), len(self.known) + len(parts))))
-        self.a, self.b, self.spelt = self.a.then(Rows.of(a)), self.b.then(Rows.of(b)), np.append(self.spelt, spelt)
-
-    def _parts(self, text: str) -> list[str]:
-        words = self.by_words and text[:1] != " " != text[-1:] and self.is_plain(text) and not any(s in text for s in SPACE_RUNS)
-        return text.split(" ") if words and text else [text] if text else []
+        spelt = [spell(self.bytes_a, x) == b" " + t.encode() == spell(self.bytes_b, y) for t, x, y in zip(joined, a, b)]
+        again = [[part] for run, good in zip(runs, spelt) if not good and len(run) > 1 for part in run]
+        parts = [(part, good) for run, good in zip(runs, spelt) if good or len(run) == 1 for part in run]
+        ends = np.cumsum([good and len(part.encode()) + 1 for part, good in parts])
+        for name, length, ids in (("a", self.length_a, a), ("b", self.length_b, b)):
+            ids = np.fromiter(chain.from_iterable(i for i, good in zip(ids, spelt) if good), np.int32)
+            rows = Rows(ids, np.append(0, np.searchsorted(np.cumsum(length[ids]), ends, "right")))
+            setattr(self, name, getattr(self, name).then(rows))
+        self.known.update(zip((part for part, _ in parts), range(len(self.known), len(self.known) + len(parts))))
+        self.spelt = np.append(self.spelt, [good for _, good in parts])
+        if again:
+            self._learn(again)
+
+    def _in_words(self, text: str) -> bool:
+        return bool(text) and self.by_words and text[0] != " " != text[-1] and self.is_plain(text) and not any(s in text for s in SPACE_RUNS)
 
     def __call__(self, texts: list[str]) -> tuple[Rows, Rows]:
         """Ids of whole texts by either tokenizer; none for texts that are empty or that either one changes."""
         if len(self.a.values) > KNOWN_TOKENS:
             self._forget()
-        parts = [self._parts(t) for t in texts]
-        new = set(chain.from_iterable(parts)).difference(self.known)
-        if new:
-            self._learn(sorted(new))
+        words = [self._in_words(t) for t in texts]
+        parts = [t.split(" ") if split else [t] if t else [] for t, split in zip(texts, words)]
+        new = sorted(set(chain.from_iterable(p for p, split in zip(parts, words) if split)).difference(self.known))
+        whole = {t for t, split in zip(texts, words) if t and not split}.difference(self.known, new)
+        if new or whole:
+            self._learn([new[i:i + RUN_WORDS] for i in range(0, len(new), RUN_WORDS)] + [[t] for t in sorted(whole)])
         number = np.fromiter(map(self.known.__getitem__, chain.from_iterable(parts)), np.int64)
         text = np.repeat(np.arange(len(texts)), [len(p) for p in parts])
         changed = np.bincount(text[~self.spelt[number]], minlength=len(texts)) > 0
         number, text = number[~changed[text]], text[~changed[text]]
         bounds = np.searchsorted(text, np.arange(len(texts) + 1))
         a, b = self.a.take(number), self.b.take(number)
-        return Rows(a.values, a.first[bounds]), Rows(b.values, b.first[bounds])
+        return Rows(a.values.astype(np.int64), a.first[bounds]), Rows(b.values.astype(np.int64), b.first[bounds])
 
 
 @lru_cache(maxsize=1)
@@ -208,7 +224,7 @@ def align_tokens(docs: DataFrame, level_file: str, piece_file: str, key: str = "
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(level, pieces)
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE_BYTES):
             found = align(encode, [t or "" for t in batch.column(1).to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column(0), *found.values()], [key, *found])
 
