@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revbridge.llm.batches import slices
 from revbridge.llm.recurrent import Adam, backward, by_row, forward
 from revbridge.llm.storage import store
 from revbridge.llm.words import scan_words
@@ -46,7 +47,7 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def count_tokens(docs: DataFrame) -> DataFrame:
     """``(hash, ending, n)`` of every distinct token of the rows ``(id, text)``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             hashes, ending, _ = tokens(batch.column(1))
             distinct, first, n = np.unique(hashes, return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(ending[first].astype(np.int32)), pa.array(n)], ["hash", "ending", "n"])
@@ -244,7 +245,7 @@ def score_documents(docs: DataFrame, training: DataFrame, key: str = "doc_id", t
     end = int(model.symbols(rank, np.array([0]))[0])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             hashes, ending, first = tokens(batch.column(1))
             symbols = model.symbols(words.find(hashes)[1], ending).astype(np.int32)
             yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(symbols))], ["symbols"])
@@ -254,7 +255,7 @@ def score_documents(docs: DataFrame, training: DataFrame, key: str = "doc_id", t
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         divisor = np.log10(words.total + SMOOTHING * (words.distinct + 1))
-        for batch in batches:
+        for batch in slices(batches, limit=8 << 20):
             hashes, ending, first = tokens(batch.column(1))
             n, rank = words.find(hashes)
             symbols, known = model.symbols(rank, ending), n >= 0

@@ -90,8 +90,7 @@ def document_likelihood(spark: SparkSession, location: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, location: str) -> DataFrame:
     """Probability of every document being toxic, learned from four fifths of the labelled ones."""
     docs = table(spark, location, "documents").select("doc_id", "text")
-    labelled = docs.where(~held_out(5)).join(table(spark, location, "labels").select("doc_id", "toxic"), "doc_id")
-    scored = toxicity.score_toxicity(docs, labelled)
+    scored = toxicity.score_toxicity(docs, table(spark, location, "labels").where(~held_out(5)))
     return scored.select("doc_id", held_out(5).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

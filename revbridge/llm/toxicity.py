@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revbridge.llm.batches import slices
 from revbridge.llm.recurrent import Adam, backward, by_row, forward, sigmoid
 from revbridge.llm.words import Words, mix, scan_words
 
-TRAIN_DOCS, TRAIN_WINDOWS, EPOCHS, BATCH = 8000, 8, 6, 128
+TRAIN_DOCS, EPOCHS, BATCH = 8000, 6, 128
 LEAST_DOCS, DROPOUT = 5, 0.3
 WINDOW, STRIDE, SIZE = 48, 36, 8
 WORD_ROWS, RUN_ROWS, RUN_BYTES = 1 << 14, 1 << 16, 6
@@ -146,8 +147,7 @@ class Network:
     def train(self, texts: pa.Array, toxic: np.ndarray, seed: int = 11) -> None:
         """Learns from the most toxic window of each text.
 
-        Each round scores all windows of toxic texts. Of harmless ones every window is harmless, so it takes at
-        most ``TRAIN_WINDOWS`` of them at random.
+        Each round scores all windows of all texts.
         """
         batch, rng, optimiser = Batch(texts), np.random.default_rng(seed), Adam(self.arrays, 0.01)
         windows = np.bincount(batch.text, minlength=len(texts))
@@ -158,8 +158,8 @@ class Network:
             rng.shuffle(usable)
             for low in range(0, len(usable), BATCH):
                 docs = usable[low:low + BATCH]
-                taken = np.where(toxic[docs] > 0, windows[docs], np.minimum(windows[docs], TRAIN_WINDOWS))
-                own = np.concatenate([first[d] + rng.choice(windows[d], n, replace=False) for d, n in zip(docs, taken, strict=True)])
+                taken = windows[docs]
+                own = np.concatenate([np.arange(first[d], first[d] + windows[d]) for d in docs])
                 doc = np.repeat(np.arange(len(docs)), taken)
                 heard = rng.random((WINDOW, len(own)), np.float32) >= DROPOUT  # so that no single word decides
                 score = np.concatenate([self.pool(*self.read(batch, word_rows, own[i:i + LANES], heard[:, i:i + LANES])[:2])[0] for i in range(0, len(own), LANES)])
@@ -191,21 +191,23 @@ class Network:
         return sigmoid(np.where(np.isfinite(best), best, float(self.arrays["bias"][0])))
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` and ``score``, the probability of being toxic from 0 to 1, for every whole text of ``docs``.
 
-    ``labelled`` has ``text`` and ``toxic`` (0 or 1); the driver learns from at most ``TRAIN_DOCS`` of its
-    rows, chosen by a hash of the text. Rows without a label are left out of it; without any, all texts get
-    nearly the same score. Null counts as an empty text. Repeated rows and null keys are scored like others;
-    other columns are ignored.
+    ``labels`` has ``key`` and ``toxic`` (0 or 1). The driver learns from the texts of at most ``TRAIN_DOCS`` of its
+    rows, chosen by a hash of the key; only these texts are fetched. Rows without a label or a text are left out; without
+    any, all texts get nearly the same score. Null counts as an empty text. Repeated rows and null keys are scored
+    like others; other columns are ignored.
     """
-    known = labelled.where("toxic is not null").select(F.coalesce(text, F.lit("")).alias("text"), F.col("toxic").cast("float").alias("toxic"))
-    sample = known.orderBy(F.xxhash64("text"), "text").limit(TRAIN_DOCS).toArrow()
+    known = labels.where("toxic is not null").select(key, F.col("toxic").cast("float").alias("toxic"))
+    chosen = known.orderBy(F.xxhash64(key), key).limit(TRAIN_DOCS)
+    texts = docs.select(key, F.coalesce(text, F.lit("")).alias("text"))
+    sample = texts.join(F.broadcast(chosen), key).orderBy(F.xxhash64(key), "text").toArrow()
     network = Network()
     network.train(sample["text"].combine_chunks(), sample["toxic"].to_numpy())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, limit=8 << 20):
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(network.score(batch.column(1)).astype(np.float64))], [key, "score"])
 
     return docs.select(key, text).mapInArrow(score, docs.select(key).schema.add("score", "double"))
