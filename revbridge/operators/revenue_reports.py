@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revbridge.functions import months_between_whole, zero_if_null
-from revbridge.operators.revenue import BRIDGE_NAMES, BRIDGE_TYPES
+from revbridge.operators.accounts import churn_totals
+from revbridge.operators.revenue import BRIDGE_NAMES, BRIDGE_TYPES, latest_churn_per_month
 from revbridge.schemas import MONEY_SUM
+from revbridge.settings import DEFAULT_END_MONTH, DEFAULT_START_MONTH
 
 SEGMENT_COLUMNS = ("industry", "country", "signup_plan_tier", "referral_source")
 
@@ -180,15 +182,12 @@ def reactivation_gaps(account_months: DataFrame) -> DataFrame:
     )
 
 
-def upgrade_flag_vs_expansion(account_monthly: DataFrame, changes: DataFrame) -> DataFrame:
+def upgrade_flag_vs_expansion(account_months: DataFrame) -> DataFrame:
     """Agreement of source upgrade/downgrade flags with derived expansion/contraction.
 
-    Distinct movement rows are joined to distinct account-month rows; an
-    account counts under a condition when any of its rows that month meets it.
+    ``account_months`` has one row per distinct account and month, with its
+    flag counts and its movement against the month before.
     """
-    flags = account_monthly.select("account_id", "month_date", "upgrade_event_count",
-                                   "downgrade_event_count").distinct()
-    moves = changes.select("account_id", "month_date", "movement_type").distinct()
     expansion = F.col("movement_type") == "expansion"
     contraction = F.col("movement_type") == "contraction"
     upgraded = F.col("upgrade_event_count") > 0
@@ -201,9 +200,7 @@ def upgrade_flag_vs_expansion(account_monthly: DataFrame, changes: DataFrame) ->
         "contraction_with_downgrade": contraction & downgraded,
         "downgrade_without_contraction": downgraded & ~contraction,
     }
-    per_account = moves.join(flags, ["account_id", "month_date"]).groupBy("month_date", "account_id").agg(
-        *[F.bool_or(cond).alias(name) for name, cond in conditions.items()])
-    return per_account.groupBy("month_date").agg(*[F.count_if(F.col(n)).alias(n) for n in conditions])
+    return account_months.groupBy("month_date").agg(*[F.count_if(cond).alias(name) for name, cond in conditions.items()])
 
 
 PERCENTILE_ACCURACY = 10000
@@ -228,19 +225,22 @@ def mrr_distribution_percentiles(account_months: DataFrame, accuracy: int = PERC
     )
 
 
-def refund_reconciliation(dim: DataFrame, detail: DataFrame) -> DataFrame:
-    """All-time refunds of the dimension against refunds visible in the detail."""
-    dimension = (
-        dim.select("account_id", "churn_event_count", "total_refunded_usd").distinct()
-        .where(F.col("churn_event_count") > 0)
-    )
-    visible = detail.distinct().groupBy("account_id").agg(
+def refund_reconciliation(account_ids: DataFrame, churn_events: DataFrame, start_month=DEFAULT_START_MONTH,
+                          end_month=DEFAULT_END_MONTH) -> DataFrame:
+    """All-time refunds of each account against those that the waterfall detail shows.
+
+    The detail shows the refund of a month's latest event.  Both sides are computed from the churn events for
+    distinct ``account_ids``, so an account listed twice counts once and no account-month grid is needed.
+    """
+    known = churn_events.join(account_ids, "account_id", "left_semi")
+    dimension = churn_totals(known)
+    visible = latest_churn_per_month(known, start_month, end_month).groupBy("account_id").agg(
         F.sum("churn_refund_amount_usd").alias("detail_refund"))
     return dimension.join(visible, "account_id", "left").select(
         "account_id",
-        F.col("total_refunded_usd").cast(MONEY_SUM).alias("dimension_refund"),
+        zero_if_null("total_refunded_usd", MONEY_SUM).alias("dimension_refund"),
         zero_if_null("detail_refund", MONEY_SUM).alias("detail_refund"),
-        (F.col("total_refunded_usd") - zero_if_null("detail_refund", MONEY_SUM)).cast(MONEY_SUM)
+        (zero_if_null("total_refunded_usd", MONEY_SUM) - zero_if_null("detail_refund", MONEY_SUM)).cast(MONEY_SUM)
         .alias("hidden_refund"),
     )
 

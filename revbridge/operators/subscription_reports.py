@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from revbridge.functions import zero_if_null
 from revbridge.schemas import MONEY_SUM
+from revbridge.settings import as_date
 
 OPEN_END = dt.date(9999, 12, 31)
 
@@ -137,3 +139,37 @@ def plan_tier_mix(sub_months: DataFrame) -> DataFrame:
         F.count_if(F.col("trial") & F.col("subscription_id").isNotNull()).alias("trial_subscriptions"),
         F.coalesce(F.sum("mrr"), F.lit(0)).cast(MONEY_SUM).alias("tier_mrr"),
     )
+
+
+OUTLOOK_MONTHS = 12
+
+
+def committed_revenue_outlook(subscriptions: DataFrame, accounts: DataFrame, as_of) -> DataFrame:
+    """MRR under contract at the end of ``as_of``, month by month for a year, and what runs out.
+
+    Subscriptions are summed once by the month in which they end; what is left in a month is the starting total
+    less all that has ended before, so no subscription is repeated per month.  Nothing is assumed to renew.
+    """
+    last = as_date(as_of)
+    first = last + dt.timedelta(days=1)
+    if first.day != 1:
+        raise ValueError(f"{last} is not the last day of a month")
+    months = F.sequence(F.lit(first), F.add_months(F.lit(first), OUTLOOK_MONTHS - 1), F.expr("INTERVAL 1 MONTH"))
+    in_force = (F.col("start_date") <= F.lit(last)) & (F.col("end_date").isNull() | (F.col("end_date") > F.lit(last)))
+    counted = subscriptions.where(in_force).join(accounts.select("account_id").distinct(), "account_id", "left_semi")
+    ends = F.when(F.col("end_date") < F.add_months(F.lit(first), OUTLOOK_MONTHS), F.trunc("end_date", "month"))
+    ending = counted.groupBy(ends.alias("ends")).agg(
+        zero_if_null(F.sum("revenue_mrr_amount"), MONEY_SUM).alias("expiring_mrr"),
+        zero_if_null(F.sum(F.when(F.col("auto_renew_flag"), F.col("revenue_mrr_amount"))), MONEY_SUM).alias("auto_renew_mrr"),
+        F.count_distinct("account_id").alias("expiring_accounts"),
+    )
+    calendar = subscriptions.sparkSession.range(1).select(F.explode(months).alias("month_date"))
+    balance = calendar.join(ending, F.col("month_date") == F.col("ends"), "full")
+    # At most one row for each month and one for all that lasts longer.
+    everything, before = Window.partitionBy(), Window.orderBy(F.asc_nulls_last("month_date")).rowsBetween(Window.unboundedPreceding, -1)
+    left = zero_if_null(F.sum("expiring_mrr").over(everything), MONEY_SUM) - zero_if_null(F.sum("expiring_mrr").over(before), MONEY_SUM)
+    return balance.select(
+        "month_date", left.cast(MONEY_SUM).alias("committed_mrr"),
+        zero_if_null("expiring_mrr", MONEY_SUM).alias("expiring_mrr"), zero_if_null("auto_renew_mrr", MONEY_SUM).alias("auto_renew_mrr"),
+        zero_if_null("expiring_accounts", T.LongType()).alias("expiring_accounts"),
+    ).where(F.col("month_date").isNotNull()).orderBy("month_date")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revbridge.functions import month_of, zero_if_null
+from revbridge.session import pin_table
 
 USAGE_COLUMNS = ("usage_id", "subscription_id", "usage_date", "feature_name", "usage_count",
                  "usage_duration_secs", "error_count", "is_beta_feature", "loaded_at")
@@ -139,27 +140,24 @@ def exact_copies(usage: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split_copies(copy_counts(usage))
 
 
+def subscription_periods(subscriptions: DataFrame) -> DataFrame:
+    """Each subscription id once, with the distinct periods of its rows as an array."""
+    period = F.struct(F.col("start_date").alias("first"), F.col("end_date").alias("last"))
+    return subscriptions.where(F.col("subscription_id").isNotNull()).groupBy("subscription_id").agg(
+        F.collect_set(period).alias("periods"))
+
+
 def usage_outside_subscription(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Usage on days no subscription row with its id was active, or of unknown subscriptions.
 
-    Expressed as an anti join whose condition carries the period test, so
-    each usage row is kept or dropped once, whatever the number of
-    subscription rows sharing its id.
+    The periods are stored first.  Usage then meets a plain table in a single join, whose partitions Spark splits
+    where one subscription holds a large share of all rows.
     """
-    periods = subscriptions.select(
-        F.col("subscription_id").alias("p_id"), F.col("start_date").alias("p_start"),
-        F.col("end_date").alias("p_end"),
-    )
-    in_period = (
-        (F.col("subscription_id") == F.col("p_id"))
-        & F.col("p_start").isNotNull()
-        & (F.col("p_start") <= F.col("usage_date"))
-        & (F.col("p_end").isNull() | (F.col("usage_date") <= F.col("p_end")))
-    )
-    outside = usage.where(F.col("usage_date").isNotNull()).join(periods, in_period, "left_anti")
-    known = subscriptions.select(F.col("subscription_id").alias("k_id")).distinct() \
-        .withColumn("known", F.lit(True))
-    return outside.join(known, F.col("subscription_id") == F.col("k_id"), "left").select(
+    periods = pin_table(subscription_periods(subscriptions), "subscription-periods")
+    day = F.col("usage_date")
+    active = F.exists("periods", lambda p: (p["first"] <= day) & (p["last"].isNull() | (day <= p["last"])))
+    joined = usage.where(day.isNotNull()).join(periods, "subscription_id", "left")
+    return joined.where(~F.coalesce(active, F.lit(False))).select(
         "usage_id", "subscription_id", "usage_date", "usage_count",
-        F.when(F.col("known"), F.lit("outside_period")).otherwise(F.lit("unknown_subscription")).alias("issue"),
+        F.when(F.col("periods").isNull(), F.lit("unknown_subscription")).otherwise(F.lit("outside_period")).alias("issue"),
     )

@@ -358,7 +358,7 @@ ROW_LEVEL = {
 }
 
 
-def _violation_counts(datasets: dict[str, DataFrame], checks) -> DataFrame:
+def violation_counts(datasets: dict[str, DataFrame], checks) -> DataFrame:
     """(check_id, violations) for every check.
 
     Row-level checks of one dataset share a single aggregate (one scan); the
@@ -389,7 +389,7 @@ def quality_report(datasets: dict[str, DataFrame], checks=DECLARED_CHECKS) -> Da
     The violation counts of all checks are computed in one job; only the
     55-row report reaches the Spark driver.
     """
-    counts = _violation_counts(datasets, checks)
+    counts = violation_counts(datasets, checks)
     spark = next(iter(datasets.values())).sparkSession
     meta = spark.createDataFrame(
         [(i, c.dataset, c.column, c.kind, c.severity) for i, c in enumerate(checks, start=1)],

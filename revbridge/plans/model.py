@@ -1,8 +1,8 @@
 """The dataset model: every staged, intermediate and mart dataset of one run.
 
 :class:`RevenueModel` wires the operators together in dependency order, as
-lazy DataFrames.  Nothing runs until a caller collects or writes a dataset;
-each dataset is built once per model object.
+lazy DataFrames.  Nothing but the small context of tickets runs until a caller
+collects or writes a dataset; each dataset is built once per model object.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from revbridge.operators import accounts as acct
 from revbridge.operators import revenue as rev
 from revbridge.operators import staging as stg
+from revbridge.session import pin_table
 from revbridge.settings import DEFAULT_END_MONTH, DEFAULT_START_MONTH, check_window
 from revbridge.sources import RawTables, read_raw
 
@@ -107,10 +108,18 @@ class RevenueModel:
         """The bridge, fed from weighted movements: it needs none of the detail's joins."""
         return rev.mrr_waterfall_monthly(rev.with_listing_weight(self.account_mrr_changes), weight="weight")
 
+    @cached_property
+    def ticket_context(self) -> DataFrame:
+        """Industry and current plan per account row, stored when first used.
+
+        Tickets then meet a plain table, not the result of another join, so Spark can split the partition of an
+        account with very many tickets.
+        """
+        return pin_table(acct.account_context(self.stg_accounts, self.stg_subscriptions), "ticket-context")
+
     @cached_property
     def support_ticket_facts(self) -> DataFrame:
-        context = acct.account_context(self.stg_accounts, self.stg_subscriptions)
-        return acct.support_ticket_facts(self.stg_support_tickets, context)
+        return acct.support_ticket_facts(self.stg_support_tickets, self.ticket_context)
 
     @cached_property
     def feature_usage_monthly(self) -> DataFrame:

@@ -22,6 +22,7 @@ from revbridge.settings import (
     PLAN_TIERS,
     TICKET_PRIORITIES,
 )
+from revbridge.sources import RawTables
 from revbridge.sources.marts import read_mart, write_marts
 
 MART_COLUMNS = {
@@ -120,8 +121,9 @@ def usage_exact_dedupe(spark: SparkSession, location: str, destination: str | No
 
 
 def _present(parent: DataFrame, field: str, alias: str) -> DataFrame:
-    return parent.select(F.col(field).alias(alias)).where(F.col(alias).isNotNull()).distinct() \
-        .withColumn(f"{alias}_found", F.lit(True))
+    """The distinct parent keys, stored so that Spark can split the join of a key with very many children."""
+    keys = parent.select(F.col(field).alias(alias)).where(F.col(alias).isNotNull()).distinct()
+    return pin_table(keys, "parent-keys").withColumn(f"{alias}_found", F.lit(True))
 
 
 def row_failures(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -214,7 +216,18 @@ def clean_rows(spark: SparkSession, destination: str, name: str) -> DataFrame:
     return _outcome(spark, destination, name, "clean", RAW_SCHEMAS[name].fieldNames())
 
 
+def stage_clean_rows(spark: SparkSession, destination: str, start_month=DEFAULT_START_MONTH,
+                     end_month=DEFAULT_END_MONTH) -> RevenueModel:
+    """The dataset model over the rows that passed, with its staged tables registered as views ``stg_...``."""
+    clean = RawTables(**{name: clean_rows(spark, destination, name) for name in RAW_SCHEMAS})
+    model = RevenueModel(clean, start_month, end_month)
+    register_views({f"stg_{name}": getattr(model, f"stg_{name}") for name in RAW_SCHEMAS})
+    return model
+
+
 def bad_row_quarantine(spark: SparkSession, location: str, destination: str | None = None) -> DataFrame:
-    """Quarantine failing raw rows under ``destination`` and list them with their reasons."""
+    """Quarantine failing raw rows under ``destination``, stage the others and list the failures with their reasons."""
     destination = destination or fresh_folder(spark, "quarantine")
-    return quarantine(RevenueModel.load(spark, location).raw.as_dict(), destination)
+    failures = quarantine(RevenueModel.load(spark, location).raw.as_dict(), destination)
+    stage_clean_rows(spark, destination)
+    return failures

@@ -62,8 +62,7 @@ def reactivation_gaps(spark: SparkSession, location: str) -> DataFrame:
 
 def upgrade_flag_vs_expansion(spark: SparkSession, location: str) -> DataFrame:
     """How far source upgrade/downgrade flags agree with derived expansion/contraction."""
-    m = RevenueModel.load(spark, location)
-    return rr.upgrade_flag_vs_expansion(m.account_monthly_mrr, m.account_mrr_changes)
+    return rr.upgrade_flag_vs_expansion(RevenueModel.load(spark, location).account_months)
 
 
 def mrr_distribution_percentiles(spark: SparkSession, location: str) -> DataFrame:
@@ -74,7 +73,7 @@ def mrr_distribution_percentiles(spark: SparkSession, location: str) -> DataFram
 def refund_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """All-time refunds in the dimension against refunds visible in the detail."""
     m = RevenueModel.load(spark, location)
-    return rr.refund_reconciliation(m.dim_accounts, m.mrr_waterfall_detail)
+    return rr.refund_reconciliation(m.account_ids, m.stg_churn_events, m.start_month, m.end_month)
 
 
 def churn_reason_monthly(spark: SparkSession, location: str) -> DataFrame:
@@ -225,3 +224,25 @@ def mrr_volume_monitor(spark: SparkSession, location: str) -> DataFrame:
 def mrr_waterfall_quarterly(spark: SparkSession, location: str) -> DataFrame:
     """The MRR bridge per calendar quarter of the reporting window, in quarter order."""
     return rr.mrr_waterfall_quarterly(RevenueModel.load(spark, location).mrr_waterfall_monthly)
+
+
+def account_health_score(spark: SparkSession, location: str) -> DataFrame:
+    """Revenue, usage and support scores of every paying account and month, naming the weakest."""
+    m = RevenueModel.load(spark, location)
+    days = health.usage_day_bits(m.raw.feature_usage, m.raw.subscriptions)
+    return health.account_health_score(m.account_months, days, m.stg_support_tickets)
+
+
+def activity_before_movements(spark: SparkSession, location: str) -> DataFrame:
+    """Usage and support activity in the six months before accounts churn, shrink, grow or stay."""
+    return health.activity_before_movements(account_month_activity(spark, location))
+
+
+# Default balance date of the outlook: the last day of the default reporting window.
+DEFAULT_OUTLOOK_DATE = dt.date(2024, 12, 31)
+
+
+def committed_revenue_outlook(spark: SparkSession, location: str, as_of=DEFAULT_OUTLOOK_DATE) -> DataFrame:
+    """MRR under contract in each of the twelve months after ``as_of``, what runs out and what renews by itself."""
+    m = RevenueModel.load(spark, location)
+    return sr.committed_revenue_outlook(m.stg_subscriptions, m.stg_accounts, as_of)

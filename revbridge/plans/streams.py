@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revbridge.operators.accounts import account_context
 from revbridge.plans.model import RevenueModel
 from revbridge.session import fresh_folder
 from revbridge.streaming.sources import table_glob
@@ -30,7 +29,7 @@ def ticket_stream_facts(spark: SparkSession, location: str, state_dir: str | Non
     """Catch the ticket facts up with every delivered ticket file, then return all facts written."""
     stream = TicketFactsStream(state_dir or fresh_folder(spark, "ticket-facts"))
     model = RevenueModel.load(spark, location)
-    context = account_context(model.stg_accounts, model.stg_subscriptions)
+    context = model.ticket_context
     query = stream.start(spark, source_path or table_glob(location, "support_tickets"), context)
     query.awaitTermination()
     return stream.read(spark)
