@@ -54,7 +54,7 @@ def usage_day_bits(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
     Usage is reduced to one number per subscription and month before it moves; days that several subscriptions
     of an account share are one bit, so they count once.
     """
-    day = F.shiftleft(F.lit(1), F.dayofmonth("usage_date") - 1)
+    day = F.call_function("shiftleft", F.lit(1), F.dayofmonth("usage_date") - 1)
     monthly = usage.where(F.col("usage_date").isNotNull()).groupBy(
         "subscription_id", month_of("usage_date").alias("month_date")).agg(F.bit_or(day).alias("days"))
     owners = subscriptions.select("subscription_id", "account_id").distinct()
