@@ -1,16 +1,13 @@
 """Incremental maintenance of stored marts.
 
-* :func:`refresh_detail_months` recomputes the waterfall detail from a refresh
-  month on and replaces only those month partitions of the stored table
-  (plus earlier months where accounts appeared since the last build).
-* :func:`upsert_dimension` recomputes only accounts whose inputs changed,
-  detected by comparing per-account fingerprints of the four input tables
-  with the ones stored at the last build, and rewrites only the hash buckets
-  of the stored dimension that hold such accounts.
-
-New content is always staged in a fresh folder under the shared checkpoint
-folder before it replaces stored partitions, so no job reads and overwrites
-the same files, and a failed run leaves the stored table as it was.
+* :func:`refresh_detail_months` recomputes the waterfall detail from a refresh month on and replaces only those
+  month partitions of the stored table.  Accounts that appeared since are added to earlier months as extra files.
+* :func:`upsert_dimension` recomputes only accounts whose inputs changed, detected by comparing per-account
+  fingerprints of the four input tables with the ones stored at the last build.  The dimension lies in hash
+  buckets; those that hold such accounts are written anew beside the old ones and then published together.
+
+New content is always staged in a fresh folder, so no job reads and overwrites the same files.  A failed refresh
+can be run again, and a failed upsert leaves the published dimension as it was.
 """
 
 from __future__ import annotations
@@ -24,46 +21,41 @@ from revbridge.operators import accounts as acct
 from revbridge.operators import revenue as rev
 from revbridge.plans.model import RevenueModel
 from revbridge.schemas import RAW_SCHEMAS
-from revbridge.session import fresh_folder
+from revbridge.session import fresh_folder, pin_table
 from revbridge.settings import as_date
-from revbridge.sources.marts import read_mart, write_mart
+from revbridge.sources.marts import mart_path, read_mart, write_mart
+from revbridge.sources.versions import new_version, publish, read_published
 
 DETAIL = "fct_mrr_waterfall"
 
 
-def _replace_partitions(staged: DataFrame, target: str, partition_col: str, label: str) -> None:
-    """Stage ``staged`` in a fresh folder, then overwrite only the partitions it holds in ``target``."""
-    spark = staged.sparkSession
-    folder = fresh_folder(spark, label)
-    staged.write.mode("overwrite").partitionBy(partition_col).parquet(folder)
-    (spark.read.parquet(folder).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(target))
-
-
 def refresh_detail_months(model: RevenueModel, destination: str, refresh_month) -> None:
     """Replace stored detail months from ``refresh_month`` on with rows from the current tables.
 
     Prior MRR and the earlier-MRR flag of the refreshed months come from the
     current tables, not from stored rows, because the movements are
     recomputed over the whole window; only months from ``refresh_month`` on
-    are written.  Accounts absent from the stored table get rows for every
-    month of the window.
+    are written.  Accounts that an earlier month lacks are appended to it; its
+    files stay as they are.  Appending comes first and adds only what is
+    missing, so a run that stopped in between can be repeated.
     """
     spark = model.spark
     refresh = as_date(refresh_month)
     if not (model.start_month <= refresh <= model.end_month) or refresh.day != 1:
         raise ValueError(f"refresh month {refresh} is not a month of the window")
-    stored = read_mart(spark, destination, DETAIL, rev.DETAIL_COLUMNS)
+    earlier = F.col("month_date") < F.lit(refresh)
+    keys = ["account_id", "month_date"]
+    present = read_mart(spark, destination, DETAIL, keys).where(earlier).distinct()
     fresh = model.mrr_waterfall_detail
-    recent = fresh.where(F.col("month_date") >= F.lit(refresh))
-    known = stored.select("account_id").distinct()
-    newcomers = fresh.where(F.col("month_date") < F.lit(refresh)).join(known, "account_id", "left_anti")
-    # Earlier months that gain rows: at most one value per window month.
-    gaining = newcomers.select("month_date").distinct()
-    kept = stored.where(F.col("month_date") < F.lit(refresh)).join(gaining, "month_date", "left_semi")
-    staged = recent.unionByName(kept).unionByName(newcomers)
-    _replace_partitions(staged.select(*rev.DETAIL_COLUMNS), f"{destination.rstrip('/')}/{DETAIL}",
-                        "month_date", "detail-refresh")
+    missing = fresh.where(earlier).join(present, keys, "left_anti")
+
+    folder, target = fresh_folder(spark, "detail-refresh"), mart_path(destination, DETAIL)
+    changes = fresh.where(~earlier).unionByName(missing).select(*rev.DETAIL_COLUMNS)
+    changes.repartitionByRange("month_date", "account_id").write.partitionBy("month_date").parquet(folder)
+    staged = spark.read.parquet(folder)
+    staged.where(earlier).write.mode("append").partitionBy("month_date").parquet(target)
+    (staged.where(~earlier).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("month_date").parquet(target))
 
 
 def build_detail(model: RevenueModel, destination: str) -> int:
@@ -80,14 +72,15 @@ def incremental_month_refresh(model: RevenueModel, destination: str, refresh_mon
 # Dimension upsert.
 
 DIM = "dim_accounts"
-FINGERPRINTS = "dim_fingerprints"
-BUCKETS = 64
+FINGERPRINTS = "fingerprints"
+BUCKETS = "buckets"
+ACCOUNTS_PER_BUCKET = 100_000
 
 FINGERPRINT_SOURCES = ("accounts", "subscriptions", "churn_events", "support_tickets")
 
 
-def account_bucket(column: str = "account_id", buckets: int = BUCKETS):
-    """Stable hash bucket of an account id; the stored dimension is partitioned by it."""
+def account_bucket(buckets: int, column: str = "account_id"):
+    """Stable hash bucket of an account id, from 0 up to ``buckets``."""
     return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast(T.IntegerType())
 
 
@@ -116,21 +109,53 @@ def _dimension_for(model: RevenueModel, ids: DataFrame | None) -> DataFrame:
     """The dimension computed from the inputs, restricted to ``ids`` when given."""
     def only(df):
         return df if ids is None else df.join(ids, "account_id", "left_semi")
-    dim = acct.dim_accounts(only(model.stg_accounts), only(model.stg_subscriptions),
-                            only(model.stg_churn_events), only(model.stg_support_tickets))
-    return dim.withColumn("account_bucket", account_bucket())
+    return acct.dim_accounts(only(model.stg_accounts), only(model.stg_subscriptions),
+                             only(model.stg_churn_events), only(model.stg_support_tickets))
+
+
+def _bucket_folders(spark: SparkSession, destination: str) -> dict[int, str]:
+    """The folder that holds each bucket of the published dimension."""
+    return dict(map(tuple, read_published(spark, destination, BUCKETS).select("bucket", "folder").collect()))
+
+
+def _publish_buckets(rows: DataFrame, destination: str, folders: dict[int, str], touched, version: str) -> None:
+    """Write ``rows``, all those of the ``touched`` buckets, and publish them with the buckets that stay."""
+    spark = rows.sparkSession
+    buckets = len(folders)
+    # Sorted by bucket rather than in a folder for each, so that a version whose buckets are all empty can be read.
+    (rows.select(*acct.DIM_COLUMNS).withColumn("bucket", account_bucket(buckets)).repartition("bucket")
+     .sortWithinPartitions("bucket").write.parquet(f"{version}/{DIM}"))
+    folders = folders | dict.fromkeys(touched, version)
+    spark.createDataFrame(sorted(folders.items()), "bucket int, folder string").coalesce(1).write.parquet(f"{version}/{BUCKETS}")
+    publish(spark, destination, version)
+
+
+def build_dimension(model: RevenueModel, destination: str, buckets: int | None = None) -> None:
+    """Publish the full dimension and the input fingerprints it reflects.
+
+    The number of buckets follows the number of accounts unless given.  It is stored with the table, and upserts
+    keep to it; build the dimension again once it has outgrown them.
+    """
+    version = new_version(destination)
+    account_fingerprints(model.raw.as_dict()).write.parquet(f"{version}/{FINGERPRINTS}")
+    buckets = buckets or -(-model.account_ids.count() // ACCOUNTS_PER_BUCKET) or 1
+    _publish_buckets(_dimension_for(model, None), destination, dict.fromkeys(range(buckets), version), range(buckets), version)
 
 
-def build_dimension(model: RevenueModel, destination: str) -> None:
-    """Store the full dimension (bucketed by account) and the input fingerprints it reflects."""
-    base = destination.rstrip("/")
-    _dimension_for(model, None).write.mode("overwrite").partitionBy("account_bucket").parquet(f"{base}/{DIM}")
-    account_fingerprints(model.raw.as_dict()).write.mode("overwrite").parquet(f"{base}/{FINGERPRINTS}")
+def _read_buckets(spark: SparkSession, folders: dict[int, str], chosen) -> DataFrame:
+    """The stored dimension rows of the ``chosen`` buckets."""
+    wanted: dict[str, list[int]] = {}
+    for bucket in chosen:
+        wanted.setdefault(folders[bucket], []).append(bucket)
+    parts = [spark.read.parquet(f"{folder}/{DIM}").where(F.col("bucket").isin(own)).select(*acct.DIM_COLUMNS)
+             for folder, own in sorted(wanted.items())]
+    return union_all(parts)
 
 
 def read_dimension(spark: SparkSession, destination: str) -> DataFrame:
-    """The stored dimension in its declared column order (without the bucket column)."""
-    return spark.read.parquet(f"{destination.rstrip('/')}/{DIM}").select(*acct.DIM_COLUMNS)
+    """The published dimension in its declared column order."""
+    folders = _bucket_folders(spark, destination)
+    return _read_buckets(spark, folders, folders)
 
 
 def upsert_dimension(model: RevenueModel, destination: str) -> DataFrame:
@@ -139,49 +164,19 @@ def upsert_dimension(model: RevenueModel, destination: str) -> DataFrame:
     Returns the ids that were recomputed or deleted.
     """
     spark = model.spark
-    base = destination.rstrip("/")
-    # Current fingerprints are staged once: compared now, and stored as the new state at the end.
-    fp_folder = fresh_folder(spark, "dim-fingerprints")
-    account_fingerprints(model.raw.as_dict()).write.mode("overwrite").parquet(fp_folder)
-    current = spark.read.parquet(fp_folder).select("account_id", F.col("fingerprint").alias("now"))
-    previous = spark.read.parquet(f"{base}/{FINGERPRINTS}").select("account_id", F.col("fingerprint").alias("was"))
-    changed = (
-        current.join(previous, "account_id", "full_outer")
-        .where(~F.col("now").eqNullSafe(F.col("was")))
-        .select("account_id")
-    )
-    present = model.stg_accounts.select("account_id").distinct()
-    stored = spark.read.parquet(f"{base}/{DIM}")
-    vanished = stored.select("account_id").distinct().join(present, "account_id", "left_anti")
-    # Stage the touched ids so the comparison runs once and survives the loss of an executor.
-    ids_folder = fresh_folder(spark, "dim-changed")
-    changed.unionByName(vanished).distinct().write.mode("overwrite").parquet(ids_folder)
-    ids = spark.read.schema("account_id string").parquet(ids_folder)
-    if ids.limit(1).count() == 0:
-        return ids
-    buckets = ids.select(account_bucket().alias("account_bucket")).distinct()
-    recomputed = _dimension_for(model, ids.join(present, "account_id", "left_semi"))
-    kept = stored.join(ids, "account_id", "left_anti")
-    target = f"{base}/{DIM}"
-    staged_folder = fresh_folder(spark, "dim-upsert")
-    staged = kept.join(buckets, "account_bucket", "left_semi").select(*acct.DIM_COLUMNS, "account_bucket") \
-        .unionByName(recomputed.select(*acct.DIM_COLUMNS, "account_bucket"))
-    staged.write.mode("overwrite").partitionBy("account_bucket").parquet(staged_folder)
-    staged = spark.read.parquet(staged_folder)
-    emptied = buckets.join(staged.select("account_bucket").distinct(), "account_bucket", "left_anti")
-    if emptied.limit(1).count() == 0:
-        # Only the buckets holding touched accounts are rewritten.
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("account_bucket").parquet(target))
-    else:
-        # Some bucket lost all its accounts; an empty partition cannot be written, so replace the table.
-        full_folder = fresh_folder(spark, "dim-full")
-        kept.select(*acct.DIM_COLUMNS, "account_bucket").unionByName(
-            recomputed.select(*acct.DIM_COLUMNS, "account_bucket")
-        ).write.mode("overwrite").partitionBy("account_bucket").parquet(full_folder)
-        (spark.read.parquet(full_folder).write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy("account_bucket").parquet(target))
-    spark.read.parquet(fp_folder).write.mode("overwrite").parquet(f"{base}/{FINGERPRINTS}")
+    folders, version = _bucket_folders(spark, destination), new_version(destination)
+    # Current fingerprints are stored once: compared now, and kept as the new version's state.
+    account_fingerprints(model.raw.as_dict()).write.parquet(f"{version}/{FINGERPRINTS}")
+    current = spark.read.parquet(f"{version}/{FINGERPRINTS}").select("account_id", F.col("fingerprint").alias("now"))
+    previous = read_published(spark, destination, FINGERPRINTS).select("account_id", F.col("fingerprint").alias("was"))
+    changed = current.join(previous, "account_id", "full_outer").where(~F.col("now").eqNullSafe(F.col("was"))).select("account_id")
+    vanished = read_dimension(spark, destination).select("account_id").join(model.account_ids, "account_id", "left_anti")
+    ids = pin_table(changed.unionByName(vanished).distinct(), "dim-changed")
+    touched = [row.bucket for row in ids.select(account_bucket(len(folders)).alias("bucket")).distinct().collect()]
+    if touched:
+        kept = _read_buckets(spark, folders, touched).join(ids, "account_id", "left_anti")
+        recomputed = _dimension_for(model, ids.join(model.account_ids, "account_id", "left_semi"))
+        _publish_buckets(kept.unionByName(recomputed), destination, folders, touched, version)
     return ids
 
 
