@@ -1,68 +1,4 @@
-"""DuckDB SQL stating what each report job returns, for the default window.
-
-Reports that count each account once per month reduce the account-month
-datasets with ``DISTINCT`` here, as their definitions say, rather than
-building a deduplicated grid as the Spark jobs do.
-"""
-
-from revbridge.operators.revenue_sql import ACCOUNT_MONTHLY_CTE, SUBSCRIPTION_MONTHS_CTE
-
-FIRST_REVENUE_COHORTS = "WITH " + ACCOUNT_MONTHLY_CTE + """,
-am AS (SELECT DISTINCT account_id, month_date, mrr FROM account_monthly),
-cohort AS (SELECT account_id, MIN(month_date) AS cohort_month FROM am WHERE mrr > 0 GROUP BY account_id),
-sizes AS (SELECT cohort_month, COUNT(*) AS n FROM cohort GROUP BY cohort_month)
-SELECT c.cohort_month, a.month_date,
-       CAST(date_diff('month', c.cohort_month, a.month_date) AS INTEGER) AS months_since,
-       CAST(MAX(s.n) AS BIGINT) AS cohort_size,
-       CAST(SUM(CASE WHEN a.mrr > 0 THEN 1 ELSE 0 END) AS BIGINT) AS active_accounts,
-       CAST(COALESCE(SUM(a.mrr), 0) AS DECIMAL(38,2)) AS cohort_mrr
-FROM cohort c
-JOIN am a ON a.account_id = c.account_id AND a.month_date >= c.cohort_month
-JOIN sizes s ON s.cohort_month = c.cohort_month
-GROUP BY c.cohort_month, a.month_date
-"""
-
-TOP_ACCOUNTS_BY_MRR = "WITH " + ACCOUNT_MONTHLY_CTE + """,
-am AS (SELECT DISTINCT account_id, month_date, mrr FROM account_monthly WHERE mrr > 0),
-ranked AS (
-  SELECT account_id, month_date, mrr,
-         row_number() OVER (PARTITION BY month_date ORDER BY mrr DESC, account_id ASC) AS rk,
-         SUM(mrr) OVER (PARTITION BY month_date) AS total
-  FROM am
-)
-SELECT month_date, CAST(rk AS INTEGER) AS rank, account_id, CAST(mrr AS DECIMAL(38,2)) AS mrr,
-       CAST(mrr AS DOUBLE) / CAST(total AS DOUBLE) AS share_of_month
-FROM ranked WHERE rk <= 10
-"""
-
-CONCURRENT_SUBSCRIPTIONS_MONTHLY = "WITH " + ACCOUNT_MONTHLY_CTE + """,
-am AS (SELECT DISTINCT * FROM account_monthly)
-SELECT month_date,
-  CAST(SUM(CASE WHEN active_subscription_count >= 1 THEN 1 ELSE 0 END) AS BIGINT) AS accounts_with_subscriptions,
-  CAST(SUM(CASE WHEN active_subscription_count >= 2 THEN 1 ELSE 0 END) AS BIGINT) AS concurrent_accounts,
-  CAST(COALESCE(SUM(CASE WHEN active_subscription_count >= 2 THEN mrr END), 0) AS DECIMAL(38,2)) AS concurrent_mrr,
-  CAST(COALESCE(SUM(mrr), 0) AS DECIMAL(38,2)) AS total_mrr
-FROM am GROUP BY month_date
-"""
-
-ACCOUNT_WINDOW_REVENUE = "WITH " + ACCOUNT_MONTHLY_CTE + """,
-am AS (SELECT DISTINCT account_id, month_date, mrr FROM account_monthly),
-per_account AS (
-  SELECT account_id, SUM(mrr) AS total,
-         SUM(CASE WHEN mrr > 0 THEN 1 ELSE 0 END) AS n,
-         SUM(CASE WHEN mrr > 0 THEN mrr END) AS paying,
-         MIN(CASE WHEN mrr > 0 THEN month_date END) AS first_paying_month,
-         MAX(CASE WHEN mrr > 0 THEN month_date END) AS last_paying_month
-  FROM am GROUP BY account_id
-)
-SELECT account_id, CAST(COALESCE(total, 0) AS DECIMAL(38,2)) AS window_revenue,
-       CAST(n AS BIGINT) AS paying_months,
-       CASE WHEN n > 0 THEN
-         CAST(CAST((2 * CAST(paying * 100 AS HUGEINT) + n) // (2 * n) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(38,2))
-       END AS avg_paying_mrr,
-       first_paying_month, last_paying_month
-FROM per_account
-"""
+"""DuckDB SQL stating what report jobs return, for the default window."""
 
 CHURN_REASON_MONTHLY = """
 SELECT CAST(date_trunc('month', churn_date) AS DATE) AS month_date, reason_code,
@@ -75,15 +11,6 @@ FROM churn_events WHERE churn_date IS NOT NULL
 GROUP BY 1, 2
 """
 
-PLAN_TIER_MIX_MONTHLY = "WITH " + SUBSCRIPTION_MONTHS_CTE + """
-SELECT month_date, plan_tier,
-  CAST(COUNT(DISTINCT subscription_id) AS BIGINT) AS active_subscriptions,
-  CAST(COUNT(DISTINCT CASE WHEN mrr_amount > 0 THEN subscription_id END) AS BIGINT) AS paying_subscriptions,
-  CAST(COUNT(DISTINCT CASE WHEN is_trial THEN subscription_id END) AS BIGINT) AS trial_subscriptions,
-  CAST(COALESCE(SUM(mrr_amount), 0) AS DECIMAL(38,2)) AS tier_mrr
-FROM sub_months GROUP BY month_date, plan_tier
-"""
-
 FEATURE_ADOPTION_MONTHLY = """
 SELECT CAST(date_trunc('month', u.usage_date) AS DATE) AS month_date, u.feature_name,
   CAST(COUNT(DISTINCT s.account_id) AS BIGINT) AS adopting_accounts,

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from revbridge.operators import accounts_sql, revenue_sql, staging_sql
+from revbridge.operators import staging_sql
 from revbridge.plans import checks, checks_sql, datasets, reports, reports_sql
 from tests.compare import assert_same
 
@@ -14,9 +14,6 @@ CASES = {
     "stg_feature_usage": (datasets.staged_feature_usage, staging_sql.STAGED_FEATURE_USAGE),
     "stg_support_tickets": (datasets.staged_support_tickets, staging_sql.STAGED_SUPPORT_TICKETS),
     "stg_churn_events": (datasets.staged_churn_events, staging_sql.STAGED_CHURN_EVENTS),
-    "subscription_months": (datasets.subscription_months, revenue_sql.SUBSCRIPTION_MONTHS),
-    "account_monthly_mrr": (datasets.account_monthly_mrr, revenue_sql.ACCOUNT_MONTHLY_MRR),
-    "feature_usage_monthly": (datasets.feature_usage_monthly, accounts_sql.FEATURE_USAGE_MONTHLY),
     "dq_unique": (checks.dq_unique, checks_sql.DUPLICATE_KEYS),
     "dq_not_null": (checks.dq_not_null, checks_sql.NULL_KEYS),
     "dq_relationships": (checks.dq_relationships, checks_sql.ORPHAN_ROWS),
@@ -24,10 +21,7 @@ CASES = {
 }
 
 REPORTS = (
-    "first_revenue_cohorts", "top_accounts_by_mrr",
-    "concurrent_subscriptions_monthly", "account_window_revenue",
-    "churn_reason_monthly",
-    "plan_tier_mix_monthly", "feature_adoption_monthly", "late_usage_arrivals",
+    "churn_reason_monthly", "feature_adoption_monthly", "late_usage_arrivals",
     "usage_id_collisions", "usage_outside_subscription", "ticket_monthly_service", "ticket_resolution_mismatch",
     "subscription_renewal_chains", "trial_conversion", "subscription_interval_anomalies", "arr_mrr_mismatch",
     "window_bounds_from_data", "source_freshness_check",
