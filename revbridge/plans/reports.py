@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revbridge.functions import union_all
-from revbridge.operators import churn_risk, health, monitoring
+from revbridge.operators import board_reports as board
+from revbridge.operators import churn_risk, health, monitoring, plan_history
 from revbridge.operators import revenue_reports as rr
 from revbridge.operators import subscription_reports as sr
 from revbridge.operators import support_reports as tr
@@ -246,3 +247,37 @@ def committed_revenue_outlook(spark: SparkSession, location: str, as_of=DEFAULT_
     """MRR under contract in each of the twelve months after ``as_of``, what runs out and what renews by itself."""
     m = RevenueModel.load(spark, location)
     return sr.committed_revenue_outlook(m.stg_subscriptions, m.stg_accounts, as_of)
+
+
+def net_revenue_retention_by_cohort(spark: SparkSession, location: str) -> DataFrame:
+    """What each first-revenue cohort pays after 3, 6 and 12 months, as a share of what it paid at first."""
+    return board.net_revenue_retention_by_cohort(first_revenue_cohorts(spark, location))
+
+
+def arr_bridge_annual(spark: SparkSession, location: str) -> DataFrame:
+    """The bridge per calendar year in annual recurring revenue."""
+    m = RevenueModel.load(spark, location)
+    return board.arr_bridge_annual(m.stg_subscriptions, m.account_ids, m.start_month, m.end_month)
+
+
+def mrr_change_drivers(spark: SparkSession, location: str) -> DataFrame:
+    """The contracts behind each month's movements: added, renewed, replaced or lost."""
+    m = RevenueModel.load(spark, location)
+    return board.mrr_change_drivers(m.stg_subscriptions, m.account_months, m.start_month, m.end_month)
+
+
+def mrr_restatement(spark: SparkSession, location: str) -> DataFrame:
+    """Account-months whose MRR or movement changed because subscriptions were corrected."""
+    m = RevenueModel.load(spark, location)
+    return board.mrr_restatement(m.stg_subscriptions, m.account_ids, m.start_month, m.end_month)
+
+
+def early_feature_retention(spark: SparkSession, location: str) -> DataFrame:
+    """Twelve-month retention of new accounts by the features they used in their first three months."""
+    m = RevenueModel.load(spark, location)
+    return board.early_feature_retention(m.account_months, m.raw.feature_usage, m.raw.subscriptions, m.start_month, m.end_month)
+
+
+def account_plan_history(spark: SparkSession, location: str) -> DataFrame:
+    """The plan each account was on, as periods of days that never overlap."""
+    return plan_history.account_plan_history(RevenueModel.load(spark, location).raw.subscriptions)
