@@ -5,8 +5,8 @@ learned scores within their classes. All others are classed by their last two by
 probability by their counts in the whole corpus, with a small part for words never seen. So the model gives
 every text a proper probability, however large the vocabulary.
 
-Counts and recurrent weights are learned from all training documents. In each of ``EPOCHS`` rounds, every task
-reads its documents whole, by backpropagation truncated to ``STEPS`` words, and the tasks' weights are averaged.
+Counts and recurrent weights are learned from all training documents. Every task reads its documents whole, by
+backpropagation truncated to ``STEPS`` words, and the tasks' weights are averaged.
 When scoring, the state is carried through the whole document.
 """
 
@@ -25,8 +25,8 @@ from revbridge.llm.recurrent import Adam, backward, by_row, forward
 from revbridge.llm.storage import store
 from revbridge.llm.words import scan_words
 
-TASK_TOKENS, EPOCHS, SLICES = 1_000_000, 2, 64
-STEPS, LANES, SIZE = 32, 64, 24
+TASK_TOKENS, SLICES = 1_000_000, 64
+STEPS, LANES, UPDATES, RATE, SIZE = 16, 512, 120, 0.03, 24
 CLASS_WORDS, CLASSES, ENDINGS = 64, 32, 64
 LOOKUP_WORDS = 1 << 17
 END = np.uint64(1)
@@ -154,13 +154,16 @@ class Model:
         return out
 
     def train(self, symbols: np.ndarray, end: int) -> None:
-        """Learns once from a whole stream of documents, each closed by ``end``, read in up to ``LANES`` parallel parts."""
+        """Learns once from a whole stream of documents, each closed by ``end``, read in up to ``LANES`` parallel parts.
+
+        A short stream is read in fewer parts, so that it still gives about ``UPDATES`` updates, each a smaller one.
+        """
         n = len(symbols) - 1
         if n <= 0:
             return
-        lanes = min(LANES, -(-n // STEPS))
+        lanes = max(1, min(LANES, n // (STEPS * UPDATES)))
         length = -(-n // lanes)
-        at, optimiser = np.arange(lanes) * length, Adam(self.arrays, 0.004)
+        at, optimiser = np.arange(lanes) * length, Adam(self.arrays, RATE * (lanes / LANES) ** 0.5)
         h = np.zeros((lanes, SIZE), np.float32)
         for start in range(0, length, STEPS):
             place = at + np.arange(start, min(start + STEPS, length))[:, None]
@@ -219,14 +222,13 @@ def learn(model: Model, encoded: DataFrame, tasks: int, end: int) -> None:
         weights = rows["weights"].combine_chunks().flatten().to_numpy().reshape(len(n), -1)
         return pa.table({"slice": rows["slice"][:1], "weights": pa.array([n / n.sum() @ weights], pa.list_(pa.float64()))})
 
-    for _ in range(EPOCHS):
-        trained = encoded.repartition(tasks).mapInArrow(train, "slice int, n long, weights array<float>")
-        rows = trained.groupBy("slice").applyInArrow(average, "slice int, weights array<double>").collect()
-        if rows:
-            flat, at = np.concatenate([row.weights for row in sorted(rows)]), 0
-            for name, a in model.arrays.items():
-                model.arrays[name] = flat[at:at + a.size].reshape(a.shape).astype(np.float32)
-                at += a.size
+    trained = encoded.repartition(tasks).mapInArrow(train, "slice int, n long, weights array<float>")
+    rows = trained.groupBy("slice").applyInArrow(average, "slice int, weights array<double>").collect()
+    if rows:
+        flat, at = np.concatenate([row.weights for row in sorted(rows)]), 0
+        for name, a in model.arrays.items():
+            model.arrays[name] = flat[at:at + a.size].reshape(a.shape).astype(np.float32)
+            at += a.size
 
 
 def score_documents(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

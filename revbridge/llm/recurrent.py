@@ -57,12 +57,12 @@ class Adam:
 
     def update(self, gradients: dict[str, np.ndarray | tuple[np.ndarray, np.ndarray]]) -> None:
         self.steps += 1
-        rate = self.rate * np.sqrt(1 - 0.99 ** self.steps) / (1 - 0.9 ** self.steps)
+        rate = self.rate * (1 - 0.99 ** self.steps) ** 0.5 / (1 - 0.9 ** self.steps)
         for name, gradient in gradients.items():
             rows, gradient = gradient if isinstance(gradient, tuple) else (slice(None), gradient)
             mean = self.mean[name][rows] = 0.9 * self.mean[name][rows] + 0.1 * gradient
             square = self.square[name][rows] = 0.99 * self.square[name][rows] + 0.01 * gradient * gradient
-            self.arrays[name][rows] -= (rate * mean / (np.sqrt(square) + 1e-6)).astype(np.float32)
+            self.arrays[name][rows] -= rate * mean / (np.sqrt(square) + 1e-6)
 
 
 def by_row(rows: np.ndarray, gradient: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
