@@ -3,7 +3,8 @@
 Features come from the account-month activity table: revenue level and
 change, tenure, product usage and its trend, and support load, each built
 with per-account windows over months (a per-account bound set by the window
-length).  A logistic regression from Spark ML is trained on earlier months and
+length).  Open tickets and logged churn events count only as far as they were
+known at the end of the month.  A logistic regression from Spark ML is trained on earlier months and
 judged on later ones, so the reported quality is on months the model never saw.
 """
 
@@ -20,17 +21,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from revbridge.functions import month_of
 from revbridge.session import fresh_folder, pin_table
 
 FEATURES = (
     "log_mrr", "mrr_change_ratio", "paying_months", "was_new", "was_expansion", "was_contraction",
     "was_reactivation", "log_usage", "usage_trend", "distinct_features", "error_rate",
-    "tickets_opened", "tickets_3m", "escalated_3m", "unresolved_tickets",
+    "tickets_opened", "tickets_3m", "escalated_3m", "open_tickets", "past_churn_events",
 )
 
 AT_RISK = ("churn", "contraction")
 
 
+def with_month_end_facts(activity: DataFrame, tickets: DataFrame, churn_events: DataFrame) -> DataFrame:
+    """``activity`` with the month's tickets that were still open when it ended, and its logged churn events."""
+    keys = ["account_id", "month_date"]
+    closed = F.col("closed_at").cast("date") <= F.last_day(F.col("submitted_at").cast("date"))
+    still_open = tickets.where(~F.coalesce(closed, F.lit(False))).groupBy("account_id", month_of("submitted_at").alias("month_date"))
+    logged = churn_events.groupBy("account_id", month_of("churn_date").alias("month_date"))
+    joined = activity.join(still_open.agg(F.count(F.lit(1)).alias("open_tickets")), keys, "left").join(
+        logged.agg(F.count(F.lit(1)).alias("churn_events")), keys, "left")
+    return joined.fillna(0, ["open_tickets", "churn_events"])
+
+
 def churn_features(activity: DataFrame) -> DataFrame:
     """Paying account-months with model features and, where the next month is known, the label."""
     by_month = Window.partitionBy("account_id").orderBy("month_date")
@@ -54,7 +67,8 @@ def churn_features(activity: DataFrame) -> DataFrame:
         F.col("tickets_opened").cast(T.DoubleType()).alias("tickets_opened"),
         F.coalesce(F.sum("tickets_opened").over(last3), F.lit(0)).cast(T.DoubleType()).alias("tickets_3m"),
         F.coalesce(F.sum("escalated_tickets").over(last3), F.lit(0)).cast(T.DoubleType()).alias("escalated_3m"),
-        F.col("unresolved_tickets").cast(T.DoubleType()).alias("unresolved_tickets"),
+        F.col("open_tickets").cast(T.DoubleType()).alias("open_tickets"),
+        F.sum("churn_events").over(so_far).cast(T.DoubleType()).alias("past_churn_events"),
         F.when(next_type.isNotNull(), next_type.isin(list(AT_RISK)).cast(T.DoubleType())).alias("label"),
     )
     return enriched.where(F.col("current_mrr") > 0)
@@ -111,7 +125,7 @@ RISK_COLUMNS = ("account_id", "month_date", "current_mrr", "movement_type", "ris
 
 
 def churn_risk_scores(activity: DataFrame, holdout_months: int = 6) -> DataFrame:
-    """Risk score and band for every paying account-month, with the observed outcome where known."""
+    """From activity :func:`with_month_end_facts`: risk score and band for every paying account-month, with the observed outcome where known."""
     features = pin_table(churn_features(activity), "churn-risk-features")
     model = fit_churn_risk(features, holdout_months)
     scored = model.score(features)

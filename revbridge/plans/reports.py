@@ -214,7 +214,8 @@ def churn_risk_model(spark: SparkSession, location: str, holdout_months: int = 6
     """Churn-or-contraction risk for every paying account-month, from a model judged on held-out months."""
     m = RevenueModel.load(spark, location)
     activity = health.account_month_activity(m.account_months, m.feature_usage_monthly, m.stg_support_tickets)
-    return churn_risk.churn_risk_scores(activity, holdout_months)
+    known = churn_risk.with_month_end_facts(activity, m.stg_support_tickets, m.stg_churn_events)
+    return churn_risk.churn_risk_scores(known, holdout_months)
 
 
 def mrr_volume_monitor(spark: SparkSession, location: str) -> DataFrame:

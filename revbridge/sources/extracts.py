@@ -9,6 +9,8 @@ so that the read is parallel.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,15 +33,10 @@ CSV_OPTIONS = {
 
 WRITE_OPTIONS = dict(CSV_OPTIONS, quoteAll="false", escapeQuotes="true", emptyValue='""')
 
-# A quoted empty field ("") is an empty string, not NULL.  The CSV reader maps
-# it to this private-use character first, because it would otherwise compare
-# equal to the NULL marker; string columns then turn it back into "".
-EMPTY_MARKER = "\ue000"
-
 
-def _restore_empty_strings(df: DataFrame) -> DataFrame:
+def _restore_empty_strings(df: DataFrame, marker: str) -> DataFrame:
     return df.select([
-        F.when(F.col(f.name) == F.lit(EMPTY_MARKER), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        F.when(F.col(f.name) == F.lit(marker), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, T.StringType) else F.col(f.name)
         for f in df.schema.fields
     ])
@@ -57,8 +54,13 @@ def read_extract(spark: SparkSession, path: str, schema: T.StructType | None = N
     names or order differ from the declaration raises an error instead of
     silently binding columns by position.  Without it, every column's type is
     inferred from all of its values (two passes over the file).
+
+    A quoted empty field ("") is an empty string, not NULL.  The CSV reader
+    would take both for the NULL marker, so it first maps "" to a random text
+    of its own for each read, which no extract contains.
     """
-    reader = spark.read.options(**CSV_OPTIONS).option("emptyValue", EMPTY_MARKER)
+    marker = "\ue000" + uuid.uuid4().hex
+    reader = spark.read.options(**CSV_OPTIONS).option("emptyValue", marker)
     if schema is not None:
         df = reader.schema(schema).option("enforceSchema", "false").option("mode", "FAILFAST").csv(path)
     else:
@@ -67,7 +69,7 @@ def read_extract(spark: SparkSession, path: str, schema: T.StructType | None = N
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
             .option("preferDate", "true").csv(path)
         )
-    return _restore_empty_strings(df)
+    return _restore_empty_strings(df, marker)
 
 
 def write_extract(df: DataFrame, path: str) -> None:

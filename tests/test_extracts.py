@@ -13,7 +13,7 @@ from tests.compare import normalise
 
 # Made-up churn feedback exercising quoting, separators, line breaks and edge spaces.
 ODD_TEXT = ['  too expensive ', 'missing "export", slow', "line one\nline two", " tab\tin", "", None,
-            "ünïcödé ✓"]
+            "ünïcödé ✓", "\ue000", '""']
 
 
 def _odd_churn():

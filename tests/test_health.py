@@ -6,9 +6,12 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from revbridge.operators.churn_risk import held_out_auc
+from revbridge.operators.churn_risk import churn_features, held_out_auc, with_month_end_facts
+from revbridge.operators.health import account_month_activity
 from revbridge.operators.monitoring import mrr_volume_monitor
 from revbridge.plans import reports
+from revbridge.plans.model import RevenueModel
+from tests import fixtures as fx
 
 
 def test_churn_risk_beats_chance_on_held_out_months(spark, data_root):
@@ -21,6 +24,16 @@ def test_churn_risk_beats_chance_on_held_out_months(spark, data_root):
     assert scored.where("risk_score < 0 OR risk_score > 1").count() == 0
 
 
+def test_churn_features_hold_only_what_was_known(spark):
+    """A1's first ticket closed a day after the month ended, so it was open then; A2 logged three churn events."""
+    model = RevenueModel(fx.raw_tables(spark), fx.START, fx.END)
+    activity = account_month_activity(model.account_months, model.feature_usage_monthly, model.stg_support_tickets)
+    known = churn_features(with_month_end_facts(activity, model.stg_support_tickets, model.stg_churn_events))
+    got = {(r.account_id, r.month_date.month): (r.open_tickets, r.past_churn_events) for r in known.collect()}
+    assert (got["A1", 1], got["A1", 2], got["A1", 3]) == ((1, 0), (1, 0), (0, 0))
+    assert (got["A2", 1], got["A2", 2], got["A2", 5]) == ((0, 0), (0, 1), (0, 3))
+
+
 def _bridge(spark, endings):
     rows, begin = [], Decimal("0")
     for i, end in enumerate(endings):
