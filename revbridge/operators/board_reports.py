@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from revbridge.functions import month_of
 from revbridge.operators import revenue as rev
 from revbridge.schemas import MONEY, MONEY_SUM
+from revbridge.session import pin_table
 from revbridge.settings import DEFAULT_END_MONTH, DEFAULT_START_MONTH, check_window
 
 RETENTION_MONTHS = (3, 6, 12)
@@ -37,8 +38,8 @@ def annual_revenue() -> Column:
 def arr_bridge_annual(subscriptions: DataFrame, account_ids: DataFrame, start_month=DEFAULT_START_MONTH,
                       end_month=DEFAULT_END_MONTH) -> DataFrame:
     """The bridge per calendar year in annual recurring revenue, each account's changes typed month by month."""
-    months = rev.subscription_months(subscriptions.withColumn("revenue_mrr_amount", annual_revenue()), start_month, end_month)
-    monthly = rev.mrr_waterfall_monthly(rev.with_movements(rev.account_monthly_mrr(account_ids, months, start_month, end_month)))
+    contracts = subscriptions.withColumn("revenue_mrr_amount", annual_revenue())
+    monthly = rev.mrr_waterfall_monthly(rev.with_movements(rev.account_monthly_mrr(account_ids, contracts, start_month, end_month, each_once=True)))
     movements = [f"{name}_mrr" for name in ("new", "expansion", "contraction", "churned", "reactivation", "net_new")]
     years = monthly.groupBy(F.year("month_date").alias("year")).agg(
         F.min_by("beginning_mrr", "month_date").alias("opening_arr"),
@@ -100,15 +101,15 @@ def mrr_restatement(subscriptions: DataFrame, account_ids: DataFrame, start_mont
     ends = F.struct("end_date")
     rows = rows.withColumn("published", F.min(ends).over(copies)).withColumn("restated", F.max(ends).over(copies))
     corrected = rows.where(~F.col("published.end_date").eqNullSafe(F.col("restated.end_date"))).select("account_id").distinct()
-    known = account_ids.join(corrected, "account_id", "left_semi")
+    rows = pin_table(rows.join(corrected, "account_id", "left_semi"), "corrected-subscriptions")
+    known = pin_table(account_ids.join(corrected, "account_id", "left_semi"), "corrected-accounts")
 
     def version(name: str) -> DataFrame:
-        kept = rows.where(F.col("end_date").eqNullSafe(F.col(f"{name}.end_date"))).join(corrected, "account_id", "left_semi")
-        months = rev.subscription_months(kept, start_month, end_month)
-        changes = rev.with_movements(rev.account_monthly_mrr(known, months, start_month, end_month))
+        kept = rows.where(F.col("end_date").eqNullSafe(F.col(f"{name}.end_date")))
+        changes = rev.with_movements(rev.account_monthly_mrr(known, kept, start_month, end_month))
         return changes.select("account_id", "month_date", F.col("current_mrr").alias(f"{name}_mrr"), F.col("movement_type").alias(f"{name}_movement"))
 
-    both = version("published").join(version("restated"), ["account_id", "month_date"])
+    both = version("published").join(version("restated").hint("merge"), ["account_id", "month_date"])
     differs = (F.col("published_mrr") != F.col("restated_mrr")) | (F.col("published_movement") != F.col("restated_movement"))
     return both.where(differs).select(
         "account_id", "month_date", "published_mrr", "restated_mrr",

@@ -7,11 +7,13 @@ Plan shape, and why:
   subscription against every month.  Cost follows the output and no join or
   shuffle is needed.
 * The dense account-month grid is generated the same way from the accounts
-  (24 months per account row by default), so no cross join is planned.
-* Monthly totals are aggregated with map-side partial aggregation before the
-  shuffle, so a very large account is reduced to at most one row per month and
-  map task before it moves.  Per-account windows then see at most one row per
-  month and account listing, a bound set by the window length.
+  (24 months per account row by default) and summed up with the subscriptions,
+  so neither a cross join nor a join of account-months is planned.
+* Accounts and subscriptions are dealt to tasks by account before they are
+  expanded.  They move once, unexpanded, and the number of tasks follows their
+  number, so no task holds more account-months as the data grows.  Sums and
+  windows per account need no further shuffle and see at most one row per
+  month and account listing.
 * The latest churn event per account-month is a ``max`` over a struct, which
   also aggregates map-side; no per-key sort of all events is needed.
 * The monthly bridge is two partial aggregations: account-month, then month.
@@ -74,45 +76,45 @@ def subscription_months(subscriptions: DataFrame, start_month=DEFAULT_START_MONT
     )
 
 
-def account_month_grid(accounts: DataFrame, start_month=DEFAULT_START_MONTH,
-                       end_month=DEFAULT_END_MONTH) -> DataFrame:
-    """Every account row paired with every window month (generated, not joined)."""
-    start, end = check_window(start_month, end_month)
-    return accounts.select("account_id", F.explode(window_months(start, end)).alias("month_date"))
+# Subscription and account rows that one task expands to months.  Each becomes up to one row per window month.
+ROWS_PER_TASK = 8_000
 
 
-def account_monthly_mrr(accounts: DataFrame, sub_months: DataFrame, start_month=DEFAULT_START_MONTH,
-                        end_month=DEFAULT_END_MONTH, grid: DataFrame | None = None) -> DataFrame:
+def account_monthly_mrr(accounts: DataFrame, subscriptions: DataFrame, start_month=DEFAULT_START_MONTH,
+                        end_month=DEFAULT_END_MONTH, each_once: bool = False) -> DataFrame:
     """Dense account-by-month MRR grid, zero-filled.
 
-    ``accounts`` is staged accounts; ``sub_months`` is :func:`subscription_months`.
-    Subscriptions of unknown or NULL accounts fall out with the left join.
-    An account listed k times yields k identical rows per month.  A
-    precomputed ``grid`` (from :func:`account_month_grid`, possibly with more
-    columns keyed by account and month) may be passed; its extra columns are
-    carried through after ``month_date``.
+    ``accounts`` and ``subscriptions`` are staged.  Subscriptions of unknown or NULL accounts fall out.  An account
+    listed k times yields k identical rows per month, or one if ``each_once``.
+
+    Accounts join the totals as rows of their own that are active in every month, so the grid needs no join.  The
+    input is counted first: the number of tasks follows it, which bounds the months that each of them holds.  The
+    result stays partitioned by account.
     """
+    start, end = check_window(start_month, end_month)
+    tasks = 1 + (accounts.count() + subscriptions.count()) // ROWS_PER_TASK
+    episodes = subscriptions.where(F.col("account_id").isNotNull()).select(
+        "account_id", "start_date", "end_date", "subscription_id", "upgrade_flag", "downgrade_flag",
+        F.col("revenue_mrr_amount").cast(MONEY).alias("mrr_amount"), F.lit(0).alias("listed"))
+    listings = accounts.select("account_id", F.lit(start).alias("start_date"), F.lit(end).alias("end_date"), F.lit(1).alias("listed"))
+    rows = episodes.unionByName(listings, allowMissingColumns=True).repartition(tasks, "account_id")
     totals = (
-        sub_months.where(F.col("account_id").isNotNull())
+        rows.withColumn("month_date", F.explode(_active_months("start_date", "end_date", start, end)))
         .groupBy("account_id", "month_date")
         .agg(
             F.sum("mrr_amount").alias("mrr"),
             F.count_distinct("subscription_id").alias("active_subscription_count"),
             F.count_if(F.col("upgrade_flag")).alias("upgrade_event_count"),
             F.count_if(F.col("downgrade_flag")).alias("downgrade_event_count"),
+            F.sum("listed").alias("listings"),
         )
+        .where(F.col("listings") > 0)
     )
-    grid = grid if grid is not None else account_month_grid(accounts, start_month, end_month)
-    extra = [c for c in grid.columns if c not in ("account_id", "month_date")]
-    return grid.join(totals, ["account_id", "month_date"], "left").select(
-        "account_id",
-        "month_date",
-        *extra,
-        zero_if_null("mrr", MONEY_SUM).alias("mrr"),
-        zero_if_null("active_subscription_count", T.LongType()).alias("active_subscription_count"),
-        zero_if_null("upgrade_event_count", T.LongType()).alias("upgrade_event_count"),
-        zero_if_null("downgrade_event_count", T.LongType()).alias("downgrade_event_count"),
-    )
+    if not each_once:
+        totals = totals.withColumn("listing", F.explode(F.sequence(F.lit(1).cast("long"), "listings")))
+    return totals.select(
+        "account_id", "month_date", zero_if_null("mrr", MONEY_SUM).alias("mrr"),
+        "active_subscription_count", "upgrade_event_count", "downgrade_event_count")
 
 
 def classify_movement(prior: Column, current: Column, had_mrr: Column) -> Column:
@@ -196,35 +198,23 @@ def mrr_waterfall_detail(changes: DataFrame, accounts: DataFrame, churn_events:
 
     Each movement row pairs with every account row of its id, so an account
     listed k times gives k*k rows per month.  Churn context lands on any
-    movement type in the event's month.
+    movement type in the event's month.  An account's events are joined as one
+    map by month, so movements stay partitioned by account.
     """
     attributes = accounts.select("account_id", "industry", "country", "signup_plan_tier", "referral_source")
     churn = latest_churn_per_month(churn_events, start_month, end_month)
+    context = [c for c in churn.columns if c not in ("account_id", "month_date")]
+    by_month = F.map_from_entries(F.collect_list(F.struct("month_date", F.struct(*context))))
+    churns = churn.groupBy("account_id").agg(by_month.alias("churns"))
     return (
         changes.join(attributes, "account_id", "left")
-        .join(churn, ["account_id", "month_date"], "left")
+        .join(churns, "account_id", "left")
+        .withColumn("churn", F.try_element_at("churns", F.col("month_date")))
+        .select("*", "churn.*")
         .select(*DETAIL_COLUMNS)
     )
 
 
-def waterfall_detail_from_subscriptions(accounts: DataFrame, sub_months: DataFrame, churn_events: DataFrame,
-                                        start_month=DEFAULT_START_MONTH,
-                                        end_month=DEFAULT_END_MONTH) -> DataFrame:
-    """The waterfall detail built in one pass from accounts, subscription months and churn events.
-
-    Same rows as :func:`mrr_waterfall_detail` over :func:`account_mrr_changes`,
-    but the month's churn event is attached to the grid while it is
-    partitioned by account and month for the MRR join, and is then carried
-    through the movement window; the finished detail is never shuffled again
-    by account and month.
-    """
-    churn = latest_churn_per_month(churn_events, start_month, end_month)
-    grid = account_month_grid(accounts, start_month, end_month).join(churn, ["account_id", "month_date"], "left")
-    moves = with_movements(account_monthly_mrr(accounts, sub_months, start_month, end_month, grid=grid))
-    attributes = accounts.select("account_id", "industry", "country", "signup_plan_tier", "referral_source")
-    return moves.join(attributes, "account_id", "left").select(*DETAIL_COLUMNS)
-
-
 BRIDGE_TYPES = ("new", "expansion", "contraction", "churn", "reactivation")
 BRIDGE_NAMES = {"new": "new", "expansion": "expansion", "contraction": "contraction",
                 "churn": "churned", "reactivation": "reactivation"}

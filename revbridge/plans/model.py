@@ -1,8 +1,9 @@
 """The dataset model: every staged, intermediate and mart dataset of one run.
 
 :class:`RevenueModel` wires the operators together in dependency order, as
-lazy DataFrames.  Nothing but the small context of tickets runs until a caller
-collects or writes a dataset; each dataset is built once per model object.
+lazy DataFrames.  Nothing but the small context of tickets and a count of
+accounts and subscriptions runs until a caller collects or writes a dataset;
+each dataset is built once per model object.
 """
 
 from __future__ import annotations
@@ -69,7 +70,7 @@ class RevenueModel:
 
     @cached_property
     def account_monthly_mrr(self) -> DataFrame:
-        return rev.account_monthly_mrr(self.stg_accounts, self.subscription_months,
+        return rev.account_monthly_mrr(self.stg_accounts, self.stg_subscriptions,
                                        self.start_month, self.end_month)
 
     @cached_property
@@ -88,8 +89,8 @@ class RevenueModel:
         An account listed several times counts once here; its movement is the
         one computed against the previous month.
         """
-        monthly = rev.account_monthly_mrr(self.account_ids, self.subscription_months,
-                                          self.start_month, self.end_month)
+        monthly = rev.account_monthly_mrr(self.stg_accounts, self.stg_subscriptions,
+                                          self.start_month, self.end_month, each_once=True)
         return rev.with_movements(monthly)
 
     # marts
@@ -100,8 +101,8 @@ class RevenueModel:
 
     @cached_property
     def mrr_waterfall_detail(self) -> DataFrame:
-        return rev.waterfall_detail_from_subscriptions(self.stg_accounts, self.subscription_months,
-                                                       self.stg_churn_events, self.start_month, self.end_month)
+        return rev.mrr_waterfall_detail(self.account_mrr_changes, self.stg_accounts, self.stg_churn_events,
+                                        self.start_month, self.end_month)
 
     @cached_property
     def mrr_waterfall_monthly(self) -> DataFrame:

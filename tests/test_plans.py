@@ -2,6 +2,7 @@
 
 import pytest
 
+from revbridge.operators import revenue
 from revbridge.plans import checks, datasets, reports
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
@@ -39,6 +40,15 @@ def test_bridge_has_no_distinct_expansion(spark, sf_small):
     assert "Expand" not in _plan(datasets.mrr_waterfall_monthly(spark, sf_small))
 
 
+def test_account_months_are_summed_up_without_a_join(spark, sf_small, monkeypatch):
+    """A join would broadcast them, since Spark expects few; and tasks must grow in number, not in size."""
+    monkeypatch.setattr(revenue, "ROWS_PER_TASK", 10)
+    plan = _plan(datasets.account_monthly_mrr(spark, sf_small))
+    rows = datasets.staged_accounts(spark, sf_small).count() + datasets.staged_subscriptions(spark, sf_small).count()
+    assert "Join" not in plan and plan.count("Exchange") == 1
+    assert f", {1 + rows // 10}), REPARTITION_BY_NUM" in plan
+
+
 def test_top_accounts_limits_before_shuffle(spark, sf_small):
     assert "WindowGroupLimit" in _plan(reports.top_accounts_by_mrr(spark, sf_small))
 
