@@ -263,8 +263,9 @@ def churn_event_movement_match(changes: DataFrame, churn_events: DataFrame, spin
                                start_month: dt.date, end_month: dt.date) -> DataFrame:
     """Reconcile logged churn events with MRR-derived churn, per window month.
 
-    Movements are reduced to one row per account and month that records
-    whether any of its rows is churn and whether any is another type.
+    Movements and events are summed up to one row per account and month that
+    records whether it has churn, another movement, or an event in the month or
+    the one before.  An event month without any movement is of an unknown account.
     """
     event_months = (
         churn_events.where(F.col("churn_date").isNotNull())
@@ -273,30 +274,22 @@ def churn_event_movement_match(changes: DataFrame, churn_events: DataFrame, spin
         .distinct()
     )
     is_churn = F.col("movement_type") == "churn"
-    per_account = changes.groupBy("account_id", "month_date").agg(
-        F.bool_or(is_churn).alias("has_churn"), F.bool_or(~is_churn).alias("has_other"))
+    moves = changes.select("account_id", "month_date", is_churn.alias("churn"), (~is_churn).alias("other"))
     same = event_months.withColumn("event_same", F.lit(True))
-    prior = event_months.select("account_id", F.add_months("month_date", 1).alias("month_date")) \
-        .withColumn("event_prior", F.lit(True))
-    flagged = (
-        per_account.join(same, ["account_id", "month_date"], "left")
-        .join(prior, ["account_id", "month_date"], "left")
-    )
-    has_same = F.coalesce(F.col("event_same"), F.lit(False))
-    has_prior = F.coalesce(F.col("event_prior"), F.lit(False))
-    matched = flagged.groupBy("month_date").agg(
-        F.count_if(F.col("has_churn")).alias("churn_movements"),
-        F.count_if(F.col("has_churn") & has_same).alias("churn_with_event_same_month"),
-        F.count_if(F.col("has_churn") & has_prior & ~has_same).alias("churn_with_event_prior_month"),
-        F.count_if(has_same & F.col("has_other")).alias("event_months_not_churn"),
-    )
-    unknown = (
-        event_months.where(F.col("month_date") >= F.lit(start_month))
-        .join(per_account.select("account_id", "month_date"), ["account_id", "month_date"], "left_anti")
-        .groupBy("month_date").agg(F.count(F.lit(1)).alias("event_months_unknown_account"))
+    prior = event_months.select("account_id", F.add_months("month_date", 1).alias("month_date"), F.lit(True).alias("event_prior"))
+    marks = moves.unionByName(same, allowMissingColumns=True).unionByName(prior, allowMissingColumns=True)
+    any_of = lambda name: F.coalesce(F.bool_or(name), F.lit(False)).alias(name)
+    per_account = marks.groupBy("account_id", "month_date").agg(*map(any_of, ("churn", "other", "event_same", "event_prior")))
+    churn, other, has_same, has_prior = (F.col(c) for c in ("churn", "other", "event_same", "event_prior"))
+    matched = per_account.groupBy("month_date").agg(
+        F.count_if(churn).alias("churn_movements"),
+        F.count_if(churn & has_same).alias("churn_with_event_same_month"),
+        F.count_if(churn & has_prior & ~has_same).alias("churn_with_event_prior_month"),
+        F.count_if(has_same & other).alias("event_months_not_churn"),
+        F.count_if(has_same & ~churn & ~other).alias("event_months_unknown_account"),
     )
     return (
-        spine.join(matched, "month_date", "left").join(unknown, "month_date", "left")
+        spine.join(matched, "month_date", "left")
         .select(
             "month_date",
             *[zero_if_null(c, T.LongType()).alias(c) for c in (

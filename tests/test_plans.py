@@ -49,6 +49,11 @@ def test_account_months_are_summed_up_without_a_join(spark, sf_small, monkeypatc
     assert f", {1 + rows // 10}), REPARTITION_BY_NUM" in plan
 
 
+def test_churn_events_meet_movements_without_a_join(spark, sf_small):
+    plan = _plan(reports.churn_event_movement_match(spark, sf_small))
+    assert "Join [account_id" not in plan
+
+
 def test_top_accounts_limits_before_shuffle(spark, sf_small):
     assert "WindowGroupLimit" in _plan(reports.top_accounts_by_mrr(spark, sf_small))
 
