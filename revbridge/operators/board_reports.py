@@ -53,7 +53,7 @@ def _moved(paid: DataFrame, day: str, month: Column, amount: Column, other_day:
     """``paid`` rows as changes of ``month``, the first of ``names`` if another contract's ``other_day`` adjoins ``day``.
 
     Contracts are reduced to the least and greatest id per account and day first, which is enough to tell whether
-    another one is there.
+    another one is there.  They are about as many as the contracts, though Spark expects few, so they aren't broadcast.
     """
     identity = F.struct("subscription_id")
     near = (
@@ -64,7 +64,7 @@ def _moved(paid: DataFrame, day: str, month: Column, amount: Column, other_day:
     moved = paid.select("account_id", "subscription_id", F.col(day).alias("day"), month.alias("month_date"), amount.alias("change"))
     own = lambda end: F.col(f"{end}.subscription_id").eqNullSafe(F.col("subscription_id"))
     adjoins = F.col("least").isNotNull() & ~(own("least") & own("greatest"))
-    return moved.join(near, ["account_id", "day"], "left").select(
+    return moved.join(near.hint("merge"), ["account_id", "day"], "left").select(
         "account_id", "month_date", "change", F.when(adjoins, names[0]).otherwise(names[1]).alias("driver"))
 
 
@@ -74,7 +74,7 @@ def mrr_change_drivers(subscriptions: DataFrame, account_months: DataFrame, star
 
     A contract changes revenue twice at most, in its first month and in the one after its last, so none is repeated
     per month.  A contract that adjoins another of the same account is a renewal where it starts and replaced where
-    it ends.  Per month and movement type the changes add up to the movements' MRR.
+    it ends.  Per month and movement type the changes add up to the movements' MRR.  Account-months are too many to broadcast.
     """
     start, end = check_window(start_month, end_month)
     first, last = month_of("start_date"), month_of("end_date")
@@ -84,7 +84,7 @@ def mrr_change_drivers(subscriptions: DataFrame, account_months: DataFrame, star
     going = _moved(paid, "end_date", F.when(active, F.add_months(last, 1)), -amount, "start_date", -1, ("replaced", "lost"))
     changes = coming.union(going).where((F.col("month_date") > F.lit(start)) & (F.col("month_date") <= F.lit(end)))
     types = account_months.select("account_id", "month_date", "movement_type")
-    return changes.join(types, ["account_id", "month_date"]).groupBy("month_date", "movement_type", "driver").agg(
+    return changes.join(types.hint("merge"), ["account_id", "month_date"]).groupBy("month_date", "movement_type", "driver").agg(
         F.count_distinct("account_id").alias("accounts"), F.sum("change").cast(MONEY_SUM).alias("mrr_change"))
 
 

@@ -54,6 +54,11 @@ def test_churn_events_meet_movements_without_a_join(spark, sf_small):
     assert "Join [account_id" not in plan
 
 
+def test_contracts_and_account_months_are_not_broadcast(spark, sf_small):
+    plan = _plan(reports.mrr_change_drivers(spark, sf_small))
+    assert "SortMergeJoin [account_id" in plan and "BroadcastHashJoin [account_id" not in plan
+
+
 def test_top_accounts_limits_before_shuffle(spark, sf_small):
     assert "WindowGroupLimit" in _plan(reports.top_accounts_by_mrr(spark, sf_small))
 
