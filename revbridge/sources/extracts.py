@@ -31,6 +31,9 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# Rows of one exported file, so that no task reads more than that at once.
+ROWS_PER_FILE = 200_000
+
 WRITE_OPTIONS = dict(CSV_OPTIONS, quoteAll="false", escapeQuotes="true", emptyValue='""')
 
 
@@ -73,8 +76,8 @@ def read_extract(spark: SparkSession, path: str, schema: T.StructType | None = N
 
 
 def write_extract(df: DataFrame, path: str) -> None:
-    """Export a table as a CSV extract folder (header, quoted text, NULL as empty)."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    """Export a table as a CSV extract folder of files of bounded size (header, quoted text, NULL as empty)."""
+    df.write.mode("overwrite").options(**WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def export_extracts(tables: dict[str, DataFrame], folder: str) -> None:

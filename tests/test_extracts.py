@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from revbridge.schemas import RAW_SCHEMAS
-from revbridge.sources import read_raw
+from revbridge.sources import extracts, read_raw
 from revbridge.sources.extracts import export_extracts, extract_path, inferred_types, land_raw, read_extract
 from tests import fixtures as fx
 from tests.compare import normalise
@@ -35,6 +35,14 @@ def test_round_trip_keeps_every_value(spark, tmp_path):
     assert texts == sorted((t is None, t or "") for t in ODD_TEXT)
 
 
+def test_exported_files_have_a_bounded_number_of_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(extracts, "ROWS_PER_FILE", 10)
+    path = str(tmp_path / "numbers.csv")
+    extracts.write_extract(spark.range(35).coalesce(1), path)
+    assert len(list((tmp_path / "numbers.csv").glob("part-*"))) == 4
+    assert sorted(r.id for r in read_extract(spark, path).collect()) == list(range(35))
+
+
 def test_rerun_replaces_landed_tables(spark, tmp_path):
     raw = fx.raw_tables(spark)
     src, dest = str(tmp_path / "csv"), str(tmp_path / "raw")
