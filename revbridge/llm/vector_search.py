@@ -1,7 +1,8 @@
 """Approximate nearest vectors by cosine, with a navigable small-world graph per shard.
 
 Vectors are dealt into shards of bounded size. Each shard's hierarchical graph is stored as one row of flat
-arrays, so blocks of queries can search it in any task. Results of all shards are merged.
+arrays, so it can be searched in any task: the graph comes first, then a block of queries. Results of all shards
+are merged.
 """
 
 from __future__ import annotations
@@ -12,12 +13,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revbridge.llm.storage import store
 
-SHARD_ROWS, BLOCK_QUERIES = 8192, 2048
+SHARD_ROWS, BLOCK_QUERIES = 8192, 8192
+SMALL_SHARDS = 24  # Every query visits every shard, so beyond this number shards grow first, up to four times.
 DEGREE, BUILD_WIDTH, SEARCH_WIDTH = 12, 48, 192
 
 
@@ -115,16 +118,28 @@ def usable(vectors: DataFrame) -> DataFrame:
     return vectors.where("id is not null and vector is not null").where(~F.exists("vector", bad) & F.exists("vector", lambda x: x != 0))
 
 
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+
+
+def shard_count(rows: int, shard_rows: int = SHARD_ROWS) -> int:
+    """Shards of ``shard_rows`` for small tables, of up to four times as many rows for large ones."""
+    return max(1, min(-(-rows // shard_rows), max(SMALL_SHARDS, -(-rows // (4 * shard_rows)))))
+
+
 def build_index(vectors: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """One row for each shard of the rows ``(id, vector)``: its graph, vectors and ids as flat arrays.
 
     Equal vectors are one node of the graph with several ids, so copies can't crowd out other neighbours.
     """
-    shards = max(1, -(-vectors.count() // shard_rows))
-
-    def index(key: tuple, rows: pa.Table) -> pa.Table:
-        ids = rows["id"].to_numpy()
-        matrix = np.array(rows["vector"].to_pylist(), np.float64)
+    shards = shard_count(vectors.count(), shard_rows)
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [batch for batch in batches if batch.num_rows]
+        if not parts:
+            return
+        rows = pa.Table.from_batches(parts)
+        ids, matrix = rows["id"].to_numpy(), as_matrix(rows["vector"])
         order = np.argsort(ids)
         distinct, node = np.unique(matrix[order], axis=0, return_inverse=True)
         shuffled = np.random.default_rng(len(distinct)).permutation(len(distinct))
@@ -132,10 +147,10 @@ def build_index(vectors: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
         graph = Graph.build((distinct / np.linalg.norm(distinct, axis=1, keepdims=True)).astype(np.float32))
         out = io.BytesIO()
         np.savez(out, ids=ids[order], node=node, vectors=distinct, links=graph.links, place=[graph.entry, graph.top])
-        return pa.table({"shard": pa.array([key[0].as_py()], pa.int32()), "graph": pa.array([out.getvalue()], pa.binary())})
+        yield pa.RecordBatch.from_arrays([rows["shard"].chunk(0)[:1], pa.array([out.getvalue()], pa.binary())], ["shard", "graph"])
 
     dealt = vectors.select(F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"), "id", F.col("vector").cast("array<double>").alias("vector"))
-    return dealt.groupBy("shard").applyInArrow(index, "shard int, graph binary")
+    return dealt.repartitionById(shards, "shard").mapInArrow(index, "shard int, graph binary")
 
 
 def search_graph(stored: bytes, ids: np.ndarray, queries: np.ndarray, k: int, width: int) -> list[tuple[int, int, float]]:
@@ -169,19 +184,25 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str
     index = store(build_index(named(vectors), shard_rows), "graphs")
     asked = store(named(queries), "queries")
     blocks = max(1, -(-asked.count() // BLOCK_QUERIES))
-    grouped = asked.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")).agg(F.collect_list(F.struct("id", F.col("vector").cast("array<double>").alias("vector"))).alias("asked"))
-    last = index.agg(F.max("shard")).first()[0] or 0
-    tasks = grouped.select("asked", F.explode(F.sequence(F.lit(0), F.lit(last))).alias("shard")).join(index, "shard").repartition("shard", F.xxhash64("asked"))
+    shards = 1 + (index.agg(F.max("shard")).first()[0] or 0)
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    graphs = index.withColumn("block", each(blocks))
+    visits = asked.select("id", F.col("vector").cast("array<double>").alias("vector"), F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), each(shards).alias("shard"))
+    tasks = graphs.unionByName(visits, allowMissingColumns=True).repartitionById(shards * blocks, F.col("shard") * blocks + F.col("block"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        graph = None
         for batch in batches:
-            for asked, graph in zip(batch.column(0), batch.column(1), strict=True):
-                rows = asked.as_py()
-                found = search_graph(graph.as_py(), np.array([r["id"] for r in rows]), np.array([r["vector"] for r in rows]), k, width)
+            graphs = batch["graph"].drop_null()
+            graph = graphs[0].as_py() if len(graphs) else graph
+            rows = batch.filter(batch["id"].is_valid())
+            if graph and rows.num_rows:
+                found = search_graph(graph, rows["id"].to_numpy(), as_matrix(rows["vector"]), k, width)
                 columns = list(zip(*found, strict=True)) or [[], [], []]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)], ["query_id", "id", "score"])
 
-    found = tasks.select("asked", "graph").mapInArrow(search, "query_id long, id long, score double")
+    graph_first = tasks.sortWithinPartitions(F.col("id").isNotNull()).select("graph", "id", "vector")
+    found = graph_first.mapInArrow(search, "query_id long, id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("id").alias(key), "score")

@@ -216,6 +216,19 @@ def test_vector_search_recall_and_copies(spark):
     assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == 0] == [100, 101, 102, 103, 104]
 
 
+def test_vector_search_sends_each_graph_once_for_a_block_of_queries(spark):
+    rows = [(i, v.tolist()) for i, v in enumerate(RNG.normal(size=(400, 8)))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = vector_search.nearest_vectors(table, table.where("vec_id % 4 = 0"), shard_rows=100)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "collect_list" not in plan
+    assert found.count() == 500
+
+
+def test_large_tables_get_larger_shards():
+    assert [vector_search.shard_count(n) for n in (0, 8192, 8193, 600_000, 6_000_000)] == [1, 1, 2, 24, 184]
+
+
 def test_likelihood_counts_and_learning(docs, spark):
     # Made-up sentences in which each word fixes the next one.
     text = " ".join(VOCABULARY)
