@@ -199,7 +199,9 @@ def mrr_waterfall_detail(changes: DataFrame, accounts: DataFrame, churn_events:
     Each movement row pairs with every account row of its id, so an account
     listed k times gives k*k rows per month.  Churn context lands on any
     movement type in the event's month.  An account's events are joined as one
-    map by month, so movements stay partitioned by account.
+    map by month, so movements stay partitioned by account.  Accounts and events
+    are merged in that order instead of being broadcast: they grow with the number
+    of accounts, and a broadcast passes through the Spark driver.
     """
     attributes = accounts.select("account_id", "industry", "country", "signup_plan_tier", "referral_source")
     churn = latest_churn_per_month(churn_events, start_month, end_month)
@@ -207,8 +209,8 @@ def mrr_waterfall_detail(changes: DataFrame, accounts: DataFrame, churn_events:
     by_month = F.map_from_entries(F.collect_list(F.struct("month_date", F.struct(*context))))
     churns = churn.groupBy("account_id").agg(by_month.alias("churns"))
     return (
-        changes.join(attributes, "account_id", "left")
-        .join(churns, "account_id", "left")
+        changes.join(attributes.hint("merge"), "account_id", "left")
+        .join(churns.hint("merge"), "account_id", "left")
         .withColumn("churn", F.try_element_at("churns", F.col("month_date")))
         .select("*", "churn.*")
         .select(*DETAIL_COLUMNS)

@@ -59,6 +59,13 @@ def test_contracts_and_account_months_are_not_broadcast(spark, sf_small):
     assert "SortMergeJoin [account_id" in plan and "BroadcastHashJoin [account_id" not in plan
 
 
+@pytest.mark.parametrize("job", [datasets.mrr_waterfall_detail])
+def test_tables_that_grow_with_accounts_are_not_broadcast(spark, sf_small, job):
+    """They look small to Spark by their files, but a broadcast holds them whole in the driver's memory."""
+    plan = _plan(job(spark, sf_small))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_top_accounts_limits_before_shuffle(spark, sf_small):
     assert "WindowGroupLimit" in _plan(reports.top_accounts_by_mrr(spark, sf_small))
 
