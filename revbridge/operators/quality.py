@@ -35,10 +35,13 @@ def not_null(df: DataFrame, column: str) -> DataFrame:
 
 
 def relationships(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
-    """Child rows whose non-NULL key matches no parent value (exact match)."""
+    """Child rows whose non-NULL key matches no parent value (exact match).
+
+    Parent keys are merged, never broadcast: a table of keys is small on disk but not in the Spark driver's memory.
+    """
     keys = parent.select(F.col(field).alias("__parent_key")).where(F.col("__parent_key").isNotNull())
     return child.where(F.col(column).isNotNull()).join(
-        keys, F.col(column) == F.col("__parent_key"), "left_anti"
+        keys.hint("merge"), F.col(column) == F.col("__parent_key"), "left_anti"
     )
 
 
