@@ -67,12 +67,14 @@ def dim_accounts(accounts: DataFrame, subscriptions: DataFrame, churn_events: Da
     """One row per staged account row: signup attributes, current plan, totals.
 
     Missing counts and refunds become 0; the mean score, latest churn date
-    and current plan stay NULL when there is nothing to take them from.
+    and current plan stay NULL when there is nothing to take them from.  The
+    totals are merged, since three broadcasts of them would meet in the
+    memory of the Spark driver.
     """
     return (
-        accounts.join(latest_subscription(subscriptions), "account_id", "left")
-        .join(churn_totals(churn_events), "account_id", "left")
-        .join(support_totals(support_tickets), "account_id", "left")
+        accounts.join(latest_subscription(subscriptions).hint("merge"), "account_id", "left")
+        .join(churn_totals(churn_events).hint("merge"), "account_id", "left")
+        .join(support_totals(support_tickets).hint("merge"), "account_id", "left")
         .select(
             "account_id", "account_name", "industry", "country", "signup_date", "referral_source",
             "signup_plan_tier", "signup_seats", "is_trial", "has_ever_churned",
