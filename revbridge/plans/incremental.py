@@ -37,7 +37,8 @@ def refresh_detail_months(model: RevenueModel, destination: str, refresh_month)
     recomputed over the whole window; only months from ``refresh_month`` on
     are written.  Accounts that an earlier month lacks are appended to it; its
     files stay as they are.  Appending comes first and adds only what is
-    missing, so a run that stopped in between can be repeated.
+    missing, so a run that stopped in between can be repeated.  The stored keys
+    are merged, because a broadcast would send every account-month to the driver.
     """
     spark = model.spark
     refresh = as_date(refresh_month)
@@ -47,7 +48,7 @@ def refresh_detail_months(model: RevenueModel, destination: str, refresh_month)
     keys = ["account_id", "month_date"]
     present = read_mart(spark, destination, DETAIL, keys).where(earlier).distinct()
     fresh = model.mrr_waterfall_detail
-    missing = fresh.where(earlier).join(present, keys, "left_anti")
+    missing = fresh.where(earlier).join(present.hint("merge"), keys, "left_anti")
 
     folder, target = fresh_folder(spark, "detail-refresh"), mart_path(destination, DETAIL)
     changes = fresh.where(~earlier).unionByName(missing).select(*rev.DETAIL_COLUMNS)
