@@ -141,6 +141,24 @@ def test_one_shared_key_makes_a_candidate(spark):
     assert sorted(map(tuple, near_duplicates.between_all(grouped, 80).collect())) == [(1, 2), (1, 3), (2, 3)]
 
 
+def test_sketches_rule_out_unlike_candidates_only(spark):
+    """Sets 1 and 2 share 90 % of their union, set 3 shares 60 % with either, though all have a key in common."""
+    hashes = np.random.default_rng(5).integers(0, 2**64, 700, np.uint64)
+    sets = {1: hashes[:380], 2: hashes[20:400], 3: hashes[100:480]}
+    rows = [(i, len(own), i, [7], [8], near_duplicates.odd_bins(np.sort(own)).tolist()) for i, own in sets.items()]
+    grouped = spark.createDataFrame(rows, "id long, n long, root long, left array<long>, right array<long>, odd array<long>")
+    assert list(map(tuple, near_duplicates.between_all(grouped, 80).collect())) == [(1, 2)]
+
+
+def test_tables_hold_only_documents_that_meet_another_group(spark):
+    rows = [(i, 50, [0], [left, 10 + i], [right, 20 + i]) for i, left, right in ((1, 7, 8), (2, 7, 8), (3, 7, 8), (4, 7, 9), (5, 6, 5), (6, 6, 5))]
+    firsts = spark.createDataFrame(rows, "id long, n long, odd array<long>, left array<long>, right array<long>")
+    firsts = firsts.select("id", "n", "odd", *[F.concat(c, F.array_repeat(F.col("id"), near_duplicates.COLLECTION - 2)).alias(c) for c in ("left", "right")])
+    roots = spark.createDataFrame([(2, 1), (6, 5)], "id long, root long")
+    found = near_duplicates.undecided(firsts, roots).collect()
+    assert {row.id: (len(row.left), len(row.right)) for row in found} == {1: (1, 1), 2: (1, 1), 3: (1, 1)}
+
+
 def test_repeats_equal_a_window_search(docs):
     found, first = by_id(repeated_passages.remove_repeats(docs)), {}
     for i, text in enumerate(TEXTS):
