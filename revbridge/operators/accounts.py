@@ -99,7 +99,7 @@ TICKET_FACT_COLUMNS = (
 def account_context(accounts: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Industry and current plan per account row, for enriching facts."""
     return accounts.select("account_id", "industry").join(
-        latest_subscription(subscriptions).select("account_id", "current_plan_tier"), "account_id", "left"
+        latest_subscription(subscriptions).select("account_id", "current_plan_tier").hint("merge"), "account_id", "left"
     )
 
 
@@ -107,10 +107,11 @@ def support_ticket_facts(tickets: DataFrame, context: DataFrame) -> DataFrame:
     """Staged tickets with the account's industry, current plan and submission month.
 
     ``context`` is :func:`account_context` (or the account dimension).  Tickets
-    of unknown or NULL accounts are kept with NULL context.
+    of unknown or NULL accounts are kept with NULL context.  The context grows
+    with the number of accounts, so it is merged instead of being broadcast.
     """
     ctx = context.select("account_id", "industry", "current_plan_tier")
-    return tickets.join(ctx, "account_id", "left").select(
+    return tickets.join(ctx.hint("merge"), "account_id", "left").select(
         "ticket_id", "account_id", "industry", "current_plan_tier", "submitted_at", "closed_at",
         month_of("submitted_at").alias("submitted_month"),
         "resolution_time_hours", "priority", "first_response_time_minutes", "satisfaction_score",
@@ -145,11 +146,12 @@ def usage_monthly_from_partials(partials: DataFrame, subscriptions: DataFrame) -
     """Roll per-subscription partials up to account and month.
 
     Usage of unknown subscriptions is dropped by the inner join; a
-    subscription listed twice counts its usage twice.
+    subscription listed twice counts its usage twice.  Owners are merged, not
+    broadcast: they are as many as the subscriptions.
     """
     owners = subscriptions.select("subscription_id", "account_id")
     return (
-        partials.join(owners, "subscription_id", "inner")
+        partials.join(owners.hint("merge"), "subscription_id", "inner")
         .groupBy("account_id", "month_date")
         .agg(
             F.count_distinct("feature_name").alias("distinct_features_used"),

@@ -59,7 +59,9 @@ def test_contracts_and_account_months_are_not_broadcast(spark, sf_small):
     assert "SortMergeJoin [account_id" in plan and "BroadcastHashJoin [account_id" not in plan
 
 
-@pytest.mark.parametrize("job", [datasets.mrr_waterfall_detail, datasets.dim_accounts, checks.dq_relationships])
+@pytest.mark.parametrize("job", [
+    datasets.mrr_waterfall_detail, datasets.dim_accounts, checks.dq_relationships, datasets.feature_usage_monthly,
+    datasets.support_ticket_facts])
 def test_tables_that_grow_with_accounts_are_not_broadcast(spark, sf_small, job):
     """They look small to Spark by their files, but a broadcast holds them whole in the driver's memory."""
     plan = _plan(job(spark, sf_small))
