@@ -9,7 +9,7 @@ from revbridge.functions.columns import (
     window_months,
     zero_if_null,
 )
-from revbridge.functions.rows import latest_per_key, union_all
+from revbridge.functions.rows import latest_per_key, union_all, with_months
 
 __all__ = [
     "latest_per_key",
@@ -20,5 +20,6 @@ __all__ = [
     "trim_blank_to_null",
     "trim_spaces",
     "window_months",
+    "with_months",
     "zero_if_null",
 ]

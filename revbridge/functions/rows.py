@@ -26,6 +26,20 @@ def latest_per_key(df: DataFrame, keys: Sequence[str | Column], rank_by: Sequenc
     return out.select(*key_names, *[F.col(f"_top.{p}").alias(p) for p in payload])
 
 
+def with_months(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """``rows`` with the other columns of ``facts``, which has one row per ``account_id`` and ``month_date``.
+
+    An account's facts are joined as one map by month, so ``rows`` stay partitioned by account and tasks don't grow
+    with the tables.  Both sides are merged: facts grow with the number of accounts, and a broadcast of them would
+    pass through the Spark driver.  Without facts the columns are NULL.
+    """
+    figures = F.struct(*[c for c in facts.columns if c not in ("account_id", "month_date")])
+    by_month = F.map_from_entries(F.collect_list(F.struct("month_date", figures)))
+    maps = facts.where(F.col("month_date").isNotNull()).groupBy("account_id").agg(by_month.alias("_months"))
+    joined = rows.join(maps.hint("merge"), "account_id", "left")
+    return joined.withColumn("_facts", F.try_element_at("_months", F.col("month_date"))).select("*", "_facts.*").drop("_months", "_facts")
+
+
 def union_all(frames) -> DataFrame:
     """Union DataFrames with the same columns, matched by name (duplicates kept)."""
     frames = list(frames)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revbridge.functions import month_of, zero_if_null
+from revbridge.functions import month_of, with_months, zero_if_null
 
 ACTIVITY_COLUMNS = (
     "account_id", "month_date", "current_mrr", "movement_type", "usage_events", "distinct_features",
@@ -27,7 +27,7 @@ def account_month_activity(account_months: DataFrame, usage_monthly: DataFrame,
     """MRR movement, product usage and support activity per account and window month.
 
     All three inputs are keyed by (account_id, month_date) with one row per key
-    on the usage and ticket sides, so the left joins never multiply rows.
+    on the usage and ticket sides, so rows are never multiplied.
     """
     usage = usage_monthly.select(
         "account_id", "month_date",
@@ -36,10 +36,7 @@ def account_month_activity(account_months: DataFrame, usage_monthly: DataFrame,
         F.col("total_errors").alias("usage_errors"),
     )
     grid = account_months.select("account_id", "month_date", "current_mrr", "movement_type")
-    joined = (
-        grid.join(usage, ["account_id", "month_date"], "left")
-        .join(monthly_ticket_activity(tickets), ["account_id", "month_date"], "left")
-    )
+    joined = with_months(with_months(grid, usage), monthly_ticket_activity(tickets))
     counts = ("usage_events", "distinct_features", "usage_errors", "tickets_opened", "escalated_tickets",
               "unresolved_tickets")
     return joined.select(

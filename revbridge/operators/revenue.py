@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revbridge.functions import latest_per_key, month_of, window_months, zero_if_null
+from revbridge.functions import latest_per_key, month_of, window_months, with_months, zero_if_null
 from revbridge.schemas import MONEY, MONEY_SUM
 from revbridge.settings import DEFAULT_END_MONTH, DEFAULT_START_MONTH, check_window
 
@@ -205,16 +205,7 @@ def mrr_waterfall_detail(changes: DataFrame, accounts: DataFrame, churn_events:
     """
     attributes = accounts.select("account_id", "industry", "country", "signup_plan_tier", "referral_source")
     churn = latest_churn_per_month(churn_events, start_month, end_month)
-    context = [c for c in churn.columns if c not in ("account_id", "month_date")]
-    by_month = F.map_from_entries(F.collect_list(F.struct("month_date", F.struct(*context))))
-    churns = churn.groupBy("account_id").agg(by_month.alias("churns"))
-    return (
-        changes.join(attributes.hint("merge"), "account_id", "left")
-        .join(churns.hint("merge"), "account_id", "left")
-        .withColumn("churn", F.try_element_at("churns", F.col("month_date")))
-        .select("*", "churn.*")
-        .select(*DETAIL_COLUMNS)
-    )
+    return with_months(changes.join(attributes.hint("merge"), "account_id", "left"), churn).select(*DETAIL_COLUMNS)
 
 
 BRIDGE_TYPES = ("new", "expansion", "contraction", "churn", "reactivation")

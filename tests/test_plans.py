@@ -1,5 +1,7 @@
 """Physical plan shape of the main jobs: what should and should not be planned."""
 
+import re
+
 import pytest
 
 from revbridge.operators import revenue
@@ -61,13 +63,19 @@ def test_contracts_and_account_months_are_not_broadcast(spark, sf_small):
 
 @pytest.mark.parametrize("job", [
     datasets.mrr_waterfall_detail, datasets.dim_accounts, checks.dq_relationships, datasets.feature_usage_monthly,
-    datasets.support_ticket_facts])
+    datasets.support_ticket_facts, reports.account_month_activity])
 def test_tables_that_grow_with_accounts_are_not_broadcast(spark, sf_small, job):
     """They look small to Spark by their files, but a broadcast holds them whole in the driver's memory."""
     plan = _plan(job(spark, sf_small))
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_activity_joins_keep_account_months_partitioned_by_account(spark, sf_small):
+    """Dealt anew by account and month, they would fill a fixed number of tasks, which grow with the tables."""
+    plan = _plan(reports.account_month_activity(spark, sf_small))
+    assert "SortMergeJoin [account_id" in plan and not re.search(r"SortMergeJoin \[account_id#\d+, month_date", plan)
+
+
 def test_top_accounts_limits_before_shuffle(spark, sf_small):
     assert "WindowGroupLimit" in _plan(reports.top_accounts_by_mrr(spark, sf_small))
 
