@@ -136,9 +136,9 @@ def early_feature_retention(account_months: DataFrame, usage: DataFrame, subscri
         .where("settled")
     )
     used = usage.where(F.col("feature_name").isNotNull()).select("subscription_id", month_of("usage_date").alias("month"), "feature_name").distinct()
-    used = used.join(subscriptions.select("subscription_id", "account_id").distinct(), "subscription_id")
+    used = used.join(subscriptions.select("subscription_id", "account_id").distinct().hint("merge"), "subscription_id")
     early = (F.col("month") >= F.col("cohort_month")) & (F.col("month") < F.add_months("cohort_month", EARLY_MONTHS))
-    users = used.join(counted, "account_id").where(early).select("account_id", "feature_name", "retained").distinct()
+    users = used.join(counted.hint("merge"), "account_id").where(early).select("account_id", "feature_name", "retained").distinct()
     features = users.groupBy("feature_name").agg(F.count(F.lit(1)).alias("using"), F.count_if("retained").alias("kept"))
     # Two totals, the same for every feature.
     everyone, kept = counted.agg(F.count(F.lit(1))).scalar(), counted.agg(F.count_if("retained")).scalar()
